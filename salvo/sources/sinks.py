@@ -1,0 +1,37 @@
+"""Writers for silver and gold tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> str:
+    """Replace (or append to) a Parquet table at ``path``; returns the path."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def write_csv_copy(df: DataFrame, path: str) -> str:
+    """CSV copy of a table with a header row (a folder of part files, UTF-8)."""
+    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    return path
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+    return path
+
+
+def register_view(spark: SparkSession, name: str, df: DataFrame) -> None:
+    df.createOrReplaceTempView(name)
