@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Most rows a dictionary may have to be embedded as a map literal in the plan.
 MAP_LITERAL_MAX_ROWS = 5_000
@@ -48,17 +49,25 @@ def map_literal(df: DataFrame, key: str, value: str, what: str, max_rows: int =
         seen.add(r[0])
         keys.append(r[0])
         values.append(r[1])
+    value_type = df.schema[value].dataType
     if not keys:
         key_type = df.schema[key].dataType.simpleString()
-        value_type = df.schema[value].dataType.simpleString()
-        return F.expr(f"map_from_arrays(array(), array())").cast(f"map<{key_type},{value_type}>")
-    value_type = df.schema[value].dataType.simpleString()
+        return F.create_map().cast(f"map<{key_type},{value_type.simpleString()}>")
     return F.map_from_arrays(
         F.array(*[F.lit(k) for k in keys]),
-        F.array(*[F.lit(v).cast(value_type) for v in values]),
+        F.array(*[_literal(v, value_type) for v in values]),
     )
 
 
+def _literal(v, data_type: T.DataType) -> Column:
+    """A typed literal, structs included (null fields stay typed nulls)."""
+    if isinstance(data_type, T.StructType):
+        if v is None:
+            return F.lit(None).cast(data_type)
+        return F.struct(*[_literal(v[f.name], f.dataType).alias(f.name) for f in data_type.fields])
+    return F.lit(v).cast(data_type)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint only when the dimension is proven to have at most ``max_rows`` rows.
 

@@ -15,7 +15,9 @@ from salvo.functions.conform import DIRECTION_MACROS, MIXED_CATEGORY, MIXED_MACR
 from salvo.functions.lookups import bounded_broadcast
 from salvo.plans.conformed import conformed, dated, region_rows
 
-ONE_DAY = F.lit(1).cast("bigint").alias("active_days")
+
+def _one_day():
+    return F.lit(1).cast("bigint").alias("active_days")
 
 
 def _match_counts():
@@ -53,7 +55,7 @@ def weapon_model_daily(silver: DataFrame) -> DataFrame:
         "weapon_model",
         single_or_value(F.col("_cat_lo"), F.col("_cat_hi"), MIXED_CATEGORY).alias("weapon_category"),
         single_or_value(F.col("_type_lo"), F.col("_type_hi"), MIXED_TYPE).alias("weapon_type"),
-        ONE_DAY,
+        _one_day(),
         "attack_rows",
         "launched_total",
         "destroyed_total",
@@ -73,7 +75,7 @@ def weapon_type_daily(silver: DataFrame) -> DataFrame:
         "event_date",
         "weapon_category",
         "weapon_type",
-        ONE_DAY,
+        _one_day(),
         "attack_rows",
         "launched_total",
         "destroyed_total",
@@ -89,7 +91,7 @@ def area_macro_daily(silver: DataFrame) -> DataFrame:
         .groupBy(F.col("day").alias("event_date"), F.col("macro").alias("area_macro"), F.col("scope").alias("target_scope"))
         .agg(*_totals())
     )
-    return g.select("event_date", "area_macro", "target_scope", ONE_DAY, "attack_rows", "launched_total", "destroyed_total")
+    return g.select("event_date", "area_macro", "target_scope", _one_day(), "attack_rows", "launched_total", "destroyed_total")
 
 
 def directional_daily(silver: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def directional_daily(silver: DataFrame, centroids: DataFrame) -> DataFrame:
     )
     points = bounded_broadcast(centroids.select("area_macro", "lat", "lon"))
     return g.join(points, on="area_macro", how="left").select(
-        "event_date", "area_macro", ONE_DAY, "attack_rows", "launched_total", "destroyed_total", "lat", "lon"
+        "event_date", "area_macro", _one_day(), "attack_rows", "launched_total", "destroyed_total", "lat", "lon"
     )
 
 
@@ -133,7 +135,7 @@ def region_daily(silver: DataFrame, lookup: DataFrame) -> DataFrame:
         "lat",
         "lon",
         "area_kind",
-        ONE_DAY,
+        _one_day(),
         "attack_rows",
         "exploded_region_rows",
         "launched_total_exploded",
