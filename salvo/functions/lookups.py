@@ -40,6 +40,11 @@ def map_literal(df: DataFrame, key: str, value: str, what: str, max_rows: int =
     ``map_contains_key``.
     """
     rows = bounded_rows(df.select(key, value).where(F.col(key).isNotNull()), max_rows, what)
+    return map_from_rows(rows, df.schema[key].dataType, df.schema[value].dataType, what)
+
+
+def map_from_rows(rows: list, key_type: T.DataType, value_type: T.DataType, what: str) -> Column:
+    """A map literal from collected (key, value) rows of a bounded dimension."""
     seen: set = set()
     keys: list = []
     values: list = []
@@ -49,12 +54,10 @@ def map_literal(df: DataFrame, key: str, value: str, what: str, max_rows: int =
         seen.add(r[0])
         keys.append(r[0])
         values.append(r[1])
-    value_type = df.schema[value].dataType
     if not keys:
-        key_type = df.schema[key].dataType.simpleString()
-        return F.create_map().cast(f"map<{key_type},{value_type.simpleString()}>")
+        return F.create_map().cast(T.MapType(key_type, value_type))
     return F.map_from_arrays(
-        F.array(*[F.lit(k) for k in keys]),
+        F.array(*[F.lit(k).cast(key_type) for k in keys]),
         F.array(*[_literal(v, value_type) for v in values]),
     )
 
@@ -75,5 +78,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     unhinted, so Spark plans a shuffle join (and adaptive execution may still
     pick a broadcast from runtime sizes).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
+
+
+def is_bounded(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1 rows)."""
+    return df.limit(max_rows + 1).count() <= max_rows

@@ -1,48 +1,50 @@
-"""Numeric coercion of count cells that were landed as text."""
+"""Numeric coercion of count cells that were landed as text.
+
+The parsers take text that is already cleaned (white space collapsed and
+trimmed, see :func:`salvo.functions.text.clean`). A number is plain decimal
+text with an optional sign, fraction and exponent (``3``, ``-1``, ``12.0``,
+``1e1``, ``.5``); it is parsed as an exact decimal, so integral values
+convert to bigint without floating-point rounding and words such as
+``NaN`` or ``Infinity`` are not numbers.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salvo.functions.text import clean
+# Exact decimal used for parsing: 20 integer digits cover the bigint range.
+PARSE_TYPE = "decimal(38,18)"
 
-# Plain decimal number with optional sign, fraction and exponent ("3", "-1", "12.0", "1e1", ".5").
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
-# Largest magnitude a double may have and still convert to bigint exactly enough.
-_BIGINT_LIMIT = 9.2e18
+def _c(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
 
 
-def _parsed(text: Column) -> Column:
-    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
+def number_value(text: Column | str) -> Column:
+    """Exact decimal value of clean number text, null when the text is not a number."""
+    return _c(text).try_cast(PARSE_TYPE)
 
 
-def to_count(col: Column | str) -> Column:
-    """Count text to bigint when it is a number of integral value, else null.
+def to_count(text: Column | str) -> Column:
+    """Clean count text to bigint when it is a number of integral value, else null.
 
-    ``' 3 '`` -> 3, ``'1e1'`` -> 10, ``'12.0'`` -> 12; ``'2.5'``, ``'1,000'``,
-    ``'x'`` and blanks -> null. Integer text converts exactly, without a
-    detour through double.
+    ``'3'`` -> 3, ``'1e1'`` -> 10, ``'12.0'`` -> 12; ``'2.5'``, ``'1,000'``,
+    ``'x'`` and blanks -> null; values outside the bigint range -> null.
     """
-    text = clean(col)
-    as_double = _parsed(text)
-    integral = (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(_BIGINT_LIMIT))
-    return (
-        F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
-        .when(integral, as_double.cast("bigint"))
-        .cast("bigint")
-    )
+    value = number_value(text)
+    return F.when(value == F.floor(value), value).try_cast("bigint")
 
 
-def count_reject_reason(col: Column | str) -> Column:
-    """Why a count cell cannot become an integer: 'fraction', 'not_a_number' or null (accepted/blank)."""
-    text = clean(col)
-    as_double = _parsed(text)
+def count_reject_reason(text: Column | str, parsed: Column | str) -> Column:
+    """Why clean count text was not accepted: 'fraction', 'not_a_number', or null (accepted or blank).
+
+    ``parsed`` is the result of :func:`to_count` on the same text.
+    """
+    t, p = _c(text), _c(parsed)
+    value = number_value(t)
     return (
-        F.when(text == "", F.lit(None).cast("string"))
-        .when(to_count(col).isNotNull(), F.lit(None).cast("string"))
-        .when(as_double.isNotNull() & (as_double != F.floor(as_double)), F.lit("fraction"))
+        F.when((t == "") | p.isNotNull(), F.lit(None).cast("string"))
+        .when(value.isNotNull() & (value != F.floor(value)), F.lit("fraction"))
         .otherwise(F.lit("not_a_number"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salvo.functions.dates import event_date_text
-from salvo.functions.lookups import bounded_broadcast
+from salvo.functions.lookups import BROADCAST_MAX_ROWS, is_bounded
 from salvo.functions.numbers import to_count
 from salvo.functions.text import clean
 from salvo.operators.reference import reference_winners
@@ -98,15 +98,22 @@ def clean_reports(bronze: DataFrame, maps: AliasMaps) -> DataFrame:
     missing = [c for c in (*LINEAGE_KEY, *REPORT_COLUMNS) if c not in bronze.columns]
     if missing:
         raise ValueError(f"report rows lack columns: {missing}")
-    parts = resolve_parts(F.col("target"), maps)
-    staged = bronze.select(
+    # Clean every text cell once; parsing and resolution read the cleaned values.
+    cleaned = bronze.select(
         clean("source_file").alias("source_file"),
         F.col("source_row_number").cast("bigint").alias("source_row_number"),
-        event_date_text("time_start").alias("event_date"),
         clean("model").alias("weapon_model"),
         *[clean(c).alias(c) for c in _PLAIN_TEXT],
+        *[clean(c).alias(c) for c in COUNT_COLUMNS],
+    )
+    staged = cleaned.select(
+        "source_file",
+        "source_row_number",
+        event_date_text("time_start").alias("event_date"),
+        "weapon_model",
+        *_PLAIN_TEXT,
         *[to_count(c).alias(c) for c in COUNT_COLUMNS],
-        parts.alias("_parts"),
+        resolve_parts(F.col("target"), maps).alias("_parts"),
     )
     return (
         staged.withColumn("weapon_model_key", F.lower(F.col("weapon_model")))
@@ -128,7 +135,10 @@ def enrich(cleaned: DataFrame, reference: DataFrame | None) -> DataFrame:
             .withColumn("weapon_reference_match", F.lit(False))
         )
     winners = reference_winners(reference).withColumn("_matched", F.lit(True))
-    joined = cleaned.join(bounded_broadcast(winners), on="weapon_model_key", how="left")
+    # The catalog bounds the winners (one per key), so its row count decides the join form.
+    if is_bounded(reference, BROADCAST_MAX_ROWS):
+        winners = F.broadcast(winners)
+    joined = cleaned.join(winners, on="weapon_model_key", how="left")
     return (
         joined.withColumn("weapon_reference_match", F.coalesce(F.col("_matched"), F.lit(False)))
         .drop("_matched")

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from salvo.functions.lookups import map_literal
+from salvo.functions.lookups import MAP_LITERAL_MAX_ROWS, bounded_rows, map_from_rows
 from salvo.functions.text import clean, title_case
 
 # Separator between places in one target cell: the word "and" between white space, any case.
@@ -45,9 +46,11 @@ def alias_maps(aliases: DataFrame) -> AliasMaps:
         F.col("alias").alias("k"),
         F.coalesce(F.col("area_region"), F.lit("")).alias("region"),
         F.col("area_macro").alias("macro"),
-    )
-    region = map_literal(keyed, "k", "region", "area_aliases")
-    macro = map_literal(keyed.where(F.col("macro").isNotNull()), "k", "macro", "area_aliases (macro)")
+    ).where(F.col("k").isNotNull())
+    rows = bounded_rows(keyed, MAP_LITERAL_MAX_ROWS, "area_aliases")
+    text = T.StringType()
+    region = map_from_rows([(r["k"], r["region"]) for r in rows], text, text, "area_aliases")
+    macro = map_from_rows([(r["k"], r["macro"]) for r in rows if r["macro"] is not None], text, text, "area_aliases")
     return AliasMaps(region=region, macro=macro)
 
 
