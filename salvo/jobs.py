@@ -30,6 +30,43 @@ from salvo.sources.tables import Inputs
 REPORT_START = dt.date(2025, 7, 1)
 REPORT_END = dt.date(2025, 9, 30)
 
+# Columns shown first when a job returns a wide table: the exploded fact's key facts,
+# and what a map needs of a region row.
+REGION_SUMMARY_COLUMNS = (
+    "source_file",
+    "source_row_number",
+    "event_date",
+    "weapon_model",
+    "weapon_model_key",
+    "weapon_category",
+    "weapon_type",
+    "weapon_reference_match",
+    "target",
+    "area_macro",
+    "area_count",
+    "area_regions",
+    "launched",
+    "destroyed",
+    "area_region",
+    "has_specific_area_region",
+)
+MAP_COLUMNS = (
+    "reporting_region",
+    "area_macro",
+    "lat",
+    "lon",
+    "area_kind",
+    "attack_rows",
+    "launched_total_allocated",
+    "launched_share_pct",
+)
+
+
+def leading(df: DataFrame, first: tuple[str, ...]) -> DataFrame:
+    """All columns of ``df``, with ``first`` in front in that order."""
+    return df.select(*first, *[c for c in df.columns if c not in first])
+
+
 # Default category selection of the weapons view.
 DEFAULT_CATEGORIES = ("UAV", "cruise missile", "ballistic missile", "aeroballistic missile")
 
@@ -112,7 +149,7 @@ def build_silver_attack_regions(spark: SparkSession, data_dir: str) -> DataFrame
     pipeline.write_counted(s.regions.select(*REGION_COLUMNS), wh.path("silver_attack_regions"))
     out = wh.read("silver_attack_regions")
     pipeline.write_csv(out, wh.path("csv/silver_attack_regions"))
-    return out
+    return leading(out, REGION_SUMMARY_COLUMNS)
 
 
 # --- Pipeline ----------------------------------------------------------------------------------
@@ -344,7 +381,8 @@ def type_guide(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPOR
 
 
 def map_ready_regions(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, include_foreign=False):
-    return analysis.map_ready_regions(_marts(spark, data_dir), start, end, include_foreign)
+    rows = analysis.map_ready_regions(_marts(spark, data_dir), start, end, include_foreign)
+    return leading(rows, MAP_COLUMNS)
 
 
 def context_shares(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, names=("nationwide", "unknown")):

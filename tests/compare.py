@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -25,8 +26,14 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
-    if hasattr(v, "isoformat"):
-        return str(v)[:10] if len(str(v)) >= 10 and str(v)[10:].strip("0: ") == "" else str(v)
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        if (v.hour, v.minute, v.second, v.microsecond) == (0, 0, 0, 0):
+            return v.strftime("%Y-%m-%d")
+        return v.strftime("%Y-%m-%d %H:%M:%S.%f")
+    if isinstance(v, dt.date):
+        return v.strftime("%Y-%m-%d")
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
