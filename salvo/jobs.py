@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salvo.operators import quality
 from salvo.operators.silver import REGION_COLUMNS, SILVER_COLUMNS
-from salvo.plans import analysis, approx, daily, explore, marts, pipeline, ranges
+from salvo.plans import analysis, approx, classify, daily, explore, marts, pipeline, ranges
 from salvo.plans.analysis import DailyMarts, periods
 from salvo.plans.layers import Silver, silver_from_folder
 from salvo.session import run_folder
@@ -532,3 +532,9 @@ def approx_distinct_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_launch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_launch_quantiles(silver_from_folder(spark, data_dir).attacks)
+
+
+def unmatched_model_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guessed category of each unmatched model text, learned from catalog names and categories."""
+    s = silver_from_folder(spark, data_dir)
+    return classify.unmatched_model_category(s.attacks, s.inputs.catalog)
