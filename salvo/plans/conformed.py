@@ -28,8 +28,9 @@ UNMAPPED_KIND = "unmapped"
 
 def conformed(silver: DataFrame) -> DataFrame:
     """Silver rows plus: day (DATE, null when undated), label, key, category, type, macro,
-    scope and the four measures with null as 0 (launched_v, destroyed_v, not_reach_goal_v,
-    still_attacking_v)."""
+    scope, has_areas, the four measures with null as 0 (launched_v, destroyed_v,
+    not_reach_goal_v, still_attacking_v) and ``rows_v`` = 1, the row weight that marts sum
+    (a pre-aggregated cube carries its row counts there instead)."""
     return silver.withColumns(
         {
             "day": to_event_date("event_date"),
@@ -43,6 +44,8 @@ def conformed(silver: DataFrame) -> DataFrame:
             "destroyed_v": zero_if_null("destroyed"),
             "not_reach_goal_v": zero_if_null("not_reach_goal"),
             "still_attacking_v": zero_if_null("still_attacking"),
+            "has_areas": F.coalesce(F.col("area_count"), F.lit(0)) > 0,
+            "rows_v": F.lit(1).cast("bigint"),
         }
     )
 
@@ -51,6 +54,11 @@ def dated(df: DataFrame) -> DataFrame:
     return df.where(F.col("day").isNotNull())
 
 
+def count_rows(condition: Column) -> Column:
+    """Aggregate: number of fact rows for which ``condition`` holds (0 when none)."""
+    return F.coalesce(F.sum(F.when(condition, F.col("rows_v")).otherwise(0)), F.lit(0)).cast("bigint")
+
+
 def lookup_map(lookup: DataFrame) -> Column:
     """area_region -> struct(reporting_region, macro, lat, lon, kind) as a map literal (bounded)."""
     value = F.struct(
@@ -63,20 +71,14 @@ def lookup_map(lookup: DataFrame) -> Column:
     return map_literal(lookup.select("area_region", value.alias("v")), "area_region", "v", "area_lookup")
 
 
-def reporting_macro_map(lookup: DataFrame) -> Column:
-    """reporting_region -> its macro area (a reporting region has one macro)."""
-    rows = lookup.select("reporting_region", "reporting_area_macro").distinct()
-    return map_literal(rows, "reporting_region", "reporting_area_macro", "area_lookup (reporting regions)")
-
-
 def region_rows(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     """Exploded specific-area rows rolled up to reporting regions.
 
     Adds per row: area_region, reporting_region, reporting_macro, lat, lon,
-    area_kind, launched_alloc, destroyed_alloc and ``first_of_record`` —
-    true on the first listed area of a record that rolls up to this
-    reporting region. Summing that flag counts distinct records per
-    reporting region without a distinct aggregate (no shuffle of record keys).
+    area_kind, launched_alloc, destroyed_alloc and ``first_v`` — 1 on the
+    first listed area of a record that rolls up to this reporting region,
+    else 0. Summing it counts distinct records per reporting region without
+    a distinct aggregate (no shuffle of record keys).
     """
     lmap = lookup_map(lookup)
     base = conformed(with_regions_array(silver))
@@ -99,5 +101,58 @@ def region_rows(silver: DataFrame, lookup: DataFrame) -> DataFrame:
         F.coalesce(hit["kind"], F.lit(UNMAPPED_KIND)).alias("area_kind"),
         (F.col("launched_v").cast("double") / n).alias("launched_alloc"),
         (F.col("destroyed_v").cast("double") / n).alias("destroyed_alloc"),
-        (~F.array_contains(F.slice(F.col("_reporting"), 1, F.col("_pos")), rr)).alias("first_of_record"),
+        (~F.array_contains(F.slice(F.col("_reporting"), 1, F.col("_pos")), rr)).cast("bigint").alias("first_v"),
     ).drop("_reporting", "_pos")
+
+
+# Dimensions of the fact cube: everything a fact mart groups, filters or counts distinct on.
+FACT_CUBE_DIMENSIONS = (
+    "day",
+    "event_date",
+    "key",
+    "label",
+    "category",
+    "type",
+    "area_macro",
+    "macro",
+    "scope",
+    "has_areas",
+    "weapon_reference_match",
+)
+FACT_MEASURES = ("rows_v", "launched_v", "destroyed_v", "not_reach_goal_v", "still_attacking_v")
+
+REGION_CUBE_DIMENSIONS = ("day", "reporting_region", "area_region", "reporting_macro", "lat", "lon", "area_kind")
+REGION_MEASURES = ("rows_v", "first_v", "launched_v", "destroyed_v", "launched_alloc", "destroyed_alloc")
+
+
+def fact_rows(df: DataFrame) -> DataFrame:
+    """Conformed fact rows: a fact cube as it is, silver rows conformed."""
+    return df if "rows_v" in df.columns else conformed(df)
+
+
+def area_rows(df: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Region rows: a region cube as it is, silver rows exploded and rolled up."""
+    return df if "first_v" in df.columns else region_rows(df, lookup)
+
+
+def fact_cube(silver: DataFrame) -> DataFrame:
+    """Silver pre-aggregated to the grain every fact mart needs (sums per dimension combination).
+
+    One pass over silver with map-side combine; the cube is bounded by the
+    product of the dimension cardinalities (dates x models x macros), not by
+    the number of reports, and every fact mart is an aggregate of it.
+    """
+    return (
+        conformed(silver)
+        .groupBy(*FACT_CUBE_DIMENSIONS)
+        .agg(*[F.sum(m).alias(m) for m in FACT_MEASURES])
+    )
+
+
+def region_cube(silver: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Exploded region rows pre-aggregated per (date, reporting region, listed area)."""
+    return (
+        region_rows(silver, lookup)
+        .groupBy(*REGION_CUBE_DIMENSIONS)
+        .agg(*[F.sum(m).alias(m) for m in REGION_MEASURES])
+    )

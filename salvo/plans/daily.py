@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salvo.functions.conform import DIRECTION_MACROS, MIXED_CATEGORY, MIXED_MACRO, MIXED_TYPE, round_half_up, single_or_value
 from salvo.functions.lookups import bounded_broadcast
-from salvo.plans.conformed import conformed, dated, region_rows
+from salvo.plans.conformed import area_rows, count_rows, dated, fact_rows
 
 
 def _one_day():
@@ -22,14 +22,14 @@ def _one_day():
 
 def _match_counts():
     return [
-        F.count_if(F.col("weapon_reference_match")).alias("matched_rows"),
-        F.count_if(~F.col("weapon_reference_match")).alias("unmatched_rows"),
+        count_rows(F.col("weapon_reference_match")).alias("matched_rows"),
+        count_rows(~F.col("weapon_reference_match")).alias("unmatched_rows"),
     ]
 
 
 def _totals():
     return [
-        F.count(F.lit(1)).alias("attack_rows"),
+        F.sum("rows_v").alias("attack_rows"),
         F.sum("launched_v").alias("launched_total"),
         F.sum("destroyed_v").alias("destroyed_total"),
     ]
@@ -38,7 +38,7 @@ def _totals():
 def weapon_model_daily(silver: DataFrame) -> DataFrame:
     """Per date, model key and label: rows, volume and reference match counts."""
     g = (
-        dated(conformed(silver))
+        dated(fact_rows(silver))
         .groupBy(F.col("day").alias("event_date"), F.col("key").alias("weapon_model_key"), F.col("label").alias("weapon_model"))
         .agg(
             F.min("category").alias("_cat_lo"),
@@ -67,7 +67,7 @@ def weapon_model_daily(silver: DataFrame) -> DataFrame:
 def weapon_type_daily(silver: DataFrame) -> DataFrame:
     """Per date, weapon category and type: rows, volume and reference match counts."""
     g = (
-        dated(conformed(silver))
+        dated(fact_rows(silver))
         .groupBy(F.col("day").alias("event_date"), F.col("category").alias("weapon_category"), F.col("type").alias("weapon_type"))
         .agg(*_totals(), *_match_counts())
     )
@@ -87,7 +87,7 @@ def weapon_type_daily(silver: DataFrame) -> DataFrame:
 def area_macro_daily(silver: DataFrame) -> DataFrame:
     """Per date, macro area and target scope: rows and totals."""
     g = (
-        dated(conformed(silver))
+        dated(fact_rows(silver))
         .groupBy(F.col("day").alias("event_date"), F.col("macro").alias("area_macro"), F.col("scope").alias("target_scope"))
         .agg(*_totals())
     )
@@ -97,7 +97,7 @@ def area_macro_daily(silver: DataFrame) -> DataFrame:
 def directional_daily(silver: DataFrame, centroids: DataFrame) -> DataFrame:
     """Per date and direction macro area: rows, totals and the direction centroid."""
     g = (
-        dated(conformed(silver))
+        dated(fact_rows(silver))
         .where(F.col("area_macro").isin(*DIRECTION_MACROS))
         .groupBy(F.col("day").alias("event_date"), "area_macro")
         .agg(*_totals())
@@ -111,7 +111,7 @@ def directional_daily(silver: DataFrame, centroids: DataFrame) -> DataFrame:
 def region_daily(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per date and reporting region: distinct records, exploded and allocated totals, point."""
     g = (
-        dated(region_rows(silver, lookup))
+        dated(area_rows(silver, lookup))
         .groupBy(F.col("day").alias("event_date"), "reporting_region")
         .agg(
             F.min("reporting_macro").alias("_macro_lo"),
@@ -119,8 +119,8 @@ def region_daily(silver: DataFrame, lookup: DataFrame) -> DataFrame:
             F.max("lat").alias("lat"),
             F.max("lon").alias("lon"),
             F.max("area_kind").alias("area_kind"),
-            F.count_if("first_of_record").alias("attack_rows"),
-            F.count(F.lit(1)).alias("exploded_region_rows"),
+            F.sum("first_v").alias("attack_rows"),
+            F.sum("rows_v").alias("exploded_region_rows"),
             F.sum("launched_v").alias("launched_total_exploded"),
             F.sum("destroyed_v").alias("destroyed_total_exploded"),
             F.sum("launched_alloc").alias("_launched_alloc"),

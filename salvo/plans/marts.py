@@ -22,7 +22,7 @@ from salvo.functions.conform import (
     single_or_value,
 )
 from salvo.functions.lookups import bounded_broadcast
-from salvo.plans.conformed import conformed, dated, region_rows
+from salvo.plans.conformed import area_rows, count_rows, dated, fact_rows
 
 # Weapon families of the headline cards: (column prefix, predicate on lower-case category).
 FAMILIES = (
@@ -43,11 +43,11 @@ def _sum(col: str) -> Column:
 
 def overview_summary(silver: DataFrame) -> DataFrame:
     """One row of headline totals plus the top model key of three weapon families."""
-    s = conformed(silver)
+    s = fact_rows(silver)
     totals = s.agg(
         F.min("day").alias("first_event_date"),
         F.max("day").alias("last_event_date"),
-        F.count(F.lit(1)).alias("total_attack_rows"),
+        _sum("rows_v").alias("total_attack_rows"),
         F.count_distinct("day").alias("distinct_event_dates"),
         F.count_distinct("key").alias("distinct_weapon_models"),
         F.count_distinct("category").alias("distinct_weapon_categories"),
@@ -58,9 +58,9 @@ def overview_summary(silver: DataFrame) -> DataFrame:
         _sum(F.when(F.col("area_macro") == "nationwide", F.col("launched_v")).otherwise(0)).alias(
             "nationwide_launched_total"
         ),
-        _sum(F.when(F.col("area_count") > 0, F.col("launched_v")).otherwise(0)).alias("specific_area_launched_total"),
-        F.count_if(F.col("macro") == "unknown").alias("unknown_target_rows"),
-        F.count_if(~F.col("weapon_reference_match")).alias("unmatched_weapon_reference_rows"),
+        _sum(F.when(F.col("has_areas"), F.col("launched_v")).otherwise(0)).alias("specific_area_launched_total"),
+        count_rows(F.col("macro") == "unknown").alias("unknown_target_rows"),
+        count_rows(~F.col("weapon_reference_match")).alias("unmatched_weapon_reference_rows"),
     )
     return totals.crossJoin(family_tops(s, "key", "category", "launched_v"))
 
@@ -96,10 +96,10 @@ def family_tops(rows: DataFrame, key: str, category: str, launched: str, empty_k
 def daily_activity(silver: DataFrame) -> DataFrame:
     """Per event date: totals and trailing seven-row averages (dates with reports only)."""
     per_day = (
-        dated(conformed(silver))
+        dated(fact_rows(silver))
         .groupBy(F.col("day").alias("event_date"))
         .agg(
-            F.count(F.lit(1)).alias("attack_rows"),
+            F.sum("rows_v").alias("attack_rows"),
             F.count_distinct("label").alias("distinct_weapon_models"),
             F.sum("launched_v").alias("launched_total"),
             F.sum("destroyed_v").alias("destroyed_total"),
@@ -126,7 +126,7 @@ def with_trailing_means(per_day: DataFrame, order_col: str) -> DataFrame:
 
 def _volume_aggs() -> list[Column]:
     return [
-        F.count(F.lit(1)).alias("attack_rows"),
+        F.sum("rows_v").alias("attack_rows"),
         F.count_distinct("day").alias("active_days"),
         F.sum("launched_v").alias("launched_total"),
         F.sum("destroyed_v").alias("destroyed_total"),
@@ -136,7 +136,7 @@ def _volume_aggs() -> list[Column]:
 def weapon_model_summary(silver: DataFrame) -> DataFrame:
     """Per weapon label: volume, activity span, reference coverage and launch share."""
     g = (
-        conformed(silver)
+        fact_rows(silver)
         .groupBy(F.col("label").alias("weapon_model"))
         .agg(
             F.min("category").alias("_cat_lo"),
@@ -144,8 +144,8 @@ def weapon_model_summary(silver: DataFrame) -> DataFrame:
             F.min("type").alias("_type_lo"),
             F.max("type").alias("_type_hi"),
             *_volume_aggs(),
-            F.count_if(F.col("weapon_reference_match")).alias("matched_rows"),
-            F.count_if(~F.col("weapon_reference_match")).alias("unmatched_rows"),
+            count_rows(F.col("weapon_reference_match")).alias("matched_rows"),
+            count_rows(~F.col("weapon_reference_match")).alias("unmatched_rows"),
             F.min("day").alias("first_seen"),
             F.max("day").alias("last_seen"),
         )
@@ -171,12 +171,12 @@ def weapon_model_summary(silver: DataFrame) -> DataFrame:
 def weapon_type_summary(silver: DataFrame) -> DataFrame:
     """Per weapon category and type: volume, active days, match counts and launch share."""
     g = (
-        conformed(silver)
+        fact_rows(silver)
         .groupBy(F.col("category").alias("weapon_category"), F.col("type").alias("weapon_type"))
         .agg(
             *_volume_aggs(),
-            F.count_if(F.col("weapon_reference_match")).alias("matched_rows"),
-            F.count_if(~F.col("weapon_reference_match")).alias("unmatched_rows"),
+            count_rows(F.col("weapon_reference_match")).alias("matched_rows"),
+            count_rows(~F.col("weapon_reference_match")).alias("unmatched_rows"),
         )
     )
     return g.select(
@@ -195,7 +195,7 @@ def weapon_type_summary(silver: DataFrame) -> DataFrame:
 def area_macro_summary(silver: DataFrame) -> DataFrame:
     """Per macro area and target scope: rows, days, totals, success and launch share."""
     g = (
-        conformed(silver)
+        fact_rows(silver)
         .groupBy(F.col("macro").alias("area_macro"), F.col("scope").alias("target_scope"))
         .agg(*_volume_aggs())
     )
@@ -214,7 +214,7 @@ def area_macro_summary(silver: DataFrame) -> DataFrame:
 def directional_summary(silver: DataFrame, centroids: DataFrame) -> DataFrame:
     """Per direction macro area: totals, success, share and the direction's centroid."""
     g = (
-        conformed(silver)
+        fact_rows(silver)
         .where(F.col("area_macro").isin(*DIRECTION_MACROS))
         .groupBy("area_macro")
         .agg(*_volume_aggs())
@@ -236,13 +236,13 @@ def directional_summary(silver: DataFrame, centroids: DataFrame) -> DataFrame:
 def region_activity(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per reporting region: distinct records, exploded and allocated totals, success and share."""
     g = (
-        region_rows(silver, lookup)
+        area_rows(silver, lookup)
         .groupBy("reporting_region")
         .agg(
             F.min("reporting_macro").alias("_macro_lo"),
             F.max("reporting_macro").alias("_macro_hi"),
-            F.count_if("first_of_record").alias("attack_rows"),
-            F.count(F.lit(1)).alias("exploded_region_rows"),
+            F.sum("first_v").alias("attack_rows"),
+            F.sum("rows_v").alias("exploded_region_rows"),
             F.count_distinct("area_region").alias("source_region_count"),
             F.count_distinct("day").alias("active_days"),
             F.sum("launched_v").alias("launched_total_exploded"),

@@ -21,6 +21,7 @@ from salvo.operators.reference import REFERENCE_COLUMNS
 from salvo.operators.silver import REGION_COLUMNS, SILVER_COLUMNS, build_silver_attack_regions
 from salvo.plans import daily, marts
 from salvo.plans.analysis import DailyMarts
+from salvo.plans.conformed import fact_cube, region_cube
 from salvo.plans.layers import Silver, silver_from_inputs
 from salvo.sources.tables import Inputs
 
@@ -175,21 +176,26 @@ def write_silver(silver: Silver, wh: Warehouse, csv_copies: bool = True) -> Silv
     return SilverTables(out["silver_weapon_reference"], out["silver_attacks"], regions, counts)
 
 
-def gold_builders(attacks: DataFrame, lookup: DataFrame, centroids: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Mart name -> builder, summary marts first, then daily marts (namespace-qualified)."""
+def gold_builders(facts: DataFrame, regions: DataFrame, lookup: DataFrame, centroids: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Mart name -> builder, summary marts first, then daily marts (namespace-qualified).
+
+    ``facts`` and ``regions`` are silver rows or their cubes (see
+    :func:`salvo.plans.conformed.fact_cube` and ``region_cube``); the marts
+    give the same rows from either.
+    """
     return {
-        "mart_overview_summary": lambda: marts.overview_summary(attacks),
-        "mart_daily_activity": lambda: marts.daily_activity(attacks),
-        "mart_weapon_model_summary": lambda: marts.weapon_model_summary(attacks),
-        "mart_weapon_type_summary": lambda: marts.weapon_type_summary(attacks),
-        "mart_area_macro_summary": lambda: marts.area_macro_summary(attacks),
-        "mart_directional_macro_summary": lambda: marts.directional_summary(attacks, centroids),
-        "mart_region_activity": lambda: marts.region_activity(attacks, lookup),
-        "daily.mart_weapon_model_daily": lambda: daily.weapon_model_daily(attacks),
-        "daily.mart_weapon_type_daily": lambda: daily.weapon_type_daily(attacks),
-        "daily.mart_area_macro_daily": lambda: daily.area_macro_daily(attacks),
-        "daily.mart_directional_macro_daily": lambda: daily.directional_daily(attacks, centroids),
-        "daily.mart_region_daily": lambda: daily.region_daily(attacks, lookup),
+        "mart_overview_summary": lambda: marts.overview_summary(facts),
+        "mart_daily_activity": lambda: marts.daily_activity(facts),
+        "mart_weapon_model_summary": lambda: marts.weapon_model_summary(facts),
+        "mart_weapon_type_summary": lambda: marts.weapon_type_summary(facts),
+        "mart_area_macro_summary": lambda: marts.area_macro_summary(facts),
+        "mart_directional_macro_summary": lambda: marts.directional_summary(facts, centroids),
+        "mart_region_activity": lambda: marts.region_activity(regions, lookup),
+        "daily.mart_weapon_model_daily": lambda: daily.weapon_model_daily(facts),
+        "daily.mart_weapon_type_daily": lambda: daily.weapon_type_daily(facts),
+        "daily.mart_area_macro_daily": lambda: daily.area_macro_daily(facts),
+        "daily.mart_directional_macro_daily": lambda: daily.directional_daily(facts, centroids),
+        "daily.mart_region_daily": lambda: daily.region_daily(regions, lookup),
     }
 
 
@@ -227,9 +233,14 @@ def build_gold(spark: SparkSession, attacks: DataFrame, lookup: DataFrame, centr
     columns in documented order.
     """
     prepare_namespace(spark)
+    # One pass over silver for the fact marts and one for the region marts; each cube is
+    # written (cutting lineage) and every mart aggregates the small cube instead of silver.
+    write_counted(fact_cube(attacks), wh.path("gold/_cube/facts"))
+    write_counted(region_cube(attacks, lookup), wh.path("gold/_cube/regions"))
+    facts, regions = wh.read("gold/_cube/facts"), wh.read("gold/_cube/regions")
     rows = []
     tables = {}
-    for name, build in gold_builders(attacks, lookup, centroids).items():
+    for name, build in gold_builders(facts, regions, lookup, centroids).items():
         df = build()
         if name.startswith(f"{DAILY_NAMESPACE}."):
             n = write_counted(monthly_layout(df), wh.path(f"gold/{name}"), (MONTH_PARTITION,), table=name)

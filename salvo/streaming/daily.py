@@ -107,7 +107,7 @@ def stream_region_daily(
     state = rows.groupBy(F.col("day").alias("event_date"), "reporting_region").agg(
         F.min("reporting_macro").alias("macro_lo"),
         F.max("reporting_macro").alias("macro_hi"),
-        F.count_if("first_of_record").alias("attack_rows"),
+        F.sum("first_v").alias("attack_rows"),
         F.count(F.lit(1)).alias("exploded_region_rows"),
         F.sum("launched_v").alias("launched_total_exploded"),
         F.sum("launched_alloc").alias("launched_alloc"),
