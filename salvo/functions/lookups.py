@@ -24,9 +24,43 @@ class DictionaryTooLarge(ValueError):
     """A lookup that must be small turned out not to be."""
 
 
+# Collected dimension rows and row-bound checks, keyed by the plan and the identity
+# (path, size, modification time) of every file it reads; a changed file is a new key.
+_SMALL_RESULTS: dict = {}
+
+
+def _file_identity(df: DataFrame) -> tuple | None:
+    """(application, plan hash, files with size and modification time), or None when not file-backed."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        stamps.append((f, int(status.getLen()), int(status.getModificationTime())))
+    return (spark.sparkContext.applicationId, df.semanticHash(), tuple(stamps))
+
+
+def _remembered(kind: str, df: DataFrame, compute):
+    key = _file_identity(df)
+    if key is None:
+        return compute()
+    key = (kind, *key)
+    if key not in _SMALL_RESULTS:
+        _SMALL_RESULTS[key] = compute()
+    return _SMALL_RESULTS[key]
+
+
 def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small dimension, failing loudly when it exceeds ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
+    """Collect a small dimension, failing loudly when it exceeds ``max_rows``.
+
+    A dimension read from unchanged files is collected once per application.
+    """
+    rows = _remembered(f"rows:{max_rows}", df, lambda: df.limit(max_rows + 1).collect())
     if len(rows) > max_rows:
         raise DictionaryTooLarge(f"{what} has more than {max_rows} rows; it cannot be embedded in a row expression")
     return rows
@@ -56,19 +90,27 @@ def map_from_rows(rows: list, key_type: T.DataType, value_type: T.DataType, what
         values.append(r[1])
     if not keys:
         return F.create_map().cast(T.MapType(key_type, value_type))
-    return F.map_from_arrays(
-        F.array(*[F.lit(k).cast(key_type) for k in keys]),
-        F.array(*[_literal(v, value_type) for v in values]),
-    )
+    # One SQL literal expression: a single call to build, however many entries.
+    key_list = ", ".join(sql_literal(k, key_type) for k in keys)
+    value_list = ", ".join(sql_literal(v, value_type) for v in values)
+    return F.expr(f"map_from_arrays(array({key_list}), array({value_list}))")
 
 
-def _literal(v, data_type: T.DataType) -> Column:
-    """A typed literal, structs included (null fields stay typed nulls)."""
+def sql_literal(v, data_type: T.DataType) -> str:
+    """SQL text of a typed literal (strings escaped, nulls typed, structs by field)."""
     if isinstance(data_type, T.StructType):
         if v is None:
-            return F.lit(None).cast(data_type)
-        return F.struct(*[_literal(v[f.name], f.dataType).alias(f.name) for f in data_type.fields])
-    return F.lit(v).cast(data_type)
+            return f"CAST(NULL AS {data_type.simpleString()})"
+        fields = ", ".join(f"'{f.name}', {sql_literal(v[f.name], f.dataType)}" for f in data_type.fields)
+        return f"named_struct({fields})"
+    if v is None:
+        return f"CAST(NULL AS {data_type.simpleString()})"
+    if isinstance(data_type, T.StringType):
+        escaped = str(v).replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"
+    if isinstance(data_type, T.BooleanType):
+        return "true" if v else "false"
+    return f"CAST('{v!r}' AS {data_type.simpleString()})"
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -83,4 +125,4 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 def is_bounded(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1 rows)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    return _remembered(f"bounded:{max_rows}", df, lambda: df.limit(max_rows + 1).count() <= max_rows)

@@ -98,31 +98,58 @@ def clean_reports(bronze: DataFrame, maps: AliasMaps) -> DataFrame:
     missing = [c for c in (*LINEAGE_KEY, *REPORT_COLUMNS) if c not in bronze.columns]
     if missing:
         raise ValueError(f"report rows lack columns: {missing}")
+    first, second, third, fourth = _cleaning_expressions(bronze.sparkSession, maps)
+    return bronze.select(*first).select(*second).select(*third).select(*fourth)
+
+
+# Built expression lists per (application, alias dictionary): building them costs many
+# calls into the JVM, and the same lists serve every silver plan of a session.
+_EXPRESSIONS: dict = {}
+
+
+def _cleaning_expressions(spark, maps: AliasMaps) -> tuple[list, list, list, list]:
+    key = (spark.sparkContext.applicationId, maps.key)
+    if key in _EXPRESSIONS and maps.key:
+        return _EXPRESSIONS[key]
     # Clean every text cell once; parsing and resolution read the cleaned values.
-    cleaned = bronze.select(
+    first = [
         clean("source_file").alias("source_file"),
         F.col("source_row_number").cast("bigint").alias("source_row_number"),
         clean("model").alias("weapon_model"),
         *[clean(c).alias(c) for c in _PLAIN_TEXT],
         *[clean(c).alias(c) for c in COUNT_COLUMNS],
-    )
-    staged = cleaned.select(
-        "source_file",
-        "source_row_number",
+    ]
+    second = [
+        F.col("source_file"),
+        F.col("source_row_number"),
         event_date_text("time_start").alias("event_date"),
-        "weapon_model",
-        *_PLAIN_TEXT,
+        F.col("weapon_model"),
+        F.lower(F.col("weapon_model")).alias("weapon_model_key"),
+        *[F.col(c) for c in _PLAIN_TEXT],
         *[to_count(c).alias(c) for c in COUNT_COLUMNS],
         resolve_parts(F.col("target"), maps).alias("_parts"),
-    )
-    return (
-        staged.withColumn("weapon_model_key", F.lower(F.col("weapon_model")))
-        .withColumn(REGIONS_ARRAY, area_regions(F.col("_parts")))
-        .withColumn("area_macro", area_macro(F.col("_parts")))
-        .drop("_parts")
-        .withColumn("area_count", F.size(REGIONS_ARRAY).cast("bigint"))
-        .withColumn("area_regions", json_text(F.col(REGIONS_ARRAY)))
-    )
+    ]
+    kept = [
+        *[F.col(c) for c in ("source_file", "source_row_number", "event_date", "weapon_model", "weapon_model_key")],
+        *[F.col(c) for c in _PLAIN_TEXT],
+        *[F.col(c) for c in COUNT_COLUMNS],
+    ]
+    regions = F.col(REGIONS_ARRAY)
+    third = [
+        *kept,
+        area_regions(F.col("_parts")).alias(REGIONS_ARRAY),
+        area_macro(F.col("_parts")).alias("area_macro"),
+    ]
+    fourth = [
+        *kept,
+        regions,
+        F.col("area_macro"),
+        F.size(regions).cast("bigint").alias("area_count"),
+        json_text(regions).alias("area_regions"),
+    ]
+    result = (first, second, third, fourth)
+    _EXPRESSIONS[key] = result
+    return result
 
 
 def enrich(cleaned: DataFrame, reference: DataFrame | None) -> DataFrame:

@@ -38,6 +38,7 @@ class AliasMaps:
 
     region: Column
     macro: Column
+    key: tuple = ()  # the dictionary rows, identifying the maps for reuse of built expressions
 
 
 def alias_maps(aliases: DataFrame) -> AliasMaps:
@@ -51,7 +52,7 @@ def alias_maps(aliases: DataFrame) -> AliasMaps:
     text = T.StringType()
     region = map_from_rows([(r["k"], r["region"]) for r in rows], text, text, "area_aliases")
     macro = map_from_rows([(r["k"], r["macro"]) for r in rows if r["macro"] is not None], text, text, "area_aliases")
-    return AliasMaps(region=region, macro=macro)
+    return AliasMaps(region=region, macro=macro, key=tuple(tuple(r) for r in rows))
 
 
 def _resolve_part(part: Column, maps: AliasMaps) -> Column:

@@ -126,13 +126,18 @@ REGION_MEASURES = ("rows_v", "first_v", "launched_v", "destroyed_v", "launched_a
 
 
 def fact_rows(df: DataFrame) -> DataFrame:
-    """Conformed fact rows: a fact cube as it is, silver rows conformed."""
-    return df if "rows_v" in df.columns else conformed(df)
+    """Input of the fact marts: a fact cube as it is, silver rows pre-aggregated into one.
+
+    Pre-aggregating first keeps the pass over silver a hash aggregate of
+    sums; the marts' own aggregates (distinct dates, single-or-mixed labels
+    via string min/max) then run on the much smaller cube.
+    """
+    return df if "rows_v" in df.columns else fact_cube(df)
 
 
 def area_rows(df: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Region rows: a region cube as it is, silver rows exploded and rolled up."""
-    return df if "first_v" in df.columns else region_rows(df, lookup)
+    """Input of the region marts: a region cube as it is, silver rows exploded and pre-aggregated."""
+    return df if "first_v" in df.columns else region_cube(df, lookup)
 
 
 def fact_cube(silver: DataFrame) -> DataFrame:
