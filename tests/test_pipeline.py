@@ -56,3 +56,20 @@ def test_gold_counts_and_views(refreshed, spark):
     assert len(counts) == 12 and counts["overview_summary"] == 1
     assert spark.table("vw_dashboard_region_map").count() == counts["region_activity"]
     assert refreshed.views.count() == 12
+
+
+def test_query_and_introspection(refreshed, spark):
+    from salvo.sources.catalog import list_relations, query, relation_has_column
+
+    first = query(spark, "SELECT min(event_date) AS d FROM daily.mart_weapon_type_daily").first()["d"]
+    rows = query(
+        spark,
+        "SELECT count(*) AS n FROM vw_dashboard_daily_activity WHERE event_date BETWEEN :start AND :end",
+        {"start": first, "end": first},
+    ).first()["n"]
+    assert rows == 1
+    assert relation_has_column(spark, "mart_weapon_model_daily", "launched_total", "daily")
+    assert not relation_has_column(spark, "mart_weapon_model_daily", "no_such_column", "daily")
+    assert not relation_has_column(spark, "no_such_table", "x")
+    names = {r["name"] for r in list_relations(spark, "daily").collect()}
+    assert "mart_region_daily" in names
