@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -225,7 +226,14 @@ class GoldTables:
         )
 
 
-def build_gold(spark: SparkSession, attacks: DataFrame, lookup: DataFrame, centroids: DataFrame, wh: Warehouse) -> GoldTables:
+def build_gold(
+    spark: SparkSession,
+    attacks: DataFrame,
+    lookup: DataFrame,
+    centroids: DataFrame,
+    wh: Warehouse,
+    max_concurrent_marts: int = 4,
+) -> GoldTables:
     """Rebuild every mart in order (summary marts, then daily marts) with one row count per mart.
 
     Daily marts are stored partitioned by month of ``event_date`` (see
@@ -238,16 +246,26 @@ def build_gold(spark: SparkSession, attacks: DataFrame, lookup: DataFrame, centr
     write_counted(fact_cube(attacks), wh.path("gold/_cube/facts"))
     write_counted(region_cube(attacks, lookup), wh.path("gold/_cube/regions"))
     facts, regions = wh.read("gold/_cube/facts"), wh.read("gold/_cube/regions")
-    rows = []
-    tables = {}
-    for name, build in gold_builders(facts, regions, lookup, centroids).items():
-        df = build()
+    builders = gold_builders(facts, regions, lookup, centroids)
+
+    def write(name: str) -> tuple[int, list[str]]:
+        df = builders[name]()
         if name.startswith(f"{DAILY_NAMESPACE}."):
             n = write_counted(monthly_layout(df), wh.path(f"gold/{name}"), (MONTH_PARTITION,), table=name)
         else:
             n = write_counted(df.coalesce(1), wh.path(f"gold/{name}"), table=name)
-        rows.append((MART_NAMES[name], n))
-        tables[name] = spark.table(name).select(*df.columns)
+        return n, df.columns
+
+    # The marts of one group are independent small jobs over the cubes; submitting them
+    # together keeps the cluster busy. Summary marts finish before daily marts start.
+    results: dict[str, tuple[int, list[str]]] = {}
+    summary = [n for n in builders if not n.startswith(f"{DAILY_NAMESPACE}.")]
+    daily_names = [n for n in builders if n.startswith(f"{DAILY_NAMESPACE}.")]
+    with ThreadPoolExecutor(max_workers=max_concurrent_marts) as pool:
+        for group in (summary, daily_names):
+            results.update(zip(group, pool.map(write, group)))
+    rows = [(MART_NAMES[name], results[name][0]) for name in builders]
+    tables = {name: spark.table(name).select(*results[name][1]) for name in builders}
     return GoldTables(spark.createDataFrame(rows, "mart_name string, row_count bigint"), tables)
 
 
