@@ -3,7 +3,7 @@
 A job reads the raw tables of one landing folder (``strike_reports``,
 ``weapon_catalog``, ``area_aliases``, ``area_lookup``,
 ``direction_centroids``), builds what it needs lazily and returns the
-result as a DataFrame. Jobs whose contract includes writing tables write
+result as a DataFrame. Jobs whose purpose includes writing tables write
 them below ``spark.checkpoint.dir``. Range and comparison jobs use the
 report period below unless other dates are passed.
 """
