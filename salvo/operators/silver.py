@@ -13,11 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salvo.functions.dates import event_date_text
-from salvo.functions.lookups import BROADCAST_MAX_ROWS, is_bounded
+from salvo.functions.lookups import BROADCAST_MAX_ROWS, MAP_LITERAL_MAX_ROWS, DictionaryTooLarge, is_bounded
 from salvo.functions.numbers import to_count
 from salvo.functions.text import clean
 from salvo.operators.reference import reference_winners
-from salvo.operators.targets import AliasMaps, alias_maps, area_macro, area_regions, json_text, resolve_parts
+from salvo.operators.targets import (
+    MACRO_UNKNOWN,
+    AliasMaps,
+    alias_maps,
+    area_macro,
+    area_regions,
+    json_text,
+    resolve_by_join,
+    resolve_parts,
+)
 from salvo.sources.bronze import LINEAGE_KEY, REPORT_COLUMNS
 
 # The ten count columns, parsed to nullable bigint.
@@ -90,36 +99,58 @@ _PLAIN_TEXT = (
 )
 
 
-def clean_reports(bronze: DataFrame, maps: AliasMaps) -> DataFrame:
-    """Row-wise part of the silver build (no join): cleaning, parsing and target resolution.
+def clean_reports(bronze: DataFrame, aliases: DataFrame, max_literal_rows: int = MAP_LITERAL_MAX_ROWS) -> DataFrame:
+    """Row-wise part of the silver build: cleaning, parsing and target resolution.
 
-    Keeps the area list as an array column for the exploded fact.
+    With an alias dictionary of at most ``max_literal_rows`` rows (the normal
+    case: a curated list of place names) everything happens inside the row,
+    with the dictionary as a map literal: no join, no shuffle. A larger
+    dictionary takes the join form (:func:`resolve_by_join` over the
+    distinct target texts, joined back on the text). Keeps the area list as
+    an array column for the exploded fact.
     """
     missing = [c for c in (*LINEAGE_KEY, *REPORT_COLUMNS) if c not in bronze.columns]
     if missing:
         raise ValueError(f"report rows lack columns: {missing}")
+    try:
+        maps = alias_maps(aliases, max_literal_rows)
+    except DictionaryTooLarge:
+        return _clean_reports_joined(bronze, aliases)
     first, second, third, fourth = _cleaning_expressions(bronze.sparkSession, maps)
     return bronze.select(*first).select(*second).select(*third).select(*fourth)
 
 
-# Built expression lists per (application, alias dictionary): building them costs many
-# calls into the JVM, and the same lists serve every silver plan of a session.
-_EXPRESSIONS: dict = {}
+def _clean_reports_joined(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
+    first = _cleaning_columns()
+    second = _parsing_columns()
+    cleaned = bronze.select(*first).select(*second)
+    resolved = resolve_by_join(cleaned.select("target").distinct(), aliases)
+    regions = F.coalesce(F.col("regions"), F.array().cast("array<string>"))
+    return cleaned.join(resolved, on="target", how="left").select(
+        *_KEPT,
+        regions.alias(REGIONS_ARRAY),
+        F.coalesce(F.col("area_macro"), F.lit(MACRO_UNKNOWN)).alias("area_macro"),
+        F.size(regions).cast("bigint").alias("area_count"),
+        json_text(regions).alias("area_regions"),
+    )
 
 
-def _cleaning_expressions(spark, maps: AliasMaps) -> tuple[list, list, list, list]:
-    key = (spark.sparkContext.applicationId, maps.key)
-    if key in _EXPRESSIONS and maps.key:
-        return _EXPRESSIONS[key]
-    # Clean every text cell once; parsing and resolution read the cleaned values.
-    first = [
+_KEPT = ("source_file", "source_row_number", "event_date", "weapon_model", "weapon_model_key", *_PLAIN_TEXT, *COUNT_COLUMNS)
+
+
+def _cleaning_columns() -> list:
+    """Clean every text cell once; parsing and resolution read the cleaned values."""
+    return [
         clean("source_file").alias("source_file"),
         F.col("source_row_number").cast("bigint").alias("source_row_number"),
         clean("model").alias("weapon_model"),
         *[clean(c).alias(c) for c in _PLAIN_TEXT],
         *[clean(c).alias(c) for c in COUNT_COLUMNS],
     ]
-    second = [
+
+
+def _parsing_columns() -> list:
+    return [
         F.col("source_file"),
         F.col("source_row_number"),
         event_date_text("time_start").alias("event_date"),
@@ -127,13 +158,21 @@ def _cleaning_expressions(spark, maps: AliasMaps) -> tuple[list, list, list, lis
         F.lower(F.col("weapon_model")).alias("weapon_model_key"),
         *[F.col(c) for c in _PLAIN_TEXT],
         *[to_count(c).alias(c) for c in COUNT_COLUMNS],
-        resolve_parts(F.col("target"), maps).alias("_parts"),
-    ]
-    kept = [
-        *[F.col(c) for c in ("source_file", "source_row_number", "event_date", "weapon_model", "weapon_model_key")],
-        *[F.col(c) for c in _PLAIN_TEXT],
-        *[F.col(c) for c in COUNT_COLUMNS],
     ]
+
+
+# Built expression lists per (application, alias dictionary): building them costs many
+# calls into the JVM, and the same lists serve every silver plan of a session.
+_EXPRESSIONS: dict = {}
+
+
+def _cleaning_expressions(spark, maps: AliasMaps) -> tuple[list, list, list, list]:
+    key = (spark.sparkContext.applicationId, maps.key)
+    if key in _EXPRESSIONS and maps.key:
+        return _EXPRESSIONS[key]
+    first = _cleaning_columns()
+    second = [*_parsing_columns(), resolve_parts(F.col("target"), maps).alias("_parts")]
+    kept = [F.col(c) for c in _KEPT]
     regions = F.col(REGIONS_ARRAY)
     third = [
         *kept,
@@ -185,6 +224,7 @@ def build_silver_attacks(
     reference: DataFrame | None,
     aliases: DataFrame,
     keep_regions_array: bool = False,
+    max_literal_rows: int = MAP_LITERAL_MAX_ROWS,
 ) -> DataFrame:
     """The 33-column silver fact, one row per lineage pair of the bronze rows.
 
@@ -193,7 +233,7 @@ def build_silver_attacks(
     the resolved area list is kept as an extra array column, which the
     region marts explode without re-parsing JSON text.
     """
-    cleaned = clean_reports(bronze, alias_maps(aliases))
+    cleaned = clean_reports(bronze, aliases, max_literal_rows)
     return silver_projection(enrich(cleaned, reference), keep_regions_array)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salvo.functions.conform import UNKNOWN_MODEL_LABEL, pct
-from salvo.functions.lookups import map_literal
+from salvo.functions.lookups import bounded_broadcast
 from salvo.plans.conformed import conformed, dated, region_rows
 from salvo.plans.marts import region_activity
 
@@ -217,23 +217,26 @@ def region_exploded_top(silver: DataFrame, lookup: DataFrame, n: int = 15) -> Da
 
 
 def lookup_gaps(silver: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Listed areas split into those the region lookup places on the map and those it misses."""
-    lmap = lookup_map_points(lookup)
-    hit = F.try_element_at(lmap, F.col("area_region"))
-    return region_exploded_top(silver, lookup).select(
-        "area_region",
-        hit.isNotNull().alias("mapped"),
-        hit["lat"].alias("lat"),
-        hit["lon"].alias("lon"),
-        "attack_rows",
-        "launched_total_exploded",
-    )
-
+    """Listed areas split into those the region lookup places on the map and those it misses.
 
-def lookup_map_points(lookup: DataFrame):
-    """area_region -> struct(lat, lon) of the area itself (not its reporting region)."""
-    value = F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon"))
-    return map_literal(lookup.select("area_region", value.alias("v")), "area_region", "v", "area_lookup (points)")
+    One row per listed area joins the lookup on the exact area text (the
+    lookup has one row per area), broadcast when its size is proven small.
+    """
+    points = bounded_broadcast(
+        lookup.select("area_region", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), F.lit(True).alias("_hit"))
+    )
+    return (
+        region_exploded_top(silver, lookup)
+        .join(points, on="area_region", how="left")
+        .select(
+            "area_region",
+            F.coalesce(F.col("_hit"), F.lit(False)).alias("mapped"),
+            F.col("_lat").alias("lat"),
+            F.col("_lon").alias("lon"),
+            "attack_rows",
+            "launched_total_exploded",
+        )
+    )
 
 
 def quantile_labels(silver: DataFrame, lookup: DataFrame, q: float = 0.85) -> DataFrame:

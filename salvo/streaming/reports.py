@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from salvo.operators.reference import build_weapon_reference
 from salvo.operators.silver import SILVER_COLUMNS, clean_reports, enrich, silver_projection
-from salvo.operators.targets import alias_maps
 from salvo.sources.bronze import LINEAGE_KEY, REPORT_COLUMNS
 
 LANDED_SCHEMA = T.StructType(
@@ -65,7 +64,7 @@ def silver_stream(
 ) -> DataFrame:
     """Streaming silver fact: landed rows de-duplicated, cleaned and enriched from the static catalog."""
     lines = unique_lines(landed_reports(spark, landing_dir, files_per_trigger))
-    cleaned = clean_reports(lines, alias_maps(aliases))
+    cleaned = clean_reports(lines, aliases)
     return silver_projection(enrich(cleaned, build_weapon_reference(catalog)), keep_regions_array)
 
 

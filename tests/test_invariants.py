@@ -76,3 +76,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, partitions):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     for name in reference:
         assert sorted(map(tuple, reference[name]), key=repr) == sorted(map(tuple, other[name]), key=repr)
+
+
+def test_join_form_of_region_roll_up_gives_the_same_rows(silver):
+    from salvo.plans.conformed import REGION_CUBE_DIMENSIONS, REGION_MEASURES, region_rows
+
+    cols = [*REGION_CUBE_DIMENSIONS, *REGION_MEASURES, "source_file", "source_row_number"]
+    literal = region_rows(silver.attacks, silver.lookup).select(*cols)
+    joined = region_rows(silver.attacks, silver.lookup, max_literal_rows=5).select(*cols)
+    assert literal.exceptAll(joined).count() == 0 and joined.exceptAll(literal).count() == 0

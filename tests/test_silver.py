@@ -37,3 +37,14 @@ def test_one_row_per_lineage_pair(silver):
 def test_exploded_row_count_law(silver):
     expected = silver.attacks.agg(F.sum(F.greatest(F.col("area_count"), F.lit(1)))).first()[0]
     assert silver.regions.count() == expected
+
+
+def test_join_form_for_large_dictionaries_gives_the_same_silver(spark, silver):
+    from salvo.operators.silver import build_silver_attacks
+    from salvo.sources.bronze import land_reports
+
+    inputs = silver.inputs
+    joined = build_silver_attacks(land_reports(inputs.reports), silver.reference, inputs.aliases, max_literal_rows=10)
+    a = joined.select(*SILVER_COLUMNS)
+    b = silver.attacks.select(*SILVER_COLUMNS)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
