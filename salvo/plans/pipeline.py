@@ -200,11 +200,23 @@ def gold_builders(facts: DataFrame, regions: DataFrame, lookup: DataFrame, centr
     }
 
 
-def prepare_namespace(spark: SparkSession) -> None:
-    """Create the daily namespace and drop legacy daily tables left outside it."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DAILY_NAMESPACE}")
+def prepare_namespace(spark: SparkSession, location: str) -> None:
+    """Create the daily namespace (at ``location`` when new) and unregister legacy daily
+    tables left in the default namespace.
+
+    Only external legacy tables are dropped, which removes their catalog
+    entry and leaves their files alone; a managed legacy table (whose drop
+    would delete data this refresh did not write) is kept with a warning.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DAILY_NAMESPACE} LOCATION '{location}'")
     for name in DAILY_MARTS:
-        spark.sql(f"DROP TABLE IF EXISTS default.{name}")
+        if not spark.catalog.tableExists(f"default.{name}"):
+            continue
+        kind = spark.catalog.getTable(f"default.{name}").tableType
+        if kind == "MANAGED":
+            warnings.warn(f"legacy managed table default.{name} left in place", RuntimeWarning, stacklevel=2)
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS default.{name}")
 
 
 @dataclass
@@ -240,7 +252,7 @@ def build_gold(
     :func:`monthly_layout`); the returned tables hold the documented
     columns in documented order.
     """
-    prepare_namespace(spark)
+    prepare_namespace(spark, wh.path("gold/daily"))
     # One pass over silver for the fact marts and one for the region marts; each cube is
     # written (cutting lineage) and every mart aggregates the small cube instead of silver.
     write_counted(fact_cube(attacks), wh.path("gold/_cube/facts"))
