@@ -538,3 +538,14 @@ def unmatched_model_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guessed category of each unmatched model text, learned from catalog names and categories."""
     s = silver_from_folder(spark, data_dir)
     return classify.unmatched_model_category(s.attacks, s.inputs.catalog)
+
+
+def model_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched model texts that are a catalog key apart from spacing and punctuation."""
+    s = silver_from_folder(spark, data_dir)
+    return quality.model_alias_candidates(s.attacks, s.reference)
+
+
+def source_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, volume and quality-rule failures per publishing source."""
+    return quality.source_quality(silver_from_folder(spark, data_dir).attacks)

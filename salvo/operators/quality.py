@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salvo.functions.dates import event_date_text, utc_date
+from salvo.functions.lookups import bounded_broadcast
 from salvo.functions.numbers import count_reject_reason, to_count
 from salvo.functions.text import clean, model_key
+from salvo.operators.reference import reference_winners
 from salvo.operators.silver import COUNT_COLUMNS
 from salvo.sources.bronze import REPORT_COLUMNS
 
@@ -145,3 +147,49 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
         F.count_if(F.col("lag") < 0).alias("future_rows"),
         F.max("lag").cast("bigint").alias("max_lag_days"),
     )
+
+
+def _compact_key(text):
+    """Model text reduced to lower-case letters and digits (spacing and punctuation dropped)."""
+    return F.regexp_replace(F.lower(clean(text)), r"[^\p{L}\p{N}]", "")
+
+
+def model_alias_candidates(silver: DataFrame, reference: DataFrame) -> DataFrame:
+    """Unmatched model texts that equal a catalog key once spacing and punctuation are ignored.
+
+    Such texts ('Falcon -B-355' for 'falcon-b-355') are catalog aliases
+    waiting to be added. Unmatched texts are grouped first, so the join
+    with the catalog keys (a small dimension, broadcast after its size
+    check) sees one row per distinct text.
+    """
+    unmatched = (
+        silver.where(~F.col("weapon_reference_match") & (F.col("weapon_model") != ""))
+        .groupBy("weapon_model")
+        .agg(F.count(F.lit(1)).alias("attack_rows"), F.coalesce(F.sum("launched"), F.lit(0)).alias("launched_total"))
+        .withColumn("_compact", _compact_key(F.col("weapon_model")))
+    )
+    keys = reference_winners(reference).select(
+        F.col("weapon_model_key").alias("candidate_key"),
+        F.col("weapon_category").alias("candidate_category"),
+        _compact_key(F.col("weapon_model_key")).alias("_compact"),
+    )
+    return (
+        unmatched.join(bounded_broadcast(keys), on="_compact", how="inner")
+        .where(F.col("_compact") != "")
+        .select("weapon_model", "attack_rows", "launched_total", "candidate_key", "candidate_category")
+    )
+
+
+def source_quality(silver: DataFrame) -> DataFrame:
+    """Per publishing source: rows, volume and how many rows fail each quality rule."""
+    negative = F.greatest(*[F.coalesce(F.col(c) < 0, F.lit(False)) for c in COUNT_COLUMNS])
+    exceeds = F.coalesce(F.col("destroyed") > F.col("launched"), F.lit(False))
+    return silver.groupBy(F.when(F.col("source") == "", F.lit("(blank)")).otherwise(F.col("source")).alias("source")).agg(
+        F.count(F.lit(1)).alias("report_rows"),
+        F.coalesce(F.sum("launched"), F.lit(0)).alias("launched_total"),
+        F.count_if(F.col("event_date") == "").alias("undated_rows"),
+        F.count_if(F.col("area_macro").isin("unknown", "")).alias("unknown_target_rows"),
+        F.count_if(~F.col("weapon_reference_match")).alias("unmatched_model_rows"),
+        F.count_if(F.col("launched").isNull()).alias("missing_launched_rows"),
+        F.count_if(negative | exceeds).alias("impossible_count_rows"),
+    )

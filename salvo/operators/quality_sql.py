@@ -95,3 +95,32 @@ SELECT source_file, max(loaded_at) AS loaded_at, count(*) AS report_rows,
     max(date_diff('day', day, CAST(timezone('UTC', loaded_at) AS DATE))) AS max_lag_days
 FROM lags GROUP BY source_file
 """
+
+MODEL_ALIAS_CANDIDATES_SQL = f"""
+WITH {SILVER_CTES},
+unmatched AS (
+    SELECT weapon_model, count(*) AS attack_rows, CAST(coalesce(sum(launched), 0) AS BIGINT) AS launched_total,
+        regexp_replace(lower(weapon_model), '[^\\p{{L}}\\p{{N}}]', '', 'g') AS compact
+    FROM silver_attacks WHERE NOT weapon_reference_match AND weapon_model <> '' GROUP BY weapon_model
+),
+keys AS (
+    SELECT weapon_model_key AS candidate_key, weapon_category AS candidate_category,
+        regexp_replace(weapon_model_key, '[^\\p{{L}}\\p{{N}}]', '', 'g') AS compact
+    FROM winners
+)
+SELECT u.weapon_model, u.attack_rows, u.launched_total, k.candidate_key, k.candidate_category
+FROM unmatched u JOIN keys k ON k.compact = u.compact WHERE u.compact <> ''
+"""
+
+SOURCE_QUALITY_SQL = f"""
+WITH {SILVER_CTES}
+SELECT CASE WHEN source = '' THEN '(blank)' ELSE source END AS source, count(*) AS report_rows,
+    CAST(coalesce(sum(launched), 0) AS BIGINT) AS launched_total,
+    count(*) FILTER (WHERE event_date = '') AS undated_rows,
+    count(*) FILTER (WHERE area_macro IN ('unknown', '')) AS unknown_target_rows,
+    count(*) FILTER (WHERE NOT weapon_reference_match) AS unmatched_model_rows,
+    count(*) FILTER (WHERE launched IS NULL) AS missing_launched_rows,
+    count(*) FILTER (WHERE {" OR ".join(f"coalesce({c} < 0, false)" for c in COUNT_COLUMNS)}
+        OR coalesce(destroyed > launched, false)) AS impossible_count_rows
+FROM silver_attacks GROUP BY 1
+"""

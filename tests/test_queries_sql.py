@@ -49,6 +49,8 @@ CASES = {
     "impossible_counts": (jobs.impossible_counts, quality_sql.IMPOSSIBLE_COUNTS_SQL),
     "catalog_conflicts": (jobs.catalog_conflicts, quality_sql.CATALOG_CONFLICTS_SQL),
     "late_arrivals": (jobs.late_arrivals, quality_sql.LATE_ARRIVALS_SQL),
+    "model_alias_candidates": (jobs.model_alias_candidates, quality_sql.MODEL_ALIAS_CANDIDATES_SQL),
+    "source_quality": (jobs.source_quality, quality_sql.SOURCE_QUALITY_SQL),
 }
 
 
