@@ -21,7 +21,7 @@ from salvo.operators.silver import REGION_COLUMNS, SILVER_COLUMNS
 from salvo.plans import analysis, approx, classify, daily, explore, marts, pipeline, ranges
 from salvo.plans.analysis import DailyMarts, periods
 from salvo.plans.layers import Silver, silver_from_folder
-from salvo.session import run_folder
+from salvo.session import checkpoint_root, run_folder
 from salvo.sources.bronze import land_reports
 from salvo.sources.tables import Inputs
 
@@ -72,9 +72,12 @@ DEFAULT_CATEGORIES = ("UAV", "cruise missile", "ballistic missile", "aeroballist
 
 
 class MartsOverSilver:
-    """The daily marts as lazy frames over silver, each planned only when a query asks for it.
+    """The daily marts over silver, each built only when a query asks for it.
 
-    Offers the same attributes as :class:`salvo.plans.analysis.DailyMarts`.
+    A built mart is checkpointed (written below ``spark.checkpoint.dir``):
+    analysis questions read the same mart for several periods or lists, and
+    the checkpoint makes them share one pass over the raw tables instead of
+    one pass each. Offers the attributes of :class:`salvo.plans.analysis.DailyMarts`.
     """
 
     def __init__(self, s: Silver):
@@ -82,29 +85,33 @@ class MartsOverSilver:
         self.lookup = s.lookup
         self.centroids = s.centroids
 
+    def _kept(self, df: DataFrame) -> DataFrame:
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def daily_activity(self) -> DataFrame:
-        return marts.daily_activity(self.silver.attacks)
+        return self._kept(marts.daily_activity(self.silver.attacks))
 
     @cached_property
     def weapon_model_daily(self) -> DataFrame:
-        return daily.weapon_model_daily(self.silver.attacks)
+        return self._kept(daily.weapon_model_daily(self.silver.attacks))
 
     @cached_property
     def weapon_type_daily(self) -> DataFrame:
-        return daily.weapon_type_daily(self.silver.attacks)
+        return self._kept(daily.weapon_type_daily(self.silver.attacks))
 
     @cached_property
     def area_macro_daily(self) -> DataFrame:
-        return daily.area_macro_daily(self.silver.attacks)
+        return self._kept(daily.area_macro_daily(self.silver.attacks))
 
     @cached_property
     def directional_daily(self) -> DataFrame:
-        return daily.directional_daily(self.silver.attacks, self.centroids)
+        return self._kept(daily.directional_daily(self.silver.attacks, self.centroids))
 
     @cached_property
     def region_daily(self) -> DataFrame:
-        return daily.region_daily(self.silver.attacks, self.lookup)
+        return self._kept(daily.region_daily(self.silver.attacks, self.lookup))
 
 
 def _marts(spark: SparkSession, data_dir: str) -> DailyMarts:
