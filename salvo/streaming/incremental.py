@@ -34,7 +34,7 @@ from salvo.streaming.reports import LANDED_SCHEMA
 
 ATTEMPT = "attempt"
 
-COMMIT_SCHEMA = "batch_id long, attempt string, files array<string>"
+COMMIT_SCHEMA = "batch_id long, attempt string, files array<string>, supersedes array<string>"
 
 # Daily marts kept current by the loader: name -> builder(silver, lookup, centroids).
 DAILY_MART_BUILDERS: dict[str, Callable[[DataFrame, DataFrame, DataFrame], DataFrame]] = {
@@ -95,16 +95,20 @@ class IncrementalLoader:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
 
-    def _commit(self, batch_id: int, attempt: str, files: list[str]) -> None:
-        record = self.spark.createDataFrame([(batch_id, attempt, files)], COMMIT_SCHEMA)
+    def _commit(self, batch_id: int, attempt: str, files: list[str], supersedes: list[str] | None = None) -> None:
+        record = self.spark.createDataFrame([(batch_id, attempt, files, supersedes or [])], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("overwrite").parquet(f"{self.commits_path}/batch={batch_id:09d}")
 
     def committed_state(self) -> tuple[int, set[str], list[str]]:
-        """(next batch id, committed file paths, committed attempts) from the commit log."""
+        """(next batch id, committed file paths, visible attempts) from the commit log.
+
+        An attempt stops being visible once a compaction has superseded it.
+        """
         rows = self.commits().collect()
         files = {f for r in rows for f in r["files"]}
+        superseded = {a for r in rows for a in (r["supersedes"] or [])}
         next_id = max((r["batch_id"] for r in rows), default=-1) + 1
-        return next_id, files, [r["attempt"] for r in rows]
+        return next_id, files, [r["attempt"] for r in rows if r["attempt"] not in superseded]
 
     # --- reading the current state ---------------------------------------------------------
 
@@ -191,6 +195,29 @@ class IncrementalLoader:
                 .parquet(self.path(f"daily/{name}"))
             )
 
+    def compact(self) -> str | None:
+        """Rewrite the current silver rows as one new attempt that supersedes all visible ones.
+
+        After compaction every key has one stored version, so reading the
+        current silver needs no choice between versions of earlier batches.
+        Older attempt folders stay on storage but are no longer read.
+        """
+        next_id, _, attempts = self.committed_state()
+        if not attempts:
+            return None
+        attempt = f"{next_id:09d}-compact-{uuid.uuid4().hex[:12]}"
+        month = F.trunc(F.to_date(F.nullif(F.col("event_date"), F.lit(""))), "month")
+        (
+            self.silver()
+            .withColumn(MONTH_PARTITION, month)
+            .withColumn(ATTEMPT, F.lit(attempt))
+            .write.mode("append")
+            .partitionBy(MONTH_PARTITION, ATTEMPT)
+            .parquet(self.path("silver_attacks"))
+        )
+        self._commit(next_id, attempt, [], supersedes=attempts)
+        return attempt
+
     def run(self, files_per_batch: int = 4, stop_after: int | None = None) -> int:
         """Apply all pending files in batches, oldest first; returns the number of batches applied."""
         next_id, _, _ = self.committed_state()

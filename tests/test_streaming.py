@@ -130,3 +130,7 @@ def test_incremental_upsert_and_resume(spark, landing, dims, batch_silver):
     assert loader.run(files_per_batch=1) == 3
     assert loader.pending() == []
     assert same_rows(loader.silver(), batch_silver)
+    loader.compact()
+    _, _, visible = loader.committed_state()
+    assert len(visible) == 1
+    assert same_rows(loader.silver(), batch_silver)
