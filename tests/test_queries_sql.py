@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same, duck
 from salvo import jobs
 from salvo.operators import quality_sql
-from salvo.plans import explore_sql, ranges_sql
+from salvo.plans import analysis_sql, explore_sql, ranges_sql
 
 CASES = {
     "range_overview": (jobs.range_overview, ranges_sql.RANGE_OVERVIEW_SQL),
@@ -51,6 +51,19 @@ CASES = {
     "late_arrivals": (jobs.late_arrivals, quality_sql.LATE_ARRIVALS_SQL),
     "model_alias_candidates": (jobs.model_alias_candidates, quality_sql.MODEL_ALIAS_CANDIDATES_SQL),
     "source_quality": (jobs.source_quality, quality_sql.SOURCE_QUALITY_SQL),
+    "period_over_period": (jobs.period_over_period, analysis_sql.PERIOD_OVER_PERIOD_SQL),
+    "rolling_share": (jobs.rolling_share, analysis_sql.ROLLING_SHARE_SQL),
+    "first_threshold_month": (jobs.first_threshold_month, analysis_sql.FIRST_THRESHOLD_MONTH_SQL),
+    "aligned_periods": (jobs.aligned_periods, analysis_sql.ALIGNED_PERIODS_SQL),
+    "concentration": (jobs.concentration, analysis_sql.CONCENTRATION_SQL),
+    "bucket_series": (jobs.bucket_series, analysis_sql.BUCKET_SERIES_SQL),
+    "bucket_share": (jobs.bucket_share, analysis_sql.BUCKET_SHARE_SQL),
+    "filtered_top_models": (jobs.filtered_top_models, analysis_sql.FILTERED_TOP_MODELS_SQL),
+    "map_ready_regions": (jobs.map_ready_regions, analysis_sql.MAP_READY_REGIONS_SQL),
+    "context_shares": (jobs.context_shares, analysis_sql.CONTEXT_SHARES_SQL),
+    "top_drivers": (jobs.top_drivers, analysis_sql.TOP_DRIVERS_SQL),
+    "gainers_decliners": (jobs.gainers_decliners, analysis_sql.GAINERS_DECLINERS_SQL),
+    "watchlist": (jobs.watchlist, analysis_sql.WATCHLIST_SQL),
 }
 
 
