@@ -357,3 +357,42 @@ SELECT * FROM (
 ) WHERE rank <= 12
 """,
 )
+
+
+def label_sql(current: str, comparison: str) -> str:
+    """Signed percent change with one decimal and thousands separators; 'New' / '+0.0%' at zero."""
+    return (
+        f"CASE WHEN {comparison} = 0 THEN CASE WHEN {current} = 0 THEN '+0.0%' ELSE 'New' END "
+        f"ELSE printf('%+,.1f%%', 100.0 * ({current} - {comparison}) / {comparison}) END"
+    )
+
+
+MODEL_CHANGE_SQL = over_daily_marts(
+    models_cte("mc", CUR),
+    models_cte("mp", CMP),
+    select=f"""
+SELECT weapon_model_key, weapon_model, weapon_category, weapon_type, lc AS launched_total_current,
+    lp AS launched_total_comparison, sc AS launched_share_pct_current, sp AS launched_share_pct_comparison,
+    round_even(lc - lp, 2) AS launched_delta, round_even(sc - sp, 2) AS share_delta_pct,
+    {label_sql('lc', 'lp')} AS delta_pct_label,
+    CASE WHEN lp = 0 AND lc > 0 THEN 'New' WHEN lc = 0 AND lp > 0 THEN 'Dropped' ELSE 'Continuing' END AS status
+FROM (
+    SELECT coalesce(c.weapon_model_key, p.weapon_model_key) AS weapon_model_key,
+        coalesce(c.weapon_model, p.weapon_model) AS weapon_model,
+        coalesce(c.weapon_category, p.weapon_category) AS weapon_category,
+        coalesce(c.weapon_type, p.weapon_type) AS weapon_type,
+        CAST(coalesce(c.launched_total, 0) AS DOUBLE) AS lc, CAST(coalesce(p.launched_total, 0) AS DOUBLE) AS lp,
+        coalesce(c.launched_share_pct, 0.0) AS sc, coalesce(p.launched_share_pct, 0.0) AS sp
+    FROM mc c FULL OUTER JOIN mp p ON c.weapon_model_key = p.weapon_model_key
+)
+""",
+)
+
+CHANGE_DRIVERS_SQL = over_daily_marts(
+    DRIVERS_CTE,
+    select=f"""
+SELECT driver_group, driver_name, current_total, comparison_total, delta,
+    {label_sql('current_total', 'comparison_total')} AS delta_pct_label
+FROM drivers2
+""",
+)

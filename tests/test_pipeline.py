@@ -73,3 +73,16 @@ def test_query_and_introspection(refreshed, spark):
     assert not relation_has_column(spark, "no_such_table", "x")
     names = {r["name"] for r in list_relations(spark, "daily").collect()}
     assert "mart_region_daily" in names
+
+
+def test_refresh_counts_match_sql(refreshed, sf001):
+    from compare import duck
+
+    from salvo.plans.pipeline_sql import BUILD_GOLD_MARTS_SQL, REFRESH_REPORT_SQL
+
+    con = duck(sf001)
+    want = con.execute(REFRESH_REPORT_SQL).fetchone()
+    got = refreshed.report.first()
+    assert tuple(got) == tuple(want)
+    counts = dict(con.execute(BUILD_GOLD_MARTS_SQL).fetchall())
+    assert {r["mart_name"]: r["row_count"] for r in refreshed.gold.counts.collect()} == counts

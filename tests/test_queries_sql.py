@@ -64,6 +64,8 @@ CASES = {
     "top_drivers": (jobs.top_drivers, analysis_sql.TOP_DRIVERS_SQL),
     "gainers_decliners": (jobs.gainers_decliners, analysis_sql.GAINERS_DECLINERS_SQL),
     "watchlist": (jobs.watchlist, analysis_sql.WATCHLIST_SQL),
+    "model_change": (jobs.model_change, analysis_sql.MODEL_CHANGE_SQL),
+    "change_drivers": (jobs.change_drivers, analysis_sql.CHANGE_DRIVERS_SQL),
 }
 
 
