@@ -396,3 +396,27 @@ SELECT driver_group, driver_name, current_total, comparison_total, delta,
 FROM drivers2
 """,
 )
+
+
+def _type_dictionary_values() -> str:
+    from salvo.plans.analysis import TYPE_DESCRIPTIONS
+
+    def quoted(text: str) -> str:
+        return "'" + text.replace("'", "''") + "'"
+
+    return ", ".join(f"({quoted(k)}, {quoted(v)})" for k, v in TYPE_DESCRIPTIONS.items())
+
+
+TYPE_GUIDE_SQL = over_daily_marts(
+    f"""
+types AS (
+    SELECT weapon_type, min(weapon_category) AS weapon_category
+    FROM weapon_type_daily WHERE {between(CUR)} GROUP BY weapon_type
+),
+dictionary(weapon_type, description) AS (VALUES {_type_dictionary_values()})
+""",
+    select="""
+SELECT t.weapon_type, t.weapon_category, coalesce(d.description, 'No description available.') AS description
+FROM types t LEFT JOIN dictionary d USING (weapon_type)
+""",
+)

@@ -66,6 +66,7 @@ CASES = {
     "watchlist": (jobs.watchlist, analysis_sql.WATCHLIST_SQL),
     "model_change": (jobs.model_change, analysis_sql.MODEL_CHANGE_SQL),
     "change_drivers": (jobs.change_drivers, analysis_sql.CHANGE_DRIVERS_SQL),
+    "type_guide": (jobs.type_guide, analysis_sql.TYPE_GUIDE_SQL),
 }
 
 
