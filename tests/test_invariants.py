@@ -85,3 +85,19 @@ def test_join_form_of_region_roll_up_gives_the_same_rows(silver):
     literal = region_rows(silver.attacks, silver.lookup).select(*cols)
     joined = region_rows(silver.attacks, silver.lookup, max_literal_rows=5).select(*cols)
     assert literal.exceptAll(joined).count() == 0 and joined.exceptAll(literal).count() == 0
+
+
+def test_empty_range(spark, sf001):
+    from salvo import jobs
+
+    start, end = "1990-01-01", "1990-12-31"
+    overview = jobs.range_overview(spark, sf001, start, end).first()
+    assert overview["total_attack_rows"] == 0 and overview["total_launched"] == 0
+    assert overview["first_event_date"] is None
+    assert overview["top_uav_weapon_model_key"] == "-" and overview["top_uav_launched"] == 0
+    for job in (jobs.range_weapon_models, jobs.range_weapon_types, jobs.range_area_macros, jobs.range_region_map,
+                jobs.range_daily_activity, jobs.period_tempo, jobs.surge_days, jobs.category_mix):
+        df = job(spark, sf001, start, end)
+        assert df.count() == 0 and len(df.columns) > 0
+    shares = {r["area_macro"]: (r["share_pct"], r["launched_total"]) for r in jobs.context_shares(spark, sf001, start, end).collect()}
+    assert shares == {"nationwide": (0.0, 0), "unknown": (0.0, 0)}
