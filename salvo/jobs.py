@@ -74,18 +74,22 @@ DEFAULT_CATEGORIES = ("UAV", "cruise missile", "ballistic missile", "aeroballist
 class MartsOverSilver:
     """The daily marts over silver, each built only when a query asks for it.
 
-    A built mart is checkpointed (written below ``spark.checkpoint.dir``):
-    analysis questions read the same mart for several periods or lists, and
-    the checkpoint makes them share one pass over the raw tables instead of
-    one pass each. Offers the attributes of :class:`salvo.plans.analysis.DailyMarts`.
+    With ``shared`` a built mart is checkpointed (written below
+    ``spark.checkpoint.dir``): comparison questions read the same mart for
+    two periods and several lists, and the checkpoint lets them share one
+    pass over the raw tables instead of one pass each. Offers the attributes
+    of :class:`salvo.plans.analysis.DailyMarts`.
     """
 
-    def __init__(self, s: Silver):
+    def __init__(self, s: Silver, shared: bool = False):
         self.silver = s
+        self.shared = shared
         self.lookup = s.lookup
         self.centroids = s.centroids
 
     def _kept(self, df: DataFrame) -> DataFrame:
+        if not self.shared:
+            return df
         checkpoint_root(df.sparkSession)
         return df.checkpoint(eager=True)
 
@@ -118,6 +122,11 @@ def _marts(spark: SparkSession, data_dir: str) -> DailyMarts:
     return MartsOverSilver(silver_from_folder(spark, data_dir))
 
 
+def _shared_marts(spark: SparkSession, data_dir: str) -> DailyMarts:
+    """Marts for jobs that read the same mart more than once (two periods, several lists)."""
+    return MartsOverSilver(silver_from_folder(spark, data_dir), shared=True)
+
+
 # --- Bronze and silver -----------------------------------------------------------------------
 
 
@@ -303,7 +312,7 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_over_period(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, cstart=None, cend=None):
-    return analysis.period_over_period(_marts(spark, data_dir), periods(start, end, cstart, cend))
+    return analysis.period_over_period(_shared_marts(spark, data_dir), periods(start, end, cstart, cend))
 
 
 def macro_rollup(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -318,19 +327,19 @@ def region_focus(spark: SparkSession, data_dir: str, start=REPORT_START, end=REP
 
 
 def model_change(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, cstart=None, cend=None):
-    return analysis.model_change(_marts(spark, data_dir), periods(start, end, cstart, cend))
+    return analysis.model_change(_shared_marts(spark, data_dir), periods(start, end, cstart, cend))
 
 
 def change_drivers(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, cstart=None, cend=None):
-    return analysis.change_drivers(_marts(spark, data_dir), periods(start, end, cstart, cend))
+    return analysis.change_drivers(_shared_marts(spark, data_dir), periods(start, end, cstart, cend))
 
 
 def top_drivers(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, cstart=None, cend=None):
-    return analysis.top_drivers(_marts(spark, data_dir), periods(start, end, cstart, cend))
+    return analysis.top_drivers(_shared_marts(spark, data_dir), periods(start, end, cstart, cend))
 
 
 def gainers_decliners(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, cstart=None, cend=None):
-    return analysis.gainers_decliners(_marts(spark, data_dir), periods(start, end, cstart, cend))
+    return analysis.gainers_decliners(_shared_marts(spark, data_dir), periods(start, end, cstart, cend))
 
 
 def monthly_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +359,7 @@ def period_tempo(spark: SparkSession, data_dir: str, start=REPORT_START, end=REP
 
 
 def aligned_periods(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, cstart=None, cend=None):
-    return analysis.aligned_periods(_marts(spark, data_dir), periods(start, end, cstart, cend))
+    return analysis.aligned_periods(_shared_marts(spark, data_dir), periods(start, end, cstart, cend))
 
 
 def surge_days(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -366,7 +375,7 @@ def concentration(spark: SparkSession, data_dir: str, start=REPORT_START, end=RE
 
 
 def watchlist(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
-    return analysis.watchlist(_marts(spark, data_dir), start, end)
+    return analysis.watchlist(_shared_marts(spark, data_dir), start, end)
 
 
 def bucket_series(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, group="category"):
@@ -402,7 +411,7 @@ def daily_long(spark: SparkSession, data_dir: str, start=None, end=None) -> Data
 
 def comparison_analysis(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, cstart=None, cend=None):
     """The whole period comparison in one long frame: section, rank/key and a JSON payload per row."""
-    m = _marts(spark, data_dir)
+    m = _shared_marts(spark, data_dir)
     p = periods(start, end, cstart, cend)
     sections = {
         "kpis": analysis.period_over_period(m, p),
