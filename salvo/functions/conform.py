@@ -93,18 +93,12 @@ def zero_if_null(col: Column | str) -> Column:
     return F.coalesce(_c(col), F.lit(0).cast("bigint"))
 
 
-def single_or(col: Column | str, mixed: str) -> tuple[Column, Column]:
-    """Aggregate pair for 'the single value of the group, else <mixed>'.
+def single_or_value(lo: Column, hi: Column, mixed: str) -> Column:
+    """The single value of a group from its min and max, else ``mixed`` (all-null groups are mixed).
 
-    Returns ``(min_agg, max_agg)``; combine them with :func:`single_or_value`.
-    Using min/max instead of a distinct count keeps the aggregate
-    algebraic (partial aggregation, no distinct expansion).
+    Using min/max instead of a distinct count keeps the aggregate algebraic
+    (partial aggregation, no distinct expansion).
     """
-    c = _c(col)
-    return F.min(c), F.max(c)
-
-
-def single_or_value(lo: Column, hi: Column, mixed: str) -> Column:
     return F.when(lo.isNotNull() & (lo == hi), lo).otherwise(F.lit(mixed))
 
 
@@ -131,10 +125,3 @@ def share_even(numer: Column, denom: Column, zero: float | None = 0.0) -> Column
     if zero is None:
         return value
     return F.when(F.coalesce(denom.cast("double"), F.lit(0.0)) == 0.0, F.lit(zero)).otherwise(value)
-
-
-def allocated(value: Column | str, area_count: Column | str = "area_count") -> Column:
-    """Value divided by the number of listed areas (the value itself when there are none)."""
-    v = zero_if_null(value).cast("double")
-    n = _c(area_count)
-    return F.when(n > 0, v / n.cast("double")).otherwise(v)

@@ -171,8 +171,3 @@ def json_text(values: Column) -> Column:
     """JSON list text of a string array, items separated by ', ' (``["a", "b"]``)."""
     items = F.transform(values, lambda v: F.regexp_extract(F.to_json(F.array(v)), r"^\[(.*)\]$", 1))
     return F.concat(F.lit("["), F.array_join(items, ", "), F.lit("]"))
-
-
-def parse_json_list(text: Column) -> Column:
-    """Inverse of :func:`json_text`."""
-    return F.from_json(text, "array<string>")
