@@ -410,7 +410,7 @@ def daily_long(spark: SparkSession, data_dir: str, start=None, end=None) -> Data
 
 
 def comparison_analysis(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, cstart=None, cend=None):
-    """The whole period comparison in one long frame: section, rank/key and a JSON payload per row."""
+    """The whole period comparison in one long frame: the section name and each row as JSON text."""
     m = _shared_marts(spark, data_dir)
     p = periods(start, end, cstart, cend)
     sections = {
@@ -428,7 +428,7 @@ def comparison_analysis(spark: SparkSession, data_dir: str, start=REPORT_START,
 
 def weapons_page(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, categories=DEFAULT_CATEGORIES):
     """The weapons view of a range in one long frame: series, shares, top models and type guide."""
-    m = _marts(spark, data_dir)
+    m = _shared_marts(spark, data_dir)
     sections = {
         "bucket_series": analysis.bucket_series(m, start, end, "category"),
         "bucket_share": analysis.bucket_share(m, start, end, categories),
