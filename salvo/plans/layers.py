@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from salvo.operators.reference import build_weapon_reference
 from salvo.operators.silver import build_silver_attack_regions, build_silver_attacks
 from salvo.sources.bronze import land_reports
-from salvo.sources.tables import Inputs
+from salvo.sources.tables import ALIASES, CATALOG, CENTROIDS, LOOKUP, REPORTS, Inputs, table_path
+
+RAW_TABLES = (REPORTS, CATALOG, ALIASES, LOOKUP, CENTROIDS)
 
 
 @dataclass
@@ -39,6 +41,33 @@ def silver_from_inputs(inputs: Inputs) -> Silver:
     return Silver(inputs=inputs, reference=reference, attacks=attacks)
 
 
+# Silver plans per (application, folder, identity of every raw file). A plan is lazy, so
+# reusing it re-reads the data on every action; only building it (many calls into the
+# JVM) is saved. Any added, removed or rewritten file changes the key.
+_PLANS: dict = {}
+
+
+def folder_identity(spark: SparkSession, data_dir: str) -> tuple:
+    """(path, size, modification time) of every file under the raw tables of a folder."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for name in RAW_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            stamps.append((name, None))
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            stamps.append((f.getPath().toString(), int(f.getLen()), int(f.getModificationTime())))
+    return tuple(stamps)
+
+
 def silver_from_folder(spark: SparkSession, data_dir: str) -> Silver:
     """Silver frames computed from the raw tables in ``data_dir`` (nothing is written)."""
-    return silver_from_inputs(Inputs(spark, data_dir))
+    key = (spark.sparkContext.applicationId, data_dir, folder_identity(spark, data_dir))
+    if key not in _PLANS:
+        _PLANS[key] = silver_from_inputs(Inputs(spark, data_dir))
+    return _PLANS[key]
