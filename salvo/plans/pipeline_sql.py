@@ -53,3 +53,35 @@ BUILD_GOLD_MARTS_SQL = with_silver(
         f"SELECT '{name}' AS mart_name, (SELECT count(*) FROM ({query})) AS row_count" for name, query in _MART_COUNTS
     ),
 )
+
+
+def _profile_sql() -> str:
+    from salvo.operators.silver_sql import SILVER_ATTACK_REGIONS_SQL, SILVER_ATTACKS_SQL, WEAPON_REFERENCE_SQL
+    from salvo.plans import marts_sql
+
+    tables = (
+        ("silver_weapon_reference", WEAPON_REFERENCE_SQL),
+        ("silver_attacks", SILVER_ATTACKS_SQL),
+        ("silver_attack_regions", SILVER_ATTACK_REGIONS_SQL),
+        ("overview_summary", marts_sql.OVERVIEW_SUMMARY_SQL),
+        ("daily_activity", marts_sql.DAILY_ACTIVITY_SQL),
+        ("weapon_model_summary", marts_sql.WEAPON_MODEL_SUMMARY_SQL),
+        ("weapon_type_summary", marts_sql.WEAPON_TYPE_SUMMARY_SQL),
+        ("area_macro_summary", marts_sql.AREA_MACRO_SUMMARY_SQL),
+        ("directional_summary", marts_sql.DIRECTIONAL_SUMMARY_SQL),
+        ("region_activity", marts_sql.REGION_ACTIVITY_SQL),
+        ("daily.weapon_model_daily", marts_sql.WEAPON_MODEL_DAILY_SQL),
+        ("daily.weapon_type_daily", marts_sql.WEAPON_TYPE_DAILY_SQL),
+        ("daily.area_macro_daily", marts_sql.AREA_MACRO_DAILY_SQL),
+        ("daily.directional_daily", marts_sql.DIRECTIONAL_DAILY_SQL),
+        ("daily.region_daily", marts_sql.REGION_DAILY_SQL),
+    )
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count, "
+        f"(SELECT count(*) FROM (DESCRIBE ({sql}))) AS column_count, "
+        f"(SELECT string_agg(column_name, ', ') FROM (DESCRIBE ({sql}))) AS column_names"
+        for name, sql in tables
+    )
+
+
+TABLE_PROFILE_SQL = _profile_sql()

@@ -86,3 +86,12 @@ def test_refresh_counts_match_sql(refreshed, sf001):
     assert tuple(got) == tuple(want)
     counts = dict(con.execute(BUILD_GOLD_MARTS_SQL).fetchall())
     assert {r["mart_name"]: r["row_count"] for r in refreshed.gold.counts.collect()} == counts
+
+
+def test_table_profile_matches_sql(refreshed, sf001):
+    from compare import assert_same, duck
+
+    from salvo.plans.pipeline import table_profile
+    from salvo.plans.pipeline_sql import TABLE_PROFILE_SQL
+
+    assert assert_same(table_profile(refreshed.silver, refreshed.gold), duck(sf001), TABLE_PROFILE_SQL) == 15
