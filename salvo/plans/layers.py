@@ -41,7 +41,7 @@ def silver_from_inputs(inputs: Inputs) -> Silver:
     return Silver(inputs=inputs, reference=reference, attacks=attacks)
 
 
-# Silver plans per (application, folder, identity of every raw file). A plan is lazy, so
+# Silver plans per (application, session, folder, identity of every raw file). A plan is lazy, so
 # reusing it re-reads the data on every action; only building it (many calls into the
 # JVM) is saved. Any added, removed or rewritten file changes the key.
 _PLANS: dict = {}
@@ -67,7 +67,7 @@ def folder_identity(spark: SparkSession, data_dir: str) -> tuple:
 
 def silver_from_folder(spark: SparkSession, data_dir: str) -> Silver:
     """Silver frames computed from the raw tables in ``data_dir`` (nothing is written)."""
-    key = (spark.sparkContext.applicationId, data_dir, folder_identity(spark, data_dir))
+    key = (spark.sparkContext.applicationId, id(spark), data_dir, folder_identity(spark, data_dir))
     if key not in _PLANS:
         _PLANS[key] = silver_from_inputs(Inputs(spark, data_dir))
     return _PLANS[key]
