@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from salvo.llm.common import documents, stored, text_udf
 from salvo.llm.components import component_labels
@@ -15,7 +15,9 @@ SHINGLE = 8
 SIMILARITY = 0.8
 BANDS = 12
 ROWS = 4
+BAND_COLUMNS = [f"band_{k}" for k in range(BANDS)]
 BLOCK = 1 << 16
+BLANKS = " \t\r\x0b\x0c"
 _RNG = np.random.default_rng(11)
 FACTORS = _RNG.integers(0, 1 << 32, SHINGLE + BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 
@@ -52,37 +54,37 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return keys.view(np.int64)
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def line_bands(lines: pd.Series) -> pd.Series:
-    out, some, size = [], [], 0
+@F.pandas_udf(StructType([StructField(name, LongType()) for name in BAND_COLUMNS]))
+def line_bands(lines: pd.Series) -> pd.DataFrame:
+    out, some, size = [np.zeros((0, BANDS), np.int64)], [], 0
     for line in lines:
         some.append(line)
         size += len(line)
         if size >= BLOCK:
-            out.extend(band_keys(some))
+            out.append(band_keys(some))
             some, size = [], 0
     if some:
-        out.extend(band_keys(some))
-    return pd.Series(out, index=lines.index)
+        out.append(band_keys(some))
+    return pd.DataFrame(np.concatenate(out), columns=BAND_COLUMNS)
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
     """Non-blank lines without the white space around them: ``doc_id, line_no`` (from 0), ``line, line_id``."""
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    trimmed = split.withColumn("line", F.regexp_replace("line", r"^\s+|\s+$", "")).where("line <> ''")
+    trimmed = split.withColumn("line", F.btrim("line", F.lit(BLANKS))).where("line <> ''")
     return trimmed.withColumn("line_id", F.xxhash64("line"))
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Links ``a, b`` between different lines, enough to connect all that are similar.
 
-    ``lines`` has ``line_id, bands``. Lines that share a band are candidates. In each
+    ``lines`` has one row per different line: its ``line_id`` and band keys. Lines that share a band are candidates. In each
     band every line is first compared with one leader, so thousands of near
     copies cost one comparison each. Lines that this leaves outside the leader's
     component are then compared with all lines of the band in other components.
     All comparisons are of the exact Jaccard similarity of the texts.
     """
-    banded = lines.select("line_id", F.explode("bands").alias("band"))
+    banded = lines.select("line_id", F.explode(F.array(*BAND_COLUMNS)).alias("band")).repartition("band")
     shared = banded.groupBy("band").agg(F.min("line_id").alias("leader"), F.max("line_id").alias("last")).where("leader <> last")
     members = stored(banded.join(shared.drop("last"), "band"), "line-bands")
     wanted = members.select("line_id").distinct()
@@ -120,13 +122,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     always. Null and blank texts have no lines. Rows repeated under one doc_id
     are treated as one.
     """
-    occurrences = lines_of(docs)
-    first = F.min(F.struct("doc_id", "line_no")).alias("first")
-    places = stored(occurrences.select("doc_id", "line_no", "line_id"), "line-places")
-    lines = stored(
-        occurrences.select("line_id", line_bands("line").alias("bands")).groupBy("line_id").agg(F.first("bands").alias("bands")), "lines"
+    places = stored(
+        lines_of(docs).select("doc_id", "line_no", "line_id", line_bands("line").alias("b")).select("doc_id", "line_no", "line_id", "b.*"),
+        "lines",
     )
+    lines = places.groupBy("line_id").agg(*(F.first(c).alias(c) for c in BAND_COLUMNS))
     labels = component_labels(similar_lines(docs, lines))
+    first = F.min(F.struct("doc_id", "line_no")).alias("first")
     counted = places.groupBy("line_id").agg(first, F.count("*").alias("n"))
     grouped = counted.join(labels, counted["line_id"] == labels["node"], "left").select(
         "line_id", "first", "n", F.coalesce("component", "line_id").alias("root")
