@@ -33,7 +33,13 @@ def to_count(text: Column | str) -> Column:
     ``'x'`` and blanks -> null; values outside the bigint range -> null.
     """
     value = number_value(text)
-    return F.when(value == F.floor(value), value).try_cast("bigint")
+    return F.when((value == F.floor(value)) & ~has_tiny_fraction(text), value).try_cast("bigint")
+
+
+def has_tiny_fraction(text: Column | str) -> Column:
+    """Whether a number has a fraction that its exact decimal value may have rounded away."""
+    approximate = _c(text).try_cast("double")
+    return _c(text).rlike(r"^[+-]?[0-9]*[.][0-9]*[1-9]0*$") | (approximate != F.floor(approximate))
 
 
 def count_reject_reason(text: Column | str, parsed: Column | str) -> Column:
@@ -45,6 +51,6 @@ def count_reject_reason(text: Column | str, parsed: Column | str) -> Column:
     value = number_value(t)
     return (
         F.when((t == "") | p.isNotNull(), F.lit(None).cast("string"))
-        .when(value.isNotNull() & (value != F.floor(value)), F.lit("fraction"))
+        .when(value.isNotNull() & ((value != F.floor(value)) | has_tiny_fraction(t)), F.lit("fraction"))
         .otherwise(F.lit("not_a_number"))
     )

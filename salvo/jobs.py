@@ -206,56 +206,66 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Summary and daily marts -------------------------------------------------------------------
 
 
+def written_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
+    """Write one mart below the checkpoint root, daily marts by month, and return it as read back."""
+    wh = pipeline.Warehouse(spark, run_folder(spark, "gold"))
+    if name.startswith(f"{pipeline.DAILY_NAMESPACE}."):
+        pipeline.write_counted(pipeline.monthly_layout(mart), wh.path(name), (pipeline.MONTH_PARTITION,))
+    else:
+        pipeline.write_counted(mart.coalesce(1), wh.path(name))
+    return wh.read(name).select(mart.columns)
+
+
 def overview_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.overview_summary(silver_from_folder(spark, data_dir).attacks)
+    return written_mart(spark, "mart_overview_summary", marts.overview_summary(silver_from_folder(spark, data_dir).attacks))
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.daily_activity(silver_from_folder(spark, data_dir).attacks)
+    return written_mart(spark, "mart_daily_activity", marts.daily_activity(silver_from_folder(spark, data_dir).attacks))
 
 
 def weapon_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.weapon_model_summary(silver_from_folder(spark, data_dir).attacks)
+    return written_mart(spark, "mart_weapon_model_summary", marts.weapon_model_summary(silver_from_folder(spark, data_dir).attacks))
 
 
 def weapon_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.weapon_type_summary(silver_from_folder(spark, data_dir).attacks)
+    return written_mart(spark, "mart_weapon_type_summary", marts.weapon_type_summary(silver_from_folder(spark, data_dir).attacks))
 
 
 def area_macro_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.area_macro_summary(silver_from_folder(spark, data_dir).attacks)
+    return written_mart(spark, "mart_area_macro_summary", marts.area_macro_summary(silver_from_folder(spark, data_dir).attacks))
 
 
 def directional_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     s = silver_from_folder(spark, data_dir)
-    return marts.directional_summary(s.attacks, s.centroids)
+    return written_mart(spark, "mart_directional_macro_summary", marts.directional_summary(s.attacks, s.centroids))
 
 
 def region_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     s = silver_from_folder(spark, data_dir)
-    return marts.region_activity(s.attacks, s.lookup)
+    return written_mart(spark, "mart_region_activity", marts.region_activity(s.attacks, s.lookup))
 
 
 def weapon_model_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.weapon_model_daily(silver_from_folder(spark, data_dir).attacks)
+    return written_mart(spark, "daily.mart_weapon_model_daily", daily.weapon_model_daily(silver_from_folder(spark, data_dir).attacks))
 
 
 def weapon_type_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.weapon_type_daily(silver_from_folder(spark, data_dir).attacks)
+    return written_mart(spark, "daily.mart_weapon_type_daily", daily.weapon_type_daily(silver_from_folder(spark, data_dir).attacks))
 
 
 def area_macro_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.area_macro_daily(silver_from_folder(spark, data_dir).attacks)
+    return written_mart(spark, "daily.mart_area_macro_daily", daily.area_macro_daily(silver_from_folder(spark, data_dir).attacks))
 
 
 def directional_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     s = silver_from_folder(spark, data_dir)
-    return daily.directional_daily(s.attacks, s.centroids)
+    return written_mart(spark, "daily.mart_directional_macro_daily", daily.directional_daily(s.attacks, s.centroids))
 
 
 def region_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     s = silver_from_folder(spark, data_dir)
-    return daily.region_daily(s.attacks, s.lookup)
+    return written_mart(spark, "daily.mart_region_daily", daily.region_daily(s.attacks, s.lookup))
 
 
 # --- Date-range queries ------------------------------------------------------------------------
@@ -320,10 +330,8 @@ def macro_rollup(spark: SparkSession, data_dir: str, start=REPORT_START, end=REP
 
 
 def region_focus(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
-    return analysis.region_focus(_marts(spark, data_dir), start, end).select(
-        "reporting_region", "area_macro", "attack_rows", "launched_total_allocated", "destroyed_total_allocated",
-        "allocated_share_pct",
-    )
+    first = ("reporting_region", "area_macro", "attack_rows", "launched_total_allocated", "destroyed_total_allocated", "allocated_share_pct")
+    return leading(analysis.region_focus(_marts(spark, data_dir), start, end), first)
 
 
 def model_change(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, cstart=None, cend=None):
@@ -441,7 +449,7 @@ def weapons_page(spark: SparkSession, data_dir: str, start=REPORT_START, end=REP
 
 def _sections(sections: dict[str, DataFrame]) -> DataFrame:
     parts = [
-        df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("row_json"))
+        df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_json"))
         for name, df in sections.items()
     ]
     out = parts[0]

@@ -21,8 +21,8 @@ from salvo.functions.text import clean, title_case
 # Separator between places in one target cell: the word "and" between white space, any case.
 AREA_SEPARATOR = r"(?i)\s+and\s+"
 
-# "<X> oblast, <Y> raion" names a district; the area is its oblast.
-RAION_PATTERN = r"^(.+? oblast),\s+.+?\s+raion$"
+# A district and the oblast it lies in: "<oblast> oblast, <district> raion".
+DISTRICT = "_% oblast, _% raion"
 
 MACRO_UNKNOWN = "unknown"
 MACRO_MULTI = "multi"
@@ -58,10 +58,15 @@ def alias_maps(aliases: DataFrame, max_rows: int = MAP_LITERAL_MAX_ROWS) -> Alia
     return AliasMaps(region=region, macro=macro, key=tuple(tuple(r) for r in rows))
 
 
+def oblast_of_district(key: Column) -> Column:
+    """The oblast of a cleaned lower-case district name, '' for any other name."""
+    return F.when(key.like(DISTRICT), F.concat(F.substring_index(key, " oblast, ", 1), F.lit(" oblast"))).otherwise(F.lit(""))
+
+
 def _resolve_part(part: Column, maps: AliasMaps) -> Column:
     """Canonical area of one cleaned part ('' when the part names no specific area)."""
     key = F.lower(part)
-    oblast = F.regexp_extract(key, RAION_PATTERN, 1)
+    oblast = oblast_of_district(key)
     return F.when(part == "", F.lit("")).otherwise(
         F.coalesce(
             F.try_element_at(maps.region, key),
@@ -133,7 +138,7 @@ def resolve_by_join(targets: DataFrame, aliases: DataFrame) -> DataFrame:
         .select("target", F.posexplode(F.split("target", AREA_SEPARATOR)).alias("pos", "raw"))
         .select("target", "pos", clean(F.col("raw")).alias("part"))
         .withColumn("part_key", F.lower("part"))
-        .withColumn("oblast_key", F.regexp_extract("part_key", RAION_PATTERN, 1))
+        .withColumn("oblast_key", oblast_of_district(F.col("part_key")))
     )
     by_part = a.select(F.col("alias").alias("part_key"), F.col("a_region").alias("r1"), F.col("a_macro").alias("m1"))
     by_oblast = a.select(F.col("alias").alias("oblast_key"), F.col("a_region").alias("r2"))

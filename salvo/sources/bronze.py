@@ -4,7 +4,7 @@ Two ways in:
 
 * :func:`read_report_files` reads CSV files as landed (header row, quoted
   multi-line cells) with a declared all-text schema and attaches lineage
-  (file name, 1-based record number, landing time).
+  (file path, 1-based record number, landing time).
 * :func:`land_reports` takes report rows that already carry lineage (for
   example a landed table) and produces the bronze table: one row per
   lineage pair, nulls turned into blanks, nothing else touched.
@@ -12,7 +12,7 @@ Two ways in:
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -79,52 +79,56 @@ def all_text_schema(columns: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-def _number_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Number records 1..n per file within one partition.
+def _records_by_header(names: Sequence[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Place the cells of each file by its own header row, and number its records from 1.
 
-    Multi-line CSV files are read whole by one task, so a file never spans
-    partitions; a partition may hold several files one after another, and
-    one file may span several Arrow batches.
+    Multi-line CSV files are read whole by one task, so a file's header comes
+    before its records, though a file may span several Arrow batches. A header
+    name that isn't expected is an error; an expected one that a file lacks gives
+    blanks.
     """
-    current_file, counter = None, 0
-    for batch in batches:
-        if batch.empty:
-            yield batch
-            continue
-        files = batch["source_file"]
-        run = files.ne(files.shift()).cumsum()
-        numbers = batch.groupby(run, sort=False).cumcount().to_numpy(dtype="int64") + 1
-        if files.iloc[0] == current_file:
-            numbers[(run == 1).to_numpy()] += counter
-        batch["source_row_number"] = numbers
-        current_file = files.iloc[-1]
-        counter = int(numbers[-1])
-        yield batch
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        file, header, done = None, [], 0
+        for batch in batches:
+            cells = [c for c in batch.columns if c.startswith("cell_")]
+            for _, rows in batch.groupby(batch["source_file"].ne(batch["source_file"].shift()).cumsum(), sort=False):
+                if rows["source_file"].iloc[0] != file:
+                    file, done = rows["source_file"].iloc[0], 0
+                    header = [snake_case(c) if isinstance(c, str) else None for c in rows[cells].iloc[0]]
+                    if unknown := {c for c in header if c} - set(names):
+                        raise ValueError(f"{file} has unknown columns: {sorted(unknown)}")
+                    rows = rows.iloc[1:]
+                numbers = range(done + 1, done + len(rows) + 1)
+                done += len(rows)
+                placed = {n: rows[cells[header.index(n)]] if n in header else None for n in names}
+                fixed = {"source_file": file, "source_row_number": numbers, "loaded_at": rows["loaded_at"]}
+                yield pd.DataFrame(fixed | placed, index=rows.index)
+
+    return place
 
 
 def read_csv_with_lineage(spark: SparkSession, paths: str | Sequence[str], header: Sequence[str]) -> DataFrame:
-    """Read landed CSV files with a declared all-text schema and attach lineage.
+    """Read landed CSV files with every cell as text and attach lineage.
 
-    ``header`` is the landed header, in file order; columns are renamed to
-    snake_case. A missing path raises Spark's path-not-found error.
+    ``header`` names the expected columns in any order; they are renamed to
+    snake_case. ``source_file`` is the whole path, as files in different folders
+    may share a name. A missing path raises Spark's path-not-found error.
     """
+    names = [snake_case(c) for c in header]
     raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
+        spark.read.option("multiLine", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
-        .schema(all_text_schema(list(header)))
+        .schema(all_text_schema([f"cell_{k}" for k in range(len(names) + 1)]))
         .csv(list(paths) if not isinstance(paths, str) else paths)
     )
-    names = [snake_case(c) for c in header]
-    with_file = raw.toDF(*names).select(
-        F.col("_metadata.file_name").alias("source_file"),
-        F.lit(0).cast("bigint").alias("source_row_number"),
-        F.col("_metadata.file_modification_time").alias("loaded_at"),
-        *names,
+    with_file = raw.select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_modification_time").alias("loaded_at"), "*"
     )
-    numbered = with_file.mapInPandas(_number_records, with_file.schema)
-    return numbered.na.fill("", subset=names)
+    lineage = "source_file string, source_row_number long, loaded_at timestamp"
+    placed = with_file.mapInPandas(_records_by_header(names), ", ".join([lineage, *(f"{n} string" for n in names)]))
+    return placed.na.fill("", subset=names)
 
 
 def read_report_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -143,8 +147,7 @@ def land_reports(reports: DataFrame) -> DataFrame:
     One row per (source_file, source_row_number): a file read twice lands
     identical rows, so any copy is the row. Re-entered reports with other
     lineage stay separate. Text cells keep their exact content; null -> ''.
-    De-duplication is a hash aggregate on the lineage key with map-side
-    combine, so hot copy groups collapse before the shuffle.
+    Copies collapse within each task before the shuffle, so hot copy groups stay small.
     """
     missing = [c for c in (*LINEAGE_KEY, "loaded_at", *REPORT_COLUMNS) if c not in reports.columns]
     if missing:

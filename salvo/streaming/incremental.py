@@ -29,6 +29,7 @@ from salvo.operators.reference import build_weapon_reference
 from salvo.operators.silver import REGION_COLUMNS, SILVER_COLUMNS, build_silver_attack_regions, build_silver_attacks
 from salvo.plans import daily as daily_marts
 from salvo.plans.pipeline import MONTH_PARTITION
+from salvo.session import checkpoint_root
 from salvo.sources.bronze import LINEAGE_KEY, land_reports
 from salvo.streaming.reports import LANDED_SCHEMA
 
@@ -132,7 +133,7 @@ class IncrementalLoader:
 
     def daily_mart(self, name: str) -> DataFrame:
         """A maintained daily mart (only months touched by committed batches are present)."""
-        return self.spark.read.parquet(self.path(f"daily/{name}")).drop(MONTH_PARTITION)
+        return self.spark.read.parquet(self.path(f"daily/{name}")).where("event_date is not null").drop(MONTH_PARTITION)
 
     # --- applying batches -------------------------------------------------------------------
 
@@ -161,32 +162,30 @@ class IncrementalLoader:
             self._commit(batch_id, attempt, files)
         return attempt
 
-    def touched_months(self, attempt: str) -> DataFrame:
-        """Months of the event dates a batch wrote (a handful of rows)."""
-        return (
-            self.spark.read.parquet(self.path("silver_attacks"))
-            .where(F.col(ATTEMPT) == attempt)
-            .where(F.col(MONTH_PARTITION).isNotNull())
-            .select(MONTH_PARTITION)
-            .distinct()
-        )
-
     def refresh_daily_marts(self, attempt: str) -> None:
         """Recompute the daily marts of the months a batch touched and replace those months.
 
-        The months come from the batch's own rows; their marts are rebuilt
-        from every committed version plus the batch being applied. The month
-        list is small (a semi-join against it prunes silver partitions).
+        A batch touches the months of its own rows and those of the earlier
+        versions that they replace, so a line that lands again under another
+        date leaves its old one. Which version of a line is current is decided
+        over all months, on keys alone. The rows of the touched months are then
+        written once, and all marts are built from them.
         """
         _, _, attempts = self.committed_state()
-        months = F.broadcast(self.touched_months(attempt))
         visible = self._committed_versions("silver_attacks", [*attempts, attempt])
-        versions = visible.join(months, MONTH_PARTITION, "left_semi")
-        current = latest(versions).select(*SILVER_COLUMNS)
+        keys = list(LINEAGE_KEY)
+        landed = visible.where(F.col(ATTEMPT) == attempt).select(keys)
+        months = visible.join(landed, keys, "left_semi").where(F.col(MONTH_PARTITION).isNotNull()).select(MONTH_PARTITION).distinct()
+        checkpoint_root(self.spark)
+        months = months.checkpoint()
+        newest = visible.groupBy(keys).agg(F.max(ATTEMPT).alias(ATTEMPT))
+        touched = visible.join(F.broadcast(months), MONTH_PARTITION, "left_semi")
+        current = touched.join(newest, [*keys, ATTEMPT], "left_semi").select(*SILVER_COLUMNS).checkpoint()
         for name, build in DAILY_MART_BUILDERS.items():
-            mart = build(current, self.lookup, self.centroids)
+            mart = build(current, self.lookup, self.centroids).withColumn(MONTH_PARTITION, F.trunc("event_date", "month"))
+            # A row without a date marks each touched month, so that a month left without data is replaced as well.
             (
-                mart.withColumn(MONTH_PARTITION, F.trunc("event_date", "month"))
+                mart.unionByName(months, allowMissingColumns=True)
                 .repartition(MONTH_PARTITION)
                 .sortWithinPartitions("event_date")
                 .write.mode("overwrite")

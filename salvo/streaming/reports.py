@@ -2,12 +2,11 @@
 
 Report files land in one folder (one file per landed report file, rows
 carrying lineage and ``loaded_at``). The file source picks them up in
-landing order. Lines read twice share their lineage and landing time, so
-de-duplication keys on (source_file, source_row_number, loaded_at) under a
-watermark on ``loaded_at``: state for a landing time is dropped once the
-stream has moved a week past it, which keeps the state bounded no matter
-how long the stream runs. Event dates play no part in the watermark, so a
-report for an old date is never dropped for lateness.
+landing order. Lines read twice share their lineage, so de-duplication keys on
+(source_file, source_row_number) and keeps every key it has seen: no report is
+ever dropped for lateness, whatever its event date or landing time. The state
+holds only the keys; a stream that runs for long should keep it in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``), outside executor memory.
 """
 
 from __future__ import annotations
@@ -29,9 +28,6 @@ LANDED_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in REPORT_COLUMNS]
 )
 
-# How far landing times may go back before their de-duplication state is dropped.
-DEDUP_DELAY = "7 days"
-
 
 def landed_reports(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Streaming DataFrame of landed report rows, oldest files first."""
@@ -43,15 +39,15 @@ def landed_reports(spark: SparkSession, landing_dir: str, files_per_trigger: int
     )
 
 
-def unique_lines(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """One row per lineage pair over the whole stream (copies share their landing time)."""
+def unique_lines(stream: DataFrame) -> DataFrame:
+    """One row per lineage pair over the whole stream."""
     projected = stream.select(
         F.col("source_file"),
         F.col("source_row_number"),
         F.col("loaded_at"),
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in REPORT_COLUMNS],
     )
-    return projected.withWatermark("loaded_at", delay).dropDuplicates([*LINEAGE_KEY, "loaded_at"])
+    return projected.dropDuplicates(list(LINEAGE_KEY))
 
 
 def silver_stream(

@@ -7,7 +7,7 @@ import os
 import tempfile
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
 from salvo.sources.bronze import CATALOG_COLUMNS, REPORT_COLUMNS, land_reports, read_catalog_files, read_report_files
 
@@ -38,7 +38,7 @@ def test_report_files_keep_text_and_number_records_per_file(spark):
     )
     write_csv(f"{folder}/b.csv", list(REPORT_COLUMNS), [report_row("Gadfly-12ER"), report_row("x")])
     rows = read_report_files(spark, folder).orderBy("source_file", "source_row_number").collect()
-    assert [(r["source_file"], r["source_row_number"]) for r in rows] == [
+    assert [(os.path.basename(r["source_file"]), r["source_row_number"]) for r in rows] == [
         ("a.csv", 1),
         ("a.csv", 2),
         ("a.csv", 3),
@@ -51,6 +51,19 @@ def test_report_files_keep_text_and_number_records_per_file(spark):
     assert all(r["loaded_at"] is not None for r in rows)
 
 
+def test_same_named_files_and_reordered_headers(spark):
+    folder = tempfile.mkdtemp(prefix="salvo-landed-")
+    header = [*reversed(REPORT_COLUMNS)]
+    for name, names, row in (("x", list(REPORT_COLUMNS), report_row("Moth")), ("y", header, report_row("Lark-20K")[::-1])):
+        os.makedirs(f"{folder}/{name}")
+        write_csv(f"{folder}/{name}/r.csv", names, [row])
+    rows = read_report_files(spark, [f"{folder}/x", f"{folder}/y"]).orderBy("model").collect()
+    assert [(r["model"], r["time_start"], r["launched"]) for r in rows] == [(m, "2024-01-02 10:00", "1") for m in ("Lark-20K", "Moth")]
+    write_csv(f"{folder}/x/s.csv", [*REPORT_COLUMNS[1:], "unheard of"], [report_row("x")])
+    with pytest.raises(PythonException, match="unheard_of"):
+        read_report_files(spark, f"{folder}/x").collect()
+
+
 def test_catalog_header_is_snake_cased(spark):
     folder = tempfile.mkdtemp(prefix="salvo-catalog-")
     header = ["Model", "Category", "Type", "National Origin", "Launch Platform", "Name", "Name NATO", "In Sevice",
