@@ -20,8 +20,8 @@ from salvo.operators import quality
 from salvo.operators.silver import REGION_COLUMNS, SILVER_COLUMNS
 from salvo.plans import analysis, approx, classify, daily, explore, marts, pipeline, ranges
 from salvo.plans.analysis import DailyMarts, periods
-from salvo.plans.layers import Silver, silver_from_folder
-from salvo.session import checkpoint_root, run_folder
+from salvo.plans.layers import Silver, folder_identity, silver_from_folder
+from salvo.session import run_folder
 from salvo.sources.bronze import land_reports
 from salvo.sources.tables import Inputs
 
@@ -71,60 +71,57 @@ def leading(df: DataFrame, first: tuple[str, ...]) -> DataFrame:
 DEFAULT_CATEGORIES = ("UAV", "cruise missile", "ballistic missile", "aeroballistic missile")
 
 
-class MartsOverSilver:
-    """The daily marts over silver, each built only when a query asks for it.
+class StoredMarts:
+    """The daily marts of one state of the raw tables, each written when first asked for and read from then on.
 
-    With ``shared`` a built mart is checkpointed (written below
-    ``spark.checkpoint.dir``): comparison questions read the same mart for
-    two periods and several lists, and the checkpoint lets them share one
-    pass over the raw tables instead of one pass each. Offers the attributes
-    of :class:`salvo.plans.analysis.DailyMarts`.
+    Range and comparison questions read only the months they need from the
+    stored marts. Offers the attributes of :class:`salvo.plans.analysis.DailyMarts`.
     """
 
-    def __init__(self, s: Silver, shared: bool = False):
+    def __init__(self, s: Silver):
         self.silver = s
-        self.shared = shared
         self.lookup = s.lookup
         self.centroids = s.centroids
+        self.warehouse = pipeline.Warehouse(s.inputs.spark, run_folder(s.inputs.spark, "daily-marts"))
 
-    def _kept(self, df: DataFrame) -> DataFrame:
-        if not self.shared:
-            return df
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+    def _stored(self, name: str, mart: DataFrame) -> DataFrame:
+        pipeline.write_counted(pipeline.monthly_layout(mart), self.warehouse.path(name), (pipeline.MONTH_PARTITION,))
+        return self.warehouse.read(name).select(*mart.columns, pipeline.MONTH_PARTITION)
 
     @cached_property
     def daily_activity(self) -> DataFrame:
-        return self._kept(marts.daily_activity(self.silver.attacks))
+        return self._stored("daily_activity", marts.daily_activity(self.silver.attacks))
 
     @cached_property
     def weapon_model_daily(self) -> DataFrame:
-        return self._kept(daily.weapon_model_daily(self.silver.attacks))
+        return self._stored("weapon_model_daily", daily.weapon_model_daily(self.silver.attacks))
 
     @cached_property
     def weapon_type_daily(self) -> DataFrame:
-        return self._kept(daily.weapon_type_daily(self.silver.attacks))
+        return self._stored("weapon_type_daily", daily.weapon_type_daily(self.silver.attacks))
 
     @cached_property
     def area_macro_daily(self) -> DataFrame:
-        return self._kept(daily.area_macro_daily(self.silver.attacks))
+        return self._stored("area_macro_daily", daily.area_macro_daily(self.silver.attacks))
 
     @cached_property
     def directional_daily(self) -> DataFrame:
-        return self._kept(daily.directional_daily(self.silver.attacks, self.centroids))
+        return self._stored("directional_daily", daily.directional_daily(self.silver.attacks, self.centroids))
 
     @cached_property
     def region_daily(self) -> DataFrame:
-        return self._kept(daily.region_daily(self.silver.attacks, self.lookup))
+        return self._stored("region_daily", daily.region_daily(self.silver.attacks, self.lookup))
 
 
-def _marts(spark: SparkSession, data_dir: str) -> DailyMarts:
-    return MartsOverSilver(silver_from_folder(spark, data_dir))
+# Stored marts per application, session, folder and state of its raw tables.
+_STORED: dict[tuple, StoredMarts] = {}
 
 
-def _shared_marts(spark: SparkSession, data_dir: str) -> DailyMarts:
-    """Marts for jobs that read the same mart more than once (two periods, several lists)."""
-    return MartsOverSilver(silver_from_folder(spark, data_dir), shared=True)
+def _marts(spark: SparkSession, data_dir: str) -> DailyMarts:
+    key = (spark.sparkContext.applicationId, id(spark), data_dir, folder_identity(spark, data_dir))
+    if key not in _STORED:
+        _STORED[key] = StoredMarts(silver_from_folder(spark, data_dir))
+    return _STORED[key]
 
 
 # --- Bronze and silver -----------------------------------------------------------------------
@@ -322,7 +319,7 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_over_period(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, cstart=None, cend=None):
-    return analysis.period_over_period(_shared_marts(spark, data_dir), periods(start, end, cstart, cend))
+    return analysis.period_over_period(_marts(spark, data_dir), periods(start, end, cstart, cend))
 
 
 def macro_rollup(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -335,19 +332,19 @@ def region_focus(spark: SparkSession, data_dir: str, start=REPORT_START, end=REP
 
 
 def model_change(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, cstart=None, cend=None):
-    return analysis.model_change(_shared_marts(spark, data_dir), periods(start, end, cstart, cend))
+    return analysis.model_change(_marts(spark, data_dir), periods(start, end, cstart, cend))
 
 
 def change_drivers(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, cstart=None, cend=None):
-    return analysis.change_drivers(_shared_marts(spark, data_dir), periods(start, end, cstart, cend))
+    return analysis.change_drivers(_marts(spark, data_dir), periods(start, end, cstart, cend))
 
 
 def top_drivers(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, cstart=None, cend=None):
-    return analysis.top_drivers(_shared_marts(spark, data_dir), periods(start, end, cstart, cend))
+    return analysis.top_drivers(_marts(spark, data_dir), periods(start, end, cstart, cend))
 
 
 def gainers_decliners(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, cstart=None, cend=None):
-    return analysis.gainers_decliners(_shared_marts(spark, data_dir), periods(start, end, cstart, cend))
+    return analysis.gainers_decliners(_marts(spark, data_dir), periods(start, end, cstart, cend))
 
 
 def monthly_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,7 +364,7 @@ def period_tempo(spark: SparkSession, data_dir: str, start=REPORT_START, end=REP
 
 
 def aligned_periods(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, cstart=None, cend=None):
-    return analysis.aligned_periods(_shared_marts(spark, data_dir), periods(start, end, cstart, cend))
+    return analysis.aligned_periods(_marts(spark, data_dir), periods(start, end, cstart, cend))
 
 
 def surge_days(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -383,7 +380,7 @@ def concentration(spark: SparkSession, data_dir: str, start=REPORT_START, end=RE
 
 
 def watchlist(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
-    return analysis.watchlist(_shared_marts(spark, data_dir), start, end)
+    return analysis.watchlist(_marts(spark, data_dir), start, end)
 
 
 def bucket_series(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, group="category"):
@@ -419,7 +416,7 @@ def daily_long(spark: SparkSession, data_dir: str, start=None, end=None) -> Data
 
 def comparison_analysis(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, cstart=None, cend=None):
     """The whole period comparison in one long frame: the section name and each row as JSON text."""
-    m = _shared_marts(spark, data_dir)
+    m = _marts(spark, data_dir)
     p = periods(start, end, cstart, cend)
     sections = {
         "kpis": analysis.period_over_period(m, p),
@@ -436,7 +433,7 @@ def comparison_analysis(spark: SparkSession, data_dir: str, start=REPORT_START,
 
 def weapons_page(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, categories=DEFAULT_CATEGORIES):
     """The weapons view of a range in one long frame: series, shares, top models and type guide."""
-    m = _shared_marts(spark, data_dir)
+    m = _marts(spark, data_dir)
     sections = {
         "bucket_series": analysis.bucket_series(m, start, end, "category"),
         "bucket_share": analysis.bucket_share(m, start, end, categories),

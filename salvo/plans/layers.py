@@ -41,14 +41,14 @@ def silver_from_inputs(inputs: Inputs) -> Silver:
     return Silver(inputs=inputs, reference=reference, attacks=attacks)
 
 
-# Silver plans per (application, session, folder, identity of every raw file). A plan is lazy, so
+# Silver plans per (application, session, folder, identity of the raw tables). A plan is lazy, so
 # reusing it re-reads the data on every action; only building it (many calls into the
 # JVM) is saved. Any added, removed or rewritten file changes the key.
 _PLANS: dict = {}
 
 
 def folder_identity(spark: SparkSession, data_dir: str) -> tuple:
-    """(path, size, modification time) of every file under the raw tables of a folder."""
+    """Size, number of files and modification time of each raw table, asked once per table however many files it has."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     stamps = []
@@ -58,10 +58,8 @@ def folder_identity(spark: SparkSession, data_dir: str) -> tuple:
         if not fs.exists(path):
             stamps.append((name, None))
             continue
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            f = files.next()
-            stamps.append((f.getPath().toString(), int(f.getLen()), int(f.getModificationTime())))
+        content, changed = fs.getContentSummary(path), fs.getFileStatus(path).getModificationTime()
+        stamps.append((name, int(content.getLength()), int(content.getFileCount()), int(changed)))
     return tuple(stamps)
 
 

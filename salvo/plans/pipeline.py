@@ -24,6 +24,7 @@ from salvo.plans import daily, marts
 from salvo.plans.analysis import DailyMarts
 from salvo.plans.conformed import fact_cube, region_cube
 from salvo.plans.layers import Silver, silver_from_inputs
+from salvo.plans.ranges import MONTH_PARTITION
 from salvo.sources.tables import Inputs
 
 DAILY_NAMESPACE = "daily"
@@ -281,10 +282,6 @@ def build_gold(
     return GoldTables(spark.createDataFrame(rows, "mart_name string, row_count bigint"), tables)
 
 
-# Storage partition of the daily marts: first day of the month of event_date.
-MONTH_PARTITION = "event_month"
-
-
 def monthly_layout(daily_mart: DataFrame) -> DataFrame:
     """A daily mart laid out for storage: one partition per month, rows sorted by date.
 

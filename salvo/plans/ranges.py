@@ -20,16 +20,27 @@ from salvo.plans.marts import FAMILIES, total_over_rows
 
 DateLike = dt.date | str
 
+# Storage partition of the daily marts: first day of the month of event_date.
+MONTH_PARTITION = "event_month"
+
 
 def as_date(value: DateLike) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
 def in_range(df: DataFrame, start: DateLike | None, end: DateLike | None, col: str = "event_date") -> DataFrame:
-    """Rows with ``col`` between start and end (inclusive); all rows unless both bounds are given."""
-    if start is None or end is None:
-        return df
-    return df.where(F.col(col).between(F.lit(as_date(start)), F.lit(as_date(end))))
+    """Rows with ``col`` between start and end (inclusive); all rows unless both bounds are given.
+
+    A mart stored by month is also filtered by month, so that other months aren't read.
+    """
+    bounded = start is not None and end is not None
+    if bounded:
+        df = df.where(F.col(col).between(F.lit(as_date(start)), F.lit(as_date(end))))
+    if MONTH_PARTITION in df.columns:
+        if bounded:
+            df = df.where(F.col(MONTH_PARTITION).between(F.lit(as_date(start).replace(day=1)), F.lit(as_date(end).replace(day=1))))
+        df = df.drop(MONTH_PARTITION)
+    return df
 
 
 def _sum0(col: str) -> Column:

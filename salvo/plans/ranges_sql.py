@@ -222,7 +222,7 @@ REGION_FOCUS_SQL = over_daily_marts(
     REPORTING_MACRO_CTE,
     RANGE_REGION_MAP_CTE,
     select="""
-SELECT reporting_region, area_macro, attack_rows, launched_total_allocated, destroyed_total_allocated,
+SELECT *,
     CASE WHEN sum(launched_total_allocated) OVER () = 0 THEN 0.0
         ELSE round_even(CAST(100 AS DOUBLE) * launched_total_allocated / sum(launched_total_allocated) OVER (), 2)
     END AS allocated_share_pct

@@ -66,6 +66,10 @@ COUNT_CASES = [
     ("+4", 4, None),
     ("1,000", None, "not_a_number"),
     ("2.5", None, "fraction"),
+    ("0.00000000000000000001", None, "fraction"),
+    ("7.0000000000000000000001", None, "fraction"),
+    ("1e-20", None, "fraction"),
+    ("3.00000000000000000000", 3, None),
     ("x", None, "not_a_number"),
     ("n/a", None, "not_a_number"),
     ("NaN", None, "not_a_number"),

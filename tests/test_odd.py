@@ -33,4 +33,4 @@ def con(odd_dir):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_odd_rows(name, spark, odd_dir, con):
     job, sql = CASES[name]
-    assert_same(job(spark, odd_dir), con, sql) > 0
+    assert assert_same(job(spark, odd_dir), con, sql) > 0

@@ -51,20 +51,24 @@ def landed_files():
     return [a, b, c, a]  # file a lands again later under another name
 
 
-@pytest.fixture(scope="module")
-def landing():
+def land(files):
     folder = tempfile.mkdtemp(prefix="salvo-landing-")
     schema = pa.schema(
         [("source_file", pa.string()), ("source_row_number", pa.int64()), ("loaded_at", pa.timestamp("us", tz="UTC"))]
         + [(c, pa.string()) for c in REPORT_COLUMNS]
     )
-    for i, rows in enumerate(landed_files()):
+    for i, rows in enumerate(files):
         path = f"{folder}/{i:04d}.parquet"
         pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     return folder
 
 
+@pytest.fixture(scope="module")
+def landing():
+    return land(landed_files())
+
+
 @pytest.fixture(scope="module")
 def dims(spark):
     aliases = spark.createDataFrame(ALIASES, "alias string, area_region string, area_macro string")
@@ -134,3 +138,29 @@ def test_incremental_upsert_and_resume(spark, landing, dims, batch_silver):
     _, _, visible = loader.committed_state()
     assert len(visible) == 1
     assert same_rows(loader.silver(), batch_silver)
+
+
+def test_a_file_with_an_old_landing_time_still_counts(spark, dims):
+    aliases, catalog = dims
+    now, long_ago = (dt.datetime(year, 6, 1, tzinfo=dt.timezone.utc) for year in (2025, 2023))
+    files = [[line(f"{i}.csv", 1, at, "2025-01-09", "Bolt-3", "Sevran", "1", "0")] for i, at in enumerate((now, now, long_ago))]
+    out = stream_reports.stream_silver_attacks(spark, land(files), catalog, aliases, folder("out"), folder("ckpt"))
+    assert out.count() == 3
+
+
+def test_a_line_that_lands_again_under_another_date_leaves_the_old_one(spark, dims):
+    aliases, catalog = dims
+    lookup = spark.createDataFrame(
+        [("Sevran", "Sevran", "south", 1.0, 2.0, 1.0, 2.0, "city", "city")],
+        "area_region string, reporting_region string, reporting_area_macro string, lat double, lon double, "
+        "reporting_lat double, reporting_lon double, area_kind string, reporting_area_kind string",
+    )
+    centroids = spark.createDataFrame([("south", 1.0, 2.0)], "area_macro string, lat double, lon double")
+    at = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    days = ("2025-01-09", "2025-03-02")
+    files = [[line("a.csv", 1, at, day, "Bolt-3", "Sevran", "1", "0")] for day in days]
+    loader = IncrementalLoader(spark, land(files), folder("inc"), catalog, aliases, lookup, centroids)
+    for day in days:
+        assert loader.run(files_per_batch=1, stop_after=1) == 1
+        for name in ("weapon_model_daily", "region_daily"):
+            assert [str(r["event_date"]) for r in loader.daily_mart(name).collect()] == [day]
