@@ -81,14 +81,17 @@ def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     ``lines`` has one row per different line: its ``line_id`` and band keys. Lines that share a band are candidates. In each
     band every line is first compared with one leader, so thousands of near
     copies cost one comparison each. Lines that this leaves outside the leader's
-    component are then compared with all lines of the band in other components.
+    component are then compared with all lines of the band in other components
+    whose number of shingles allows the similarity.
     All comparisons are of the exact Jaccard similarity of the texts.
     """
     banded = lines.select("line_id", F.explode(F.array(*BAND_COLUMNS)).alias("band")).repartition("band")
     shared = banded.groupBy("band").agg(F.min("line_id").alias("leader"), F.max("line_id").alias("last")).where("leader <> last")
     members = stored(banded.join(shared.drop("last"), "band"), "line-bands")
     wanted = members.select("line_id").distinct()
-    texts = stored(lines_of(docs).join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line")), "line-texts")
+    distinct = lines_of(docs).join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line"))
+    texts = stored(distinct.withColumn("n", text_udf(lambda line: len(shingles(line)), "int")("line")), "line-texts")
+    members = members.join(texts.select("line_id", "n"), "line_id")
 
     alike = text_udf(lambda a, b: jaccard(a, b) >= SIMILARITY, "boolean")
 
@@ -102,13 +105,14 @@ def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     of = labels.select(F.col("node").alias("line_id"), "component")
     lead = labels.select(F.col("node").alias("leader"), F.col("component").alias("leading"))
     placed = members.join(of, "line_id", "left").join(lead, "leader", "left").select(
-        "band", "line_id", "leader", F.coalesce("component", "line_id").alias("component"), F.coalesce("leading", "leader").alias("leading")
+        "band", "line_id", "n", "leader", F.coalesce("component", "line_id").alias("component"), F.coalesce("leading", "leader").alias("leading")
     )
     placed = stored(placed, "line-places")
-    strays = placed.where("component <> leading").select("band", F.col("line_id").alias("a"), F.col("component").alias("from"))
-    others = placed.where("line_id <> leader").select("band", F.col("line_id").alias("b"), "component", "leading")
+    strays = placed.where("component <> leading").select("band", F.col("line_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("from"))
+    others = placed.where("line_id <> leader").select("band", F.col("line_id").alias("b"), F.col("n").alias("n_b"), "component", "leading")
     apart = (F.col("from") != F.col("component")) & ((F.col("component") == F.col("leading")) | (F.col("a") < F.col("b")))
-    missed = strays.join(others, "band").where(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    comparable = F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
+    missed = strays.join(others, "band").where(apart & comparable).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return led.unionByName(verified(missed))
 
 
