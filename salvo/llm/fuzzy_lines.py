@@ -16,6 +16,8 @@ SIMILARITY = 0.8
 BANDS = 12
 ROWS = 4
 BAND_COLUMNS = [f"band_{k}" for k in range(BANDS)]
+PARITY_WORDS = 8
+PARITY_COLUMNS = [f"parity_{k}" for k in range(PARITY_WORDS)]
 BLOCK = 1 << 16
 BLANKS = " \t\r\x0b\x0c"
 _RNG = np.random.default_rng(11)
@@ -33,14 +35,32 @@ def jaccard(a: str, b: str) -> float:
     return shared / (len(one) + len(other) - shared)
 
 
+def shingle_hashes(codes: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of every run of eight code points."""
+    hashes = sum(codes[k : len(codes) - SHINGLE + 1 + k] * FACTORS[k] for k in range(SHINGLE))
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        hashes = (hashes ^ hashes >> np.uint32(shift)) * np.uint32(factor)
+    return hashes
+
+
+def profile(line: str) -> tuple[int, ...]:
+    """The number of different shingles, then 512 parity bits of their hashes as eight longs.
+
+    A shingle turns one bit over, so two lines differ in at most as many bits as
+    there are shingles that only one of them has.
+    """
+    codes = np.frombuffer(line.ljust(SHINGLE, "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
+    bits = 64 * PARITY_WORDS
+    turned = np.bincount(np.unique(shingle_hashes(codes)) % bits, minlength=bits) % 2
+    return len(shingles(line)), *np.packbits(turned.astype(bool)).view(np.int64).tolist()
+
+
 def band_keys(lines: list[str]) -> np.ndarray:
     """One 64-bit key per line and band, made of the least hashes of the line's shingles."""
     padded = [line.ljust(SHINGLE, "\0") for line in lines]
     ends = np.cumsum([len(line) for line in padded])
     codes = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32)
-    hashes = sum(codes[k : len(codes) - SHINGLE + 1 + k] * FACTORS[k] for k in range(SHINGLE))
-    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
-        hashes = (hashes ^ hashes >> np.uint32(shift)) * np.uint32(factor)
+    hashes = shingle_hashes(codes)
     inside = np.ones(len(codes), bool)
     for k in range(1, SHINGLE):
         inside[ends - k] = False
@@ -78,20 +98,21 @@ def lines_of(docs: DataFrame) -> DataFrame:
 def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Links ``a, b`` between different lines, enough to connect all that are similar.
 
-    ``lines`` has one row per different line: its ``line_id`` and band keys. Lines that share a band are candidates. In each
-    band every line is first compared with one leader, so thousands of near
-    copies cost one comparison each. Lines that this leaves outside the leader's
-    component are then compared with all lines of the band in other components
-    whose number of shingles allows the similarity.
-    All comparisons are of the exact Jaccard similarity of the texts.
+    ``lines`` has one row per different line: its ``line_id`` and band keys. Lines
+    that share a band are candidates. In each band every line is first compared
+    with one leader, so thousands of near copies cost one comparison each. Lines
+    that this leaves outside the leader's component are then compared with the
+    lines of the band in other components, except those whose shingle counts and
+    parity bits prove that too many shingles differ. All comparisons are of the
+    exact Jaccard similarity of the texts.
     """
     banded = lines.select("line_id", F.explode(F.array(*BAND_COLUMNS)).alias("band")).repartition("band")
     shared = banded.groupBy("band").agg(F.min("line_id").alias("leader"), F.max("line_id").alias("last")).where("leader <> last")
     members = stored(banded.join(shared.drop("last"), "band"), "line-bands")
     wanted = members.select("line_id").distinct()
     distinct = lines_of(docs).join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line"))
-    texts = stored(distinct.withColumn("n", text_udf(lambda line: len(shingles(line)), "int")("line")), "line-texts")
-    members = members.join(texts.select("line_id", "n"), "line_id")
+    kept = StructType([StructField(name, LongType()) for name in ["n", *PARITY_COLUMNS]])
+    texts = stored(distinct.withColumn("profile", text_udf(profile, kept)("line")).select("line_id", "line", "profile.*"), "line-texts")
 
     alike = text_udf(lambda a, b: jaccard(a, b) >= SIMILARITY, "boolean")
 
@@ -105,14 +126,23 @@ def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     of = labels.select(F.col("node").alias("line_id"), "component")
     lead = labels.select(F.col("node").alias("leader"), F.col("component").alias("leading"))
     placed = members.join(of, "line_id", "left").join(lead, "leader", "left").select(
-        "band", "line_id", "n", "leader", F.coalesce("component", "line_id").alias("component"), F.coalesce("leading", "leader").alias("leading")
+        "band", "line_id", "leader", F.coalesce("component", "line_id").alias("component"), F.coalesce("leading", "leader").alias("leading")
     )
     placed = stored(placed, "line-places")
-    strays = placed.where("component <> leading").select("band", F.col("line_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("from"))
-    others = placed.where("line_id <> leader").select("band", F.col("line_id").alias("b"), F.col("n").alias("n_b"), "component", "leading")
-    apart = (F.col("from") != F.col("component")) & ((F.col("component") == F.col("leading")) | (F.col("a") < F.col("b")))
-    comparable = F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
-    missed = strays.join(others, "band").where(apart & comparable).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    strays = placed.where("component <> leading")
+    profiles = texts.drop("line")
+    mixed = placed.where("line_id <> leader").join(strays.select("band").distinct(), "band", "left_semi").join(profiles, "line_id")
+    one, other = strays.join(profiles, "line_id").alias("one"), mixed.alias("other")
+    apart = F.expr("one.component <> other.component and (other.component = other.leading or one.line_id < other.line_id)")
+    n_one, n_other = F.col("one.n"), F.col("other.n")
+    turned = sum((F.bit_count(F.col(f"one.{c}").bitwiseXOR(F.col(f"other.{c}"))) for c in PARITY_COLUMNS), F.lit(0))
+    # A similarity of s leaves (1 - s) / (1 + s) of both counts together unshared.
+    comparable = (F.least(n_one, n_other) >= SIMILARITY * F.greatest(n_one, n_other)) & (
+        turned * (1 + SIMILARITY) <= (n_one + n_other) * (1 - SIMILARITY) + 1e-6
+    )
+    missed = one.join(other, (F.col("one.band") == F.col("other.band")) & apart & comparable).select(
+        F.least("one.line_id", "other.line_id").alias("a"), F.greatest("one.line_id", "other.line_id").alias("b")
+    )
     return led.unionByName(verified(missed))
 
 

@@ -71,3 +71,14 @@ def test_bands_find_pairs_at_the_threshold():
 def test_corpus_and_empty_table(corpus, no_documents):
     assert fuzzy_lines.repeated_lines(corpus).count() == corpus.count()
     assert fuzzy_lines.repeated_lines(no_documents).count() == 0
+
+
+def test_parity_bits_never_rule_out_a_similar_pair():
+    rng = random.Random(13)
+    for size in [1, 7, 8, 20, 300, 3000]:
+        line = "".join(rng.choices("abcdefgh é", k=size))
+        for other in [line, line[: size // 2] + "Z" + line[size // 2 :], line + line, "x", line[::-1]]:
+            (n, *bits), (m, *turned) = fuzzy_lines.profile(line), fuzzy_lines.profile(other)
+            one, two = fuzzy_lines.shingles(line), fuzzy_lines.shingles(other)
+            assert (n, m) == (len(one), len(two))
+            assert sum(((a ^ b) & (1 << 64) - 1).bit_count() for a, b in zip(bits, turned, strict=True)) <= len(one ^ two)
