@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salvo.operators import quality
 from salvo.operators.silver import REGION_COLUMNS, SILVER_COLUMNS
-from salvo.plans import analysis, approx, classify, daily, explore, marts, pipeline, ranges
+from salvo.plans import analysis, approx, classify, daily, explore, marts, pipeline, places, ranges
 from salvo.plans.analysis import DailyMarts, periods
 from salvo.plans.layers import Silver, folder_identity, silver_from_folder
 from salvo.session import run_folder
@@ -570,3 +570,20 @@ def model_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, volume and quality-rule failures per publishing source."""
     return quality.source_quality(silver_from_folder(spark, data_dir).attacks)
+
+
+def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date: how late reports changed its launches and when the total settled."""
+    return quality.restated_days(land_reports(Inputs(spark, data_dir).reports))
+
+
+def launch_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and air-defence success from each launch place to each destination."""
+    s = silver_from_folder(spark, data_dir)
+    return places.launch_corridors(s.attacks, s.lookup)
+
+
+def region_mapping_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contradictions and gaps of the place dictionaries with the reports they affect."""
+    s = silver_from_folder(spark, data_dir)
+    return places.region_mapping_check(s.regions, s.inputs.aliases, s.lookup, s.centroids)

@@ -8,10 +8,10 @@ so partial aggregation collapses the hot group before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salvo.functions.dates import event_date_text, utc_date
+from salvo.functions.dates import event_date_text, to_event_date, utc_date
 from salvo.functions.lookups import bounded_broadcast
 from salvo.functions.numbers import count_reject_reason, to_count
 from salvo.functions.text import clean, model_key
@@ -193,3 +193,45 @@ def source_quality(silver: DataFrame) -> DataFrame:
         F.count_if(F.col("launched").isNull()).alias("missing_launched_rows"),
         F.count_if(negative | exceeds).alias("impossible_count_rows"),
     )
+
+
+def restated_days(landed: DataFrame) -> DataFrame:
+    """How far late reports changed each day's launches after they first became known.
+
+    ``landed`` holds one row per report line. A day has settled at the first
+    landing from which on its running total stays within 5% of the final one.
+    """
+    landings = (
+        landed.select(
+            to_event_date(event_date_text("time_start")).alias("event_date"),
+            "loaded_at",
+            F.coalesce(to_count(clean("launched")), F.lit(0)).alias("launched"),
+        )
+        .where("event_date is not null")
+        .groupBy("event_date", "loaded_at")
+        .agg(F.sum("launched").alias("launched"))
+    )
+    day = Window.partitionBy("event_date")
+    running = landings.select(
+        "*",
+        F.sum("launched").over(day.orderBy("loaded_at")).alias("running"),
+        F.sum("launched").over(day).alias("total"),
+    )
+    off = F.abs(F.col("running") - F.col("total")).cast("decimal(38,0)") * 20 > F.abs("total")
+    marked = running.withColumn("last_off", F.max(F.when(off, F.col("loaded_at"))).over(day))
+    settled = F.col("last_off").isNull() | (F.col("loaded_at") > F.col("last_off"))
+    per_day = marked.groupBy("event_date").agg(
+        F.count("*").alias("landings"),
+        F.min("loaded_at").alias("first_known_at"),
+        F.max("loaded_at").alias("last_changed_at"),
+        F.min_by("launched", "loaded_at").alias("first_launched_total"),
+        F.sum("launched").alias("launched_total"),
+        F.min(F.when(settled, F.col("loaded_at"))).alias("settled_at"),
+    )
+    first = F.col("first_launched_total")
+    return per_day.select(
+        *per_day.columns[:-1],
+        F.try_divide(100 * (F.col("launched_total") - first), first).alias("restated_pct"),
+        "settled_at",
+        F.date_diff(utc_date("settled_at"), "event_date").cast("bigint").alias("settled_after_days"),
+    )
