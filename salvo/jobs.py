@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salvo.operators import quality
 from salvo.operators.silver import REGION_COLUMNS, SILVER_COLUMNS
-from salvo.plans import analysis, approx, classify, daily, explore, marts, pipeline, places, ranges
+from salvo.plans import analysis, approx, classify, daily, explore, marts, pipeline, places, ranges, stored
 from salvo.plans.analysis import DailyMarts, periods
 from salvo.plans.layers import Silver, folder_identity, silver_from_folder
 from salvo.session import run_folder
@@ -587,3 +587,15 @@ def region_mapping_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contradictions and gaps of the place dictionaries with the reports they affect."""
     s = silver_from_folder(spark, data_dir)
     return places.region_mapping_check(s.regions, s.inputs.aliases, s.lookup, s.centroids)
+
+
+def stored_range_report(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """A date range answered in a new session, from what a refresh stored."""
+    _refresh(spark, data_dir)
+    return stored.range_report(spark.newSession(), start, end)
+
+
+def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every mart that a refresh stored adds up to the stored silver rows."""
+    silver = _refresh(spark, data_dir).silver
+    return stored.warehouse_audit(spark, silver.attacks, silver.regions)

@@ -29,6 +29,10 @@ from salvo.sources.tables import Inputs
 
 DAILY_NAMESPACE = "daily"
 
+# Copies of the place dictionaries that questions to the stored marts need.
+STORED_LOOKUP = "dim_area_lookup"
+STORED_CENTROIDS = "dim_direction_centroids"
+
 SUMMARY_MARTS = (
     "mart_overview_summary",
     "mart_daily_activity",
@@ -315,19 +319,19 @@ MART_NAMES = {
 
 
 def publish_views(spark: SparkSession, gold: GoldTables) -> DataFrame:
-    """Register the twelve read names over the marts, each sorted in its documented order.
+    """Store the twelve read names over the marts in the catalog, each sorted in its documented order.
 
+    Other sessions can read them, and they show the marts of the latest refresh.
     Returns one row per view with its source table, row order and row count.
     """
     rows = []
     for view, table, order in VIEWS:
-        df = gold.tables[table]
-        if order:
-            df = df.orderBy(*[F.expr(o) for o in order])
-        df.createOrReplaceTempView(view)
+        columns = ", ".join(gold.tables[table].columns)
+        sorting = f" ORDER BY {', '.join(order)}" if order else ""
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {table}{sorting}")
         rows.append((view, table, ", ".join(order)))
     listing = spark.createDataFrame(rows, "view_name string, source_table string, row_order string")
-    names =spark.createDataFrame(list(MART_NAMES.items()), "source_table string, mart_name string")
+    names = spark.createDataFrame(list(MART_NAMES.items()), "source_table string, mart_name string")
     counts = gold.counts.join(F.broadcast(names), on="mart_name").select("source_table", "row_count")
     return listing.join(counts, on="source_table", how="left").select("view_name", "source_table", "row_order", "row_count")
 
@@ -344,6 +348,8 @@ def refresh(spark: SparkSession, inputs: Inputs, wh: Warehouse, csv_copies: bool
     """Full rebuild from raw tables; the report holds row and match counts of the silver layer."""
     silver = write_silver(silver_from_inputs(inputs), wh, csv_copies)
     gold = build_gold(spark, silver.attacks, inputs.lookup, inputs.centroids, wh)
+    write_counted(inputs.lookup, wh.path(STORED_LOOKUP), table=STORED_LOOKUP)
+    write_counted(inputs.centroids, wh.path(STORED_CENTROIDS), table=STORED_CENTROIDS)
     views = publish_views(spark, gold)
     report = silver.attacks.agg(F.count_if("weapon_reference_match").alias("matched_rows")).select(
         F.lit(_count(silver, "silver_weapon_reference")).cast("bigint").alias("weapon_reference_rows"),

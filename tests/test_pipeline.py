@@ -95,3 +95,32 @@ def test_table_profile_matches_sql(refreshed, sf001):
     from salvo.plans.pipeline_sql import TABLE_PROFILE_SQL
 
     assert assert_same(table_profile(refreshed.silver, refreshed.gold), duck(sf001), TABLE_PROFILE_SQL) == 15
+
+
+def test_other_sessions_answer_ranges_from_stored_tables(spark, refreshed, sf001):
+    from salvo import jobs
+    from salvo.plans.stored import range_report
+
+    other = spark.newSession()
+    assert other.table("vw_dashboard_overview").count() == 1
+    rows = {s: [r for r in range_report(other, "2025-07-01", "2025-09-30").collect() if r["section"] == s] for s in ("overview", "direction", "region")}
+    overview = jobs.range_overview(spark, sf001).first()
+    assert [(r["attack_rows"], r["launched_total"]) for r in rows["overview"]] == [(overview["total_attack_rows"], overview["total_launched"])]
+    regions = {r["reporting_region"]: r["launched_total_allocated"] for r in jobs.range_region_map(spark, sf001).collect()}
+    assert {r["name"]: r["launched_total"] for r in rows["region"]} == regions
+    assert {r["name"] for r in rows["direction"]} == {r["area_macro"] for r in jobs.range_directional(spark, sf001).collect()}
+    empty = range_report(other, "1990-01-01", "1990-01-02").collect()
+    assert [tuple(r) for r in empty] == [("overview", "all", "", 0, 0.0, 0.0, None)]
+
+
+def test_audit_finds_outdated_and_missing_marts(spark, refreshed, monkeypatch):
+    from salvo.plans.stored import warehouse_audit
+
+    silver = refreshed.silver
+    complete = warehouse_audit(spark, silver.attacks, silver.regions).collect()
+    assert len(complete) == 36 and [r for r in complete if not r["matches"]] == []
+    doubled = warehouse_audit(spark, silver.attacks.union(silver.attacks), silver.regions).collect()
+    assert {r["mart_name"] for r in doubled if r["matches"]} == {"region_activity", "daily.region_daily"}
+    monkeypatch.setitem(pipeline.MART_NAMES, "mart_never_written", "never_written")
+    missing = warehouse_audit(spark, silver.attacks, silver.regions).where("mart_name = 'never_written'").collect()
+    assert [(r["mart_value"], r["matches"]) for r in missing] == [(None, False)] * 3
