@@ -26,9 +26,8 @@ SMOOTHING = 0.1
 
 
 def tokens(text: Column) -> Column:
-    """Distinct lower-case words of two or more letters (model numbers and suffixes carry no category)."""
-    words = F.split(F.lower(clean(text)), r"[^\p{L}]+")
-    return F.array_distinct(F.filter(words, lambda w: F.length(w) >= 2))
+    """Distinct lower-case runs of letters and runs of digits; no part of a text is left out."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(clean(text)), F.lit(r"(\p{L}+|\p{N}+)")))
 
 
 def training_documents(catalog: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def test_held_out_catalog_accuracy(spark, sf001):
 
 
 def test_family_and_category_words(spark):
-    # Made-up catalog rows: two families and three categories.
+    # Made-up catalog rows: a few families and categories.
     catalog = spark.createDataFrame(
         [
             ("Heron-1", "UAV"),
@@ -32,13 +32,15 @@ def test_family_and_category_words(spark):
             ("Bolt-11", "cruise missile"),
             ("Bolt-12ER", "cruise missile"),
             ("Arc-5", "ballistic missile"),
+            ("R-27", "air-to-air missile"),
         ],
         "model string, category string",
     )
-    texts = spark.createDataFrame([("Heron -9",), ("BOLT-99",), ("Unknown UAV",), ("cruise missile",), ("",)], "t string")
+    texts = spark.createDataFrame([("Heron -9",), ("BOLT-99",), ("Unknown UAV",), ("cruise missile",), ("R-27",), ("",)], "t string")
     got = {r["t"]: (r["predicted_category"], r["confidence"]) for r in predict(texts, "t", catalog).collect()}
     assert got["Heron -9"][0] == "UAV"
     assert got["BOLT-99"][0] == "cruise missile"
     assert got["Unknown UAV"][0] == "UAV"
     assert got["cruise missile"][0] == "cruise missile"
+    assert got["R-27"][0] == "air-to-air missile"
     assert all(0.0 < c <= 1.0 for _, c in got.values())
