@@ -1,20 +1,24 @@
 """Small curated dimensions used inside row expressions or broadcast joins.
 
-A curated dictionary (place aliases, region roll-up, direction centroids,
-the weapon catalog) does not grow with the fact. Every use here first
-proves that with a row bound, and only then embeds the rows in the plan
-(as a map literal) or hints a broadcast. Beyond the bound the caller gets
-the ordinary shuffle join, or a clear error where no join form exists.
+A curated dictionary (place aliases, region roll-up, direction centroids)
+does not grow with the fact. It is embedded in the plan and looked up inside
+the row, in batch and in streams alike, whatever its size; one that is no
+dictionary any more is refused with a clear error. The weapon catalog is
+joined, and broadcast only after its row count is checked.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Most rows a dictionary may have to be embedded as a map literal in the plan.
-MAP_LITERAL_MAX_ROWS = 5_000
+# Most rows a dictionary may have. At a hundred bytes a row it then takes 20 MB of every task.
+DICTIONARY_MAX_ROWS = 200_000
 
 # Most rows a dimension may have to be broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -66,51 +70,30 @@ def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
     return rows
 
 
-def map_literal(df: DataFrame, key: str, value: str, what: str, max_rows: int = MAP_LITERAL_MAX_ROWS) -> Column:
-    """A ``map<key,value>`` literal built from a bounded dimension.
+def dictionary(df: DataFrame, key: str, value: str, what: str) -> Callable[[Column], Column]:
+    """A lookup inside the row, from the text column ``key`` to ``value``, built from a bounded dimension.
+
+    Returns a function of the key column; an unknown or null key gives null.
+    Keys must be unique; rows with a null key are left out.
+    """
+    rows = bounded_rows(df.select(key, value).where(F.col(key).isNotNull()), DICTIONARY_MAX_ROWS, what)
+    return dictionary_from_rows(rows, df.schema[value].dataType, what)
+
+
+def dictionary_from_rows(rows: list, value_type: T.DataType, what: str) -> Callable[[Column], Column]:
+    """The lookup of :func:`dictionary` from collected (key, value) rows.
 
-    Keys must be unique and non-null. A null value is kept, so a lookup
-    can tell "known key without a value" (null) from "unknown key" with
-    ``map_contains_key``.
+    Spark searches a map entry by entry, so the entries are dealt into small
+    maps by the checksum of their key, and a lookup searches one of them.
     """
-    rows = bounded_rows(df.select(key, value).where(F.col(key).isNotNull()), max_rows, what)
-    return map_from_rows(rows, df.schema[key].dataType, df.schema[value].dataType, what)
-
-
-def map_from_rows(rows: list, key_type: T.DataType, value_type: T.DataType, what: str) -> Column:
-    """A map literal from collected (key, value) rows of a bounded dimension."""
-    seen: set = set()
-    keys: list = []
-    values: list = []
-    for r in rows:
-        if r[0] in seen:
-            raise ValueError(f"{what}: key {r[0]!r} occurs twice")
-        seen.add(r[0])
-        keys.append(r[0])
-        values.append(r[1])
-    if not keys:
-        return F.create_map().cast(T.MapType(key_type, value_type))
-    # One SQL literal expression: a single call to build, however many entries.
-    key_list = ", ".join(sql_literal(k, key_type) for k in keys)
-    value_list = ", ".join(sql_literal(v, value_type) for v in values)
-    return F.expr(f"map_from_arrays(array({key_list}), array({value_list}))")
-
-
-def sql_literal(v, data_type: T.DataType) -> str:
-    """SQL text of a typed literal (strings escaped, nulls typed, structs by field)."""
-    if isinstance(data_type, T.StructType):
-        if v is None:
-            return f"CAST(NULL AS {data_type.simpleString()})"
-        fields = ", ".join(f"'{f.name}', {sql_literal(v[f.name], f.dataType)}" for f in data_type.fields)
-        return f"named_struct({fields})"
-    if v is None:
-        return f"CAST(NULL AS {data_type.simpleString()})"
-    if isinstance(data_type, T.StringType):
-        escaped = str(v).replace("\\", "\\\\").replace("'", "\\'")
-        return f"'{escaped}'"
-    if isinstance(data_type, T.BooleanType):
-        return "true" if v else "false"
-    return f"CAST('{v!r}' AS {data_type.simpleString()})"
+    buckets: list[dict] = [{} for _ in range(len(rows) // 4 + 1)]
+    for key, value in rows:
+        bucket = buckets[zlib.crc32(key.encode()) % len(buckets)]
+        if key in bucket:
+            raise ValueError(f"{what}: key {key!r} occurs twice")
+        bucket[key] = value.asDict() if isinstance(value, T.Row) else value
+    maps = F.from_json(F.lit(json.dumps(buckets)), T.ArrayType(T.MapType(T.StringType(), value_type)))
+    return lambda key: F.try_element_at(F.get(maps, (F.crc32(key) % len(buckets)).cast("int")), key)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

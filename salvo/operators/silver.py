@@ -1,7 +1,7 @@
 """Silver fact: every report line cleaned, parsed, split into areas and enriched.
 
 ``build_silver_attacks`` is one narrow pass over the bronze rows (text
-cleaning, date and count parsing, target resolution through map literals)
+cleaning, date and count parsing, target resolution)
 followed by one broadcast join with the first catalog row of each key.
 ``build_silver_attack_regions`` explodes the area list in place, so the
 exploded fact needs no shuffle either.
@@ -13,18 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salvo.functions.dates import event_date_text
-from salvo.functions.lookups import BROADCAST_MAX_ROWS, MAP_LITERAL_MAX_ROWS, DictionaryTooLarge, is_bounded
+from salvo.functions.lookups import BROADCAST_MAX_ROWS, is_bounded
 from salvo.functions.numbers import to_count
 from salvo.functions.text import clean
 from salvo.operators.reference import reference_winners
 from salvo.operators.targets import (
-    MACRO_UNKNOWN,
     AliasMaps,
     alias_maps,
     area_macro,
     area_regions,
     json_text,
-    resolve_by_join,
     resolve_parts,
 )
 from salvo.sources.bronze import LINEAGE_KEY, REPORT_COLUMNS
@@ -99,42 +97,20 @@ _PLAIN_TEXT = (
 )
 
 
-def clean_reports(bronze: DataFrame, aliases: DataFrame, max_literal_rows: int = MAP_LITERAL_MAX_ROWS) -> DataFrame:
+def clean_reports(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
     """Row-wise part of the silver build: cleaning, parsing and target resolution.
 
-    With an alias dictionary of at most ``max_literal_rows`` rows (the normal
-    case: a curated list of place names) everything happens inside the row,
-    with the dictionary as a map literal: no join, no shuffle. A larger
-    dictionary takes the join form (:func:`resolve_by_join` over the
-    distinct target texts, joined back on the text). Keeps the area list as
-    an array column for the exploded fact.
+    Everything happens inside the row: no join, no shuffle, and streams can
+    use it as well. Keeps the area list as an array column for the exploded
+    fact.
     """
     missing = [c for c in (*LINEAGE_KEY, *REPORT_COLUMNS) if c not in bronze.columns]
     if missing:
         raise ValueError(f"report rows lack columns: {missing}")
-    try:
-        maps = alias_maps(aliases, max_literal_rows)
-    except DictionaryTooLarge:
-        return _clean_reports_joined(bronze, aliases)
-    first, second, third, fourth = _cleaning_expressions(bronze.sparkSession, maps)
+    first, second, third, fourth = _cleaning_expressions(bronze.sparkSession, alias_maps(aliases))
     return bronze.select(*first).select(*second).select(*third).select(*fourth)
 
 
-def _clean_reports_joined(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
-    first = _cleaning_columns()
-    second = _parsing_columns()
-    cleaned = bronze.select(*first).select(*second)
-    resolved = resolve_by_join(cleaned.select("target").distinct(), aliases)
-    regions = F.coalesce(F.col("regions"), F.array().cast("array<string>"))
-    return cleaned.join(resolved, on="target", how="left").select(
-        *_KEPT,
-        regions.alias(REGIONS_ARRAY),
-        F.coalesce(F.col("area_macro"), F.lit(MACRO_UNKNOWN)).alias("area_macro"),
-        F.size(regions).cast("bigint").alias("area_count"),
-        json_text(regions).alias("area_regions"),
-    )
-
-
 _KEPT = ("source_file", "source_row_number", "event_date", "weapon_model", "weapon_model_key", *_PLAIN_TEXT, *COUNT_COLUMNS)
 
 
@@ -224,7 +200,6 @@ def build_silver_attacks(
     reference: DataFrame | None,
     aliases: DataFrame,
     keep_regions_array: bool = False,
-    max_literal_rows: int = MAP_LITERAL_MAX_ROWS,
 ) -> DataFrame:
     """The 33-column silver fact, one row per lineage pair of the bronze rows.
 
@@ -233,7 +208,7 @@ def build_silver_attacks(
     the resolved area list is kept as an extra array column, which the
     region marts explode without re-parsing JSON text.
     """
-    cleaned = clean_reports(bronze, aliases, max_literal_rows)
+    cleaned = clean_reports(bronze, aliases)
     return silver_projection(enrich(cleaned, reference), keep_regions_array)
 
 

@@ -9,13 +9,14 @@ inside the row, so the fact is never exploded and regrouped (no shuffle).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salvo.functions.lookups import MAP_LITERAL_MAX_ROWS, bounded_rows, map_from_rows
+from salvo.functions.lookups import DICTIONARY_MAX_ROWS, bounded_rows, dictionary_from_rows
 from salvo.functions.text import clean, title_case
 
 # Separator between places in one target cell: the word "and" between white space, any case.
@@ -30,31 +31,28 @@ MACRO_MULTI = "multi"
 
 @dataclass(frozen=True)
 class AliasMaps:
-    """Place aliases as two map literals keyed by lower-case alias text.
+    """Place aliases as two lookups by lower-case alias text.
 
     ``region`` maps every alias to its canonical area ('' when the alias
     names no specific area); ``macro`` maps aliases that carry a macro area.
     """
 
-    region: Column
-    macro: Column
+    region: Callable[[Column], Column]
+    macro: Callable[[Column], Column]
     key: tuple = ()  # the dictionary rows, identifying the maps for reuse of built expressions
 
 
-def alias_maps(aliases: DataFrame, max_rows: int = MAP_LITERAL_MAX_ROWS) -> AliasMaps:
-    """Build the alias map literals from an ``area_aliases`` table (alias, area_region, area_macro).
-
-    Raises :class:`salvo.functions.lookups.DictionaryTooLarge` beyond ``max_rows``.
-    """
+def alias_maps(aliases: DataFrame) -> AliasMaps:
+    """Build the alias lookups from an ``area_aliases`` table (alias, area_region, area_macro)."""
     keyed = aliases.select(
         F.col("alias").alias("k"),
         F.coalesce(F.col("area_region"), F.lit("")).alias("region"),
         F.col("area_macro").alias("macro"),
     ).where(F.col("k").isNotNull())
-    rows = bounded_rows(keyed, max_rows, "area_aliases")
+    rows = bounded_rows(keyed, DICTIONARY_MAX_ROWS, "area_aliases")
     text = T.StringType()
-    region = map_from_rows([(r["k"], r["region"]) for r in rows], text, text, "area_aliases")
-    macro = map_from_rows([(r["k"], r["macro"]) for r in rows if r["macro"] is not None], text, text, "area_aliases")
+    region = dictionary_from_rows([(r["k"], r["region"]) for r in rows], text, "area_aliases")
+    macro = dictionary_from_rows([(r["k"], r["macro"]) for r in rows if r["macro"] is not None], text, "area_aliases")
     return AliasMaps(region=region, macro=macro, key=tuple(tuple(r) for r in rows))
 
 
@@ -69,8 +67,8 @@ def _resolve_part(part: Column, maps: AliasMaps) -> Column:
     oblast = oblast_of_district(key)
     return F.when(part == "", F.lit("")).otherwise(
         F.coalesce(
-            F.try_element_at(maps.region, key),
-            F.when(oblast != "", F.coalesce(F.try_element_at(maps.region, oblast), title_case(oblast))),
+            maps.region(key),
+            F.when(oblast != "", F.coalesce(maps.region(oblast), title_case(oblast))),
             title_case(part),
         )
     )
@@ -79,8 +77,8 @@ def _resolve_part(part: Column, maps: AliasMaps) -> Column:
 def _part_macro(part: Column, region: Column, maps: AliasMaps) -> Column:
     """Macro of a part: its own alias macro, else the macro of its resolved area."""
     return F.coalesce(
-        F.try_element_at(maps.macro, F.lower(part)),
-        F.when(region != "", F.try_element_at(maps.macro, F.lower(region))),
+        maps.macro(F.lower(part)),
+        F.when(region != "", maps.macro(F.lower(region))),
     )
 
 
@@ -119,59 +117,6 @@ def area_macro(parts: Column) -> Column:
     )
 
 
-def resolve_by_join(targets: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Join form of target resolution, for an alias dictionary too large for a map literal.
-
-    ``targets`` holds distinct cleaned target texts (column ``target``).
-    Each text is split into numbered parts, every part is resolved with
-    equi-joins against the dictionary (no literal embedded in the plan),
-    and the parts are folded back per text. Only distinct texts are
-    resolved, and a text has a handful of parts, so the regrouping never
-    gathers a large group. Returns ``target``, ``regions`` (ordered,
-    distinct) and ``area_macro``.
-    """
-    a = aliases.select(
-        F.col("alias"), F.coalesce(F.col("area_region"), F.lit("")).alias("a_region"), F.col("area_macro").alias("a_macro")
-    )
-    parts = (
-        targets.where(F.col("target") != "")
-        .select("target", F.posexplode(F.split("target", AREA_SEPARATOR)).alias("pos", "raw"))
-        .select("target", "pos", clean(F.col("raw")).alias("part"))
-        .withColumn("part_key", F.lower("part"))
-        .withColumn("oblast_key", oblast_of_district(F.col("part_key")))
-    )
-    by_part = a.select(F.col("alias").alias("part_key"), F.col("a_region").alias("r1"), F.col("a_macro").alias("m1"))
-    by_oblast = a.select(F.col("alias").alias("oblast_key"), F.col("a_region").alias("r2"))
-    resolved = (
-        parts.join(by_part, "part_key", "left")
-        .join(by_oblast, "oblast_key", "left")
-        .withColumn(
-            "region",
-            F.when(F.col("part") == "", F.lit(""))
-            .when(F.col("r1").isNotNull(), F.col("r1"))
-            .when(F.col("oblast_key") != "", F.coalesce(F.col("r2"), title_case(F.col("oblast_key"))))
-            .otherwise(title_case(F.col("part"))),
-        )
-        .withColumn("region_key", F.lower("region"))
-    )
-    by_region = a.select(F.col("alias").alias("region_key"), F.col("a_macro").alias("m3"))
-    with_macro = resolved.join(by_region, "region_key", "left").withColumn(
-        "macro", F.coalesce(F.col("m1"), F.when(F.col("region") != "", F.col("m3")))
-    )
-    folded = with_macro.groupBy("target").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "region"))).alias("_ordered"),
-        F.collect_set("macro").alias("_macros"),
-    )
-    return folded.select(
-        "target",
-        F.array_distinct(F.filter(F.transform("_ordered", lambda s: s["region"]), lambda r: r != "")).alias("regions"),
-        F.when(F.size("_macros") == 0, F.lit(MACRO_UNKNOWN))
-        .when(F.size("_macros") == 1, F.element_at("_macros", 1))
-        .otherwise(F.lit(MACRO_MULTI))
-        .alias("area_macro"),
-    )
-
-
 def json_text(values: Column) -> Column:
     """JSON list text of a string array, items separated by ', ' (``["a", "b"]``)."""
     items = F.transform(values, lambda v: F.regexp_extract(F.to_json(F.array(v)), r"^\[(.*)\]$", 1))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salvo.functions.lookups import MAP_LITERAL_MAX_ROWS, bounded_broadcast, bounded_rows
+from salvo.functions.lookups import DICTIONARY_MAX_ROWS, bounded_broadcast, bounded_rows
 from salvo.functions.text import clean
 
 SMOOTHING = 0.1
@@ -69,7 +69,7 @@ def train(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
 def predict(texts: DataFrame, text_col: str, catalog: DataFrame) -> DataFrame:
     """Add ``predicted_category`` and ``confidence`` (posterior of the chosen class) to each text row."""
     weights, base = train(catalog)
-    classes = bounded_rows(base, MAP_LITERAL_MAX_ROWS, "weapon categories")
+    classes = bounded_rows(base, DICTIONARY_MAX_ROWS, "weapon categories")
     class_list = F.array(
         *[
             F.struct(F.lit(r["category"]).alias("c"), F.lit(r["log_prior"]).alias("p"), F.lit(r["per_token"]).alias("t"))

@@ -7,7 +7,9 @@ Catalyst before the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salvo.functions.conform import (
@@ -20,7 +22,7 @@ from salvo.functions.conform import (
     zero_if_null,
 )
 from salvo.functions.dates import to_event_date
-from salvo.functions.lookups import MAP_LITERAL_MAX_ROWS, DictionaryTooLarge, bounded_broadcast, map_literal
+from salvo.functions.lookups import dictionary
 from salvo.operators.silver import REGIONS_ARRAY, with_regions_array
 
 UNMAPPED_KIND = "unmapped"
@@ -59,8 +61,8 @@ def count_rows(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("rows_v")).otherwise(0)), F.lit(0)).cast("bigint")
 
 
-def lookup_map(lookup: DataFrame, max_rows: int = MAP_LITERAL_MAX_ROWS) -> Column:
-    """area_region -> struct(reporting_region, macro, lat, lon, kind) as a map literal (bounded)."""
+def region_lookup(lookup: DataFrame) -> Callable[[Column], Column]:
+    """area_region -> struct(reporting_region, macro, lat, lon, kind) as a lookup inside the row."""
     value = F.struct(
         F.col("reporting_region").alias("reporting_region"),
         F.col("reporting_area_macro").alias("macro"),
@@ -68,33 +70,28 @@ def lookup_map(lookup: DataFrame, max_rows: int = MAP_LITERAL_MAX_ROWS) -> Colum
         F.coalesce("reporting_lon", "lon").alias("lon"),
         F.coalesce("reporting_area_kind", "area_kind").alias("kind"),
     )
-    return map_literal(lookup.select("area_region", value.alias("v")), "area_region", "v", "area_lookup", max_rows)
+    return dictionary(lookup.select("area_region", value.alias("v")), "area_region", "v", "area_lookup")
 
 
-def region_rows(silver: DataFrame, lookup: DataFrame, max_literal_rows: int = MAP_LITERAL_MAX_ROWS) -> DataFrame:
+def region_rows(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     """Exploded specific-area rows rolled up to reporting regions.
 
     Adds per row: area_region, reporting_region, reporting_macro, lat, lon,
     area_kind, launched_alloc, destroyed_alloc and ``first_v`` — 1 on the
     first listed area of a record that rolls up to this reporting region,
     else 0. Summing it counts distinct records per reporting region without
-    a distinct aggregate. With a lookup of at most ``max_literal_rows`` rows
-    all of this happens inside the row (no join, no shuffle); a larger
-    lookup takes the join form :func:`region_rows_joined`.
+    a distinct aggregate. All of this happens inside the row (no join, no shuffle).
     """
-    try:
-        lmap = lookup_map(lookup, max_literal_rows)
-    except DictionaryTooLarge:
-        return region_rows_joined(silver, lookup)
+    place = region_lookup(lookup)
     base = conformed(with_regions_array(silver))
     regions = F.col(REGIONS_ARRAY)
     reporting = F.transform(
-        regions, lambda r: F.coalesce(F.try_element_at(lmap, r)["reporting_region"], r)
+        regions, lambda r: F.coalesce(place(r)["reporting_region"], r)
     )
     exploded = base.withColumn("_reporting", reporting).select(
         "*", F.posexplode(regions).alias("_pos", "area_region")
     )
-    hit = F.try_element_at(lmap, F.col("area_region"))
+    hit = place(F.col("area_region"))
     rr = F.element_at(F.col("_reporting"), F.col("_pos") + 1)
     n = F.col("area_count").cast("double")
     return exploded.select(
@@ -110,45 +107,6 @@ def region_rows(silver: DataFrame, lookup: DataFrame, max_literal_rows: int = MA
     ).drop("_reporting", "_pos")
 
 
-def region_rows_joined(silver: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Join form of :func:`region_rows`, for a region lookup too large for a map literal.
-
-    The exploded rows join the lookup on the area (a broadcast when the
-    lookup's size allows, else a shuffle join), and the first listed area of
-    a record per reporting region is found with a window over the record's
-    own rows (a shuffle by record key, where the literal form needs none).
-    """
-    base = conformed(with_regions_array(silver))
-    exploded = base.select("*", F.posexplode(F.col(REGIONS_ARRAY)).alias("_pos", "area_region"))
-    points = bounded_broadcast(
-        lookup.select(
-            "area_region",
-            F.col("reporting_region").alias("_rr"),
-            F.col("reporting_area_macro").alias("_macro"),
-            F.coalesce("reporting_lat", "lat").alias("_lat"),
-            F.coalesce("reporting_lon", "lon").alias("_lon"),
-            F.coalesce("reporting_area_kind", "area_kind").alias("_kind"),
-        )
-    )
-    joined = exploded.join(points, on="area_region", how="left").withColumn(
-        "reporting_region", F.coalesce(F.col("_rr"), F.col("area_region"))
-    )
-    record = Window.partitionBy("source_file", "source_row_number", "reporting_region").orderBy("_pos")
-    n = F.col("area_count").cast("double")
-    return joined.select(
-        *[c for c in base.columns],
-        "area_region",
-        "reporting_region",
-        F.coalesce(F.col("_macro"), F.lit("unknown")).alias("reporting_macro"),
-        F.col("_lat").alias("lat"),
-        F.col("_lon").alias("lon"),
-        F.coalesce(F.col("_kind"), F.lit(UNMAPPED_KIND)).alias("area_kind"),
-        (F.col("launched_v").cast("double") / n).alias("launched_alloc"),
-        (F.col("destroyed_v").cast("double") / n).alias("destroyed_alloc"),
-        (F.row_number().over(record) == 1).cast("bigint").alias("first_v"),
-    )
-
-
 # Dimensions of the fact cube: everything a fact mart groups, filters or counts distinct on.
 FACT_CUBE_DIMENSIONS = (
     "day",

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salvo.functions.lookups import map_literal
+from salvo.functions.lookups import dictionary
 from salvo.operators.silver import REGIONS_ARRAY, with_regions_array
-from salvo.plans.conformed import lookup_map
+from salvo.plans.conformed import region_lookup
 
 
 def launch_corridors(silver: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def launch_corridors(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     report is split over its different destinations within its row, so that
     counting reports needs no distinct aggregate.
     """
-    regions, places = F.col(REGIONS_ARRAY), lookup_map(lookup)
+    regions, place = F.col(REGIONS_ARRAY), region_lookup(lookup)
     specific = F.size(regions) > 0
-    reporting = F.transform(regions, lambda r: F.coalesce(F.try_element_at(places, r)["reporting_region"], r))
+    reporting = F.transform(regions, lambda r: F.coalesce(place(r)["reporting_region"], r))
     reports = with_regions_array(silver).select(
         F.when(F.trim("launch_place") == "", "Unknown").otherwise(F.col("launch_place")).alias("launch_place"),
         F.when(specific, "region").otherwise("macro").alias("destination_kind"),
@@ -70,9 +70,11 @@ def region_mapping_check(regions: DataFrame, aliases: DataFrame, lookup: DataFra
         F.col("area_region").alias("reporting_region"), F.col("lat").alias("own_lat"), F.col("lon").alias("own_lon"), F.lit(True).alias("found")
     )
     same_point = F.col("found") & F.col("own_lat").eqNullSafe(F.col("reporting_lat")) & F.col("own_lon").eqNullSafe(F.col("reporting_lon"))
-    centres = map_literal(centroids.select("area_macro", F.struct("lat", "lon").alias("point")), "area_macro", "point", "direction_centroids")
+    points = centroids.select("area_macro", F.struct("lat", "lon").alias("point"))
+    centre = dictionary(points, "area_macro", "point", "direction_centroids")
+    centres = F.broadcast(points.agg(F.collect_list("point").alias("centres")))
     lat, lon = F.col("lat"), F.col("lon")
-    to_own = _closeness(lat, lon, F.try_element_at(centres, F.col("reporting_area_macro")))
+    to_own = _closeness(lat, lon, centre(F.col("reporting_area_macro")))
     findings = [
         finding("no_point", named.join(lookup, "area_region", "left_anti")),
         finding("no_alias", lookup.join(named, "area_region", "left_anti")),
@@ -82,7 +84,7 @@ def region_mapping_check(regions: DataFrame, aliases: DataFrame, lookup: DataFra
             "alias",
         ),
         finding("broken_rollup", lookup.join(own, "reporting_region", "left").where(~F.coalesce(same_point, F.lit(False)))),
-        finding("nearer_macro", lookup.where(F.exists(F.map_values(centres), lambda point: _closeness(lat, lon, point) < to_own))),
+        finding("nearer_macro", lookup.crossJoin(centres).where(F.exists("centres", lambda point: _closeness(lat, lon, point) < to_own))),
     ]
     every = findings[0]
     for more in findings[1:]:

@@ -78,13 +78,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, partitions):
         assert sorted(map(tuple, reference[name]), key=repr) == sorted(map(tuple, other[name]), key=repr)
 
 
-def test_join_form_of_region_roll_up_gives_the_same_rows(silver):
+def test_a_large_region_lookup_gives_the_same_rows(spark, silver):
     from salvo.plans.conformed import REGION_CUBE_DIMENSIONS, REGION_MEASURES, region_rows
 
     cols = [*REGION_CUBE_DIMENSIONS, *REGION_MEASURES, "source_file", "source_row_number"]
-    literal = region_rows(silver.attacks, silver.lookup).select(*cols)
-    joined = region_rows(silver.attacks, silver.lookup, max_literal_rows=5).select(*cols)
-    assert literal.exceptAll(joined).count() == 0 and joined.exceptAll(literal).count() == 0
+    others = spark.range(50_000).select(F.concat(F.lit("No such area "), "id").alias("area_region"))
+    small = region_rows(silver.attacks, silver.lookup).select(*cols)
+    large = region_rows(silver.attacks, silver.lookup.unionByName(others, allowMissingColumns=True)).select(*cols)
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
 
 
 def test_empty_range(spark, sf001):

@@ -39,12 +39,14 @@ def test_exploded_row_count_law(silver):
     assert silver.regions.count() == expected
 
 
-def test_join_form_for_large_dictionaries_gives_the_same_silver(spark, silver):
+def test_a_large_alias_dictionary_gives_the_same_silver(spark, silver):
     from salvo.operators.silver import build_silver_attacks
     from salvo.sources.bronze import land_reports
 
     inputs = silver.inputs
-    joined = build_silver_attacks(land_reports(inputs.reports), silver.reference, inputs.aliases, max_literal_rows=10)
-    a = joined.select(*SILVER_COLUMNS)
+    others = spark.range(50_000).selectExpr("concat('no such place ', id) alias", "concat('Area ', id) area_region", "'north' area_macro")
+    aliases = inputs.aliases.select("alias", "area_region", "area_macro").unionByName(others)
+    large = build_silver_attacks(land_reports(inputs.reports), silver.reference, aliases)
+    a = large.select(*SILVER_COLUMNS)
     b = silver.attacks.select(*SILVER_COLUMNS)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -108,6 +108,13 @@ def test_stream_silver_equals_batch(spark, landing, dims, batch_silver):
     assert same_rows(out.select(*SILVER_COLUMNS), batch_silver)
 
 
+def test_stream_takes_a_large_alias_dictionary(spark, landing, dims, batch_silver):
+    aliases, catalog = dims
+    many = aliases.unionByName(spark.range(50_000).selectExpr("concat('place ', id) alias", "'Area' area_region", "'north' area_macro"))
+    out = stream_reports.stream_silver_attacks(spark, landing, catalog, many, folder("out"), folder("ckpt"))
+    assert same_rows(out.select(*SILVER_COLUMNS), batch_silver)
+
+
 def test_stream_restart_adds_nothing(spark, landing, dims):
     aliases, catalog = dims
     out, ckpt = folder("out"), folder("ckpt")
