@@ -1,19 +1,17 @@
 """Incremental loading of landed report files into silver and the daily marts.
 
 Each run picks the landed files that no committed batch holds yet, oldest
-first, and applies them in batches. A batch is written as a new attempt
-folder (never over an earlier one) and becomes visible only when its
-commit record is written afterwards, so an interrupted run leaves nothing
-half-applied: the restart ignores the uncommitted attempt and applies the
-same files again under a fresh attempt.
-
-Silver is stored as versions: rows carry the attempt that wrote them and
-the month of their event date (the storage partition). Readers take, per
-lineage key, the row of the latest committed batch; so a key landed again
-later replaces the earlier version, and identical re-reads change nothing.
-After each batch the daily marts of every month the batch touched are
-recomputed from all committed silver rows of those months and replace
-those months only.
+first, and applies them in batches. A batch writes all its tables under a new
+attempt and becomes visible only when its commit record is written afterwards,
+so an interrupted run leaves nothing half-applied: the restart ignores the
+uncommitted attempt and applies the same files again under a fresh one.
+
+Tables are stored as versions: rows carry the attempt that wrote them and the
+month of their event date (the storage partitions). Of a report line readers
+take the version of the latest committed batch, so a line landed again later
+replaces the earlier one, and identical re-reads change nothing. The daily
+marts are versioned by date in the same way: a batch rebuilds the dates that
+it touched, and all other dates stay as they are.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salvo.operators.reference import build_weapon_reference
@@ -35,7 +33,10 @@ from salvo.streaming.reports import LANDED_SCHEMA
 
 ATTEMPT = "attempt"
 
-COMMIT_SCHEMA = "batch_id long, attempt string, files array<string>, supersedes array<string>"
+# A compaction holds the whole state, so earlier batches are no longer read.
+COMMIT_SCHEMA = "batch_id long, attempt string, files array<string>, compaction boolean"
+
+SILVER, REGIONS, TOUCHED_DATES = "silver_attacks", "silver_attack_regions", "touched_dates"
 
 # Daily marts kept current by the loader: name -> builder(silver, lookup, centroids).
 DAILY_MART_BUILDERS: dict[str, Callable[[DataFrame, DataFrame, DataFrame], DataFrame]] = {
@@ -53,22 +54,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def landed_files(spark: SparkSession, landing_dir: str) -> list[tuple[str, int]]:
-    """(path, modification time) of the files in a landing folder, oldest first.
-
-    A listing of file metadata only; no data is read.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(landing_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith((".", "_")):
-            out.append((status.getPath().toString(), int(status.getModificationTime())))
-    return sorted(out, key=lambda p: (p[1], p[0]))
-
-
 @dataclass
 class IncrementalLoader:
     """Applies landed report files to a silver table (and daily marts) kept below ``table_root``."""
@@ -91,147 +76,131 @@ class IncrementalLoader:
     # --- commit log -----------------------------------------------------------------------
 
     def commits(self) -> DataFrame:
-        """Committed batches: batch_id, attempt, files (one record per committed batch)."""
+        """One record per committed batch: ``batch_id, attempt, files, compaction``."""
         if not path_exists(self.spark, self.commits_path):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
 
-    def _commit(self, batch_id: int, attempt: str, files: list[str], supersedes: list[str] | None = None) -> None:
-        record = self.spark.createDataFrame([(batch_id, attempt, files, supersedes or [])], COMMIT_SCHEMA)
+    def visible_attempts(self) -> DataFrame:
+        """The attempts that hold the current state: those committed since the last compaction."""
+        since = self.commits().where("compaction").agg(F.coalesce(F.max("batch_id"), F.lit(0)).alias("since"))
+        return self.commits().join(F.broadcast(since), F.col("batch_id") >= F.col("since")).select(ATTEMPT)
+
+    def pending(self, most: int | None = None) -> list[str]:
+        """The landed files that no committed batch holds, oldest first. Reads no file's content."""
+        landed = self.spark.read.format("binaryFile").load(self.landing_dir).select("path", "modificationTime")
+        done = self.commits().select(F.explode("files").alias("path"))
+        left = landed.join(done, "path", "left_anti").orderBy("modificationTime", "path")
+        return [r["path"] for r in (left if most is None else left.limit(most)).collect()]
+
+    def _new_attempt(self) -> tuple[int, str]:
+        last = self.commits().agg(F.max("batch_id")).first()[0]
+        batch_id = 0 if last is None else last + 1
+        return batch_id, f"{batch_id:09d}-{uuid.uuid4().hex[:12]}"
+
+    def _commit(self, batch_id: int, attempt: str, files: list[str], compaction: bool = False) -> None:
+        record = self.spark.createDataFrame([(batch_id, attempt, files, compaction)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("overwrite").parquet(f"{self.commits_path}/batch={batch_id:09d}")
 
-    def committed_state(self) -> tuple[int, set[str], list[str]]:
-        """(next batch id, committed file paths, visible attempts) from the commit log.
+    # --- stored versions --------------------------------------------------------------------
 
-        An attempt stops being visible once a compaction has superseded it.
-        """
-        rows = self.commits().collect()
-        files = {f for r in rows for f in r["files"]}
-        superseded = {a for r in rows for a in (r["supersedes"] or [])}
-        next_id = max((r["batch_id"] for r in rows), default=-1) + 1
-        return next_id, files, [r["attempt"] for r in rows if r["attempt"] not in superseded]
+    def _write(self, name: str, rows: DataFrame, attempt: str) -> None:
+        day = F.to_date(F.nullif(F.col("event_date").cast("string"), F.lit("")))
+        tagged = rows.withColumn(MONTH_PARTITION, F.trunc(day, "month")).withColumn(ATTEMPT, F.lit(attempt))
+        tagged.write.mode("append").partitionBy(MONTH_PARTITION, ATTEMPT).parquet(self.path(name))
 
-    # --- reading the current state ---------------------------------------------------------
+    def _versions(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name)).join(self.visible_attempts(), ATTEMPT, "left_semi")
 
-    def _committed_versions(self, name: str, attempts: list[str]) -> DataFrame | None:
-        if not attempts:
-            return None
-        return self.spark.read.parquet(self.path(name)).where(F.col(ATTEMPT).isin(attempts))
+    # --- reading the current state ----------------------------------------------------------
 
     def silver(self) -> DataFrame:
-        """Current silver fact: per lineage key, the row of the latest committed batch."""
-        _, _, attempts = self.committed_state()
-        versions = self._committed_versions("silver_attacks", attempts)
-        if versions is None:
+        """Current silver fact: each report line as the latest committed batch has it."""
+        if not path_exists(self.spark, self.commits_path):
             empty = land_reports(self.spark.createDataFrame([], LANDED_SCHEMA))
             return build_silver_attacks(empty, None, self.aliases).select(*SILVER_COLUMNS)
-        return latest(versions).select(*SILVER_COLUMNS)
+        versions = self._versions(SILVER)
+        return newest(versions, versions).select(*SILVER_COLUMNS)
 
     def silver_regions(self) -> DataFrame:
-        """Current exploded fact, from the current silver rows."""
-        return build_silver_attack_regions(self.silver()).select(*REGION_COLUMNS)
+        """Current exploded fact: the areas of each report line as the latest committed batch has them."""
+        if not path_exists(self.spark, self.commits_path):
+            return build_silver_attack_regions(self.silver())
+        return newest(self._versions(REGIONS), self._versions(SILVER)).select(*REGION_COLUMNS)
 
     def daily_mart(self, name: str) -> DataFrame:
-        """A maintained daily mart (only months touched by committed batches are present)."""
-        return self.spark.read.parquet(self.path(f"daily/{name}")).where("event_date is not null").drop(MONTH_PARTITION)
+        """A maintained daily mart: each date as the latest committed batch that touched it left it."""
+        latest = self._versions(TOUCHED_DATES).groupBy("event_date").agg(F.max(ATTEMPT).alias(ATTEMPT))
+        return self._versions(f"daily/{name}").join(latest, ["event_date", ATTEMPT], "left_semi").drop(MONTH_PARTITION, ATTEMPT)
 
     # --- applying batches -------------------------------------------------------------------
 
-    def pending(self) -> list[str]:
-        _, done, _ = self.committed_state()
-        return [p for p, _ in landed_files(self.spark, self.landing_dir) if p not in done]
-
-    def apply(self, files: list[str], batch_id: int, commit: bool = True) -> str:
-        """Write one batch as a new attempt; with ``commit`` make it visible and refresh the marts."""
-        attempt = f"{batch_id:09d}-{uuid.uuid4().hex[:12]}"
+    def apply(self, files: list[str], commit: bool = True) -> str:
+        """Write one batch as a new attempt; ``commit`` makes all its tables visible at once."""
+        batch_id, attempt = self._new_attempt()
         bronze = land_reports(self.spark.read.parquet(*files))
-        silver = build_silver_attacks(bronze, build_weapon_reference(self.catalog), self.aliases)
-        month = F.trunc(F.to_date(F.nullif(F.col("event_date"), F.lit(""))), "month")
-        (
-            silver.withColumn(MONTH_PARTITION, month)
-            .withColumn(ATTEMPT, F.lit(attempt))
-            .write.mode("append")
-            .partitionBy(MONTH_PARTITION, ATTEMPT)
-            .parquet(self.path("silver_attacks"))
-        )
+        self._write(SILVER, build_silver_attacks(bronze, build_weapon_reference(self.catalog), self.aliases), attempt)
+        landed = self.spark.read.parquet(self.path(SILVER)).where(F.col(ATTEMPT) == attempt)
+        self._write(REGIONS, build_silver_attack_regions(landed.select(*SILVER_COLUMNS)), attempt)
+        if self._keeps_marts:
+            self._write_daily_marts(landed, attempt)
         if commit:
-            # Marts first, commit last: a crash in between re-applies the batch on restart,
-            # and the recomputed months come out the same.
-            if self.lookup is not None and self.centroids is not None:
-                self.refresh_daily_marts(attempt)
             self._commit(batch_id, attempt, files)
         return attempt
 
-    def refresh_daily_marts(self, attempt: str) -> None:
-        """Recompute the daily marts of the months a batch touched and replace those months.
+    @property
+    def _keeps_marts(self) -> bool:
+        return self.lookup is not None and self.centroids is not None
+
+    def _write_daily_marts(self, landed: DataFrame, attempt: str) -> None:
+        """Rebuild the daily marts for the dates that a batch touches.
 
-        A batch touches the months of its own rows and those of the earlier
-        versions that they replace, so a line that lands again under another
-        date leaves its old one. Which version of a line is current is decided
-        over all months, on keys alone. The rows of the touched months are then
-        written once, and all marts are built from them.
+        These are the dates of its own rows and of the earlier versions that they
+        replace, so a line that lands again under another date leaves its old one.
+        Which version of a line is current is decided on keys alone; the current
+        rows of the touched dates are then written once for all marts.
         """
-        _, _, attempts = self.committed_state()
-        visible = self._committed_versions("silver_attacks", [*attempts, attempt])
-        keys = list(LINEAGE_KEY)
-        landed = visible.where(F.col(ATTEMPT) == attempt).select(keys)
-        months = visible.join(landed, keys, "left_semi").where(F.col(MONTH_PARTITION).isNotNull()).select(MONTH_PARTITION).distinct()
         checkpoint_root(self.spark)
-        months = months.checkpoint()
-        newest = visible.groupBy(keys).agg(F.max(ATTEMPT).alias(ATTEMPT))
-        touched = visible.join(F.broadcast(months), MONTH_PARTITION, "left_semi")
-        current = touched.join(newest, [*keys, ATTEMPT], "left_semi").select(*SILVER_COLUMNS).checkpoint()
+        versions = self._versions(SILVER).unionByName(landed)
+        again = versions.join(landed.select(*LINEAGE_KEY), list(LINEAGE_KEY), "left_semi")
+        dates = again.where("event_date <> ''").select("event_date", MONTH_PARTITION).distinct().checkpoint()
+        touched = versions.join(dates, ["event_date", MONTH_PARTITION], "left_semi")
+        current = newest(touched, versions).select(*SILVER_COLUMNS).checkpoint()
+        self._write(TOUCHED_DATES, dates.select(F.to_date("event_date").alias("event_date")), attempt)
         for name, build in DAILY_MART_BUILDERS.items():
-            mart = build(current, self.lookup, self.centroids).withColumn(MONTH_PARTITION, F.trunc("event_date", "month"))
-            # A row without a date marks each touched month, so that a month left without data is replaced as well.
-            (
-                mart.unionByName(months, allowMissingColumns=True)
-                .repartition(MONTH_PARTITION)
-                .sortWithinPartitions("event_date")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(MONTH_PARTITION)
-                .parquet(self.path(f"daily/{name}"))
-            )
-
-    def compact(self) -> str | None:
-        """Rewrite the current silver rows as one new attempt that supersedes all visible ones.
-
-        After compaction every key has one stored version, so reading the
-        current silver needs no choice between versions of earlier batches.
-        Older attempt folders stay on storage but are no longer read.
+            self._write(f"daily/{name}", build(current, self.lookup, self.centroids), attempt)
+
+    def compact(self) -> None:
+        """Rewrite the current state as one new attempt, so that readers need not choose between versions.
+
+        Older attempts stay on storage but are no longer read.
         """
-        next_id, _, attempts = self.committed_state()
-        if not attempts:
-            return None
-        attempt = f"{next_id:09d}-compact-{uuid.uuid4().hex[:12]}"
-        month = F.trunc(F.to_date(F.nullif(F.col("event_date"), F.lit(""))), "month")
-        (
-            self.silver()
-            .withColumn(MONTH_PARTITION, month)
-            .withColumn(ATTEMPT, F.lit(attempt))
-            .write.mode("append")
-            .partitionBy(MONTH_PARTITION, ATTEMPT)
-            .parquet(self.path("silver_attacks"))
-        )
-        self._commit(next_id, attempt, [], supersedes=attempts)
-        return attempt
+        if not path_exists(self.spark, self.commits_path):
+            return
+        batch_id, attempt = self._new_attempt()
+        self._write(SILVER, self.silver(), attempt)
+        self._write(REGIONS, self.silver_regions(), attempt)
+        if self._keeps_marts:
+            self._write(TOUCHED_DATES, self._versions(TOUCHED_DATES).select("event_date").distinct(), attempt)
+            for name in DAILY_MART_BUILDERS:
+                self._write(f"daily/{name}", self.daily_mart(name), attempt)
+        self._commit(batch_id, attempt, [], compaction=True)
 
     def run(self, files_per_batch: int = 4, stop_after: int | None = None) -> int:
         """Apply all pending files in batches, oldest first; returns the number of batches applied."""
-        next_id, _, _ = self.committed_state()
-        files = self.pending()
         applied = 0
-        for start in range(0, len(files), files_per_batch):
-            if stop_after is not None and applied >= stop_after:
-                break
-            self.apply(files[start : start + files_per_batch], next_id + applied)
+        while applied != stop_after and (files := self.pending(files_per_batch)):
+            self.apply(files)
             applied += 1
         return applied
 
 
-def latest(versions: DataFrame) -> DataFrame:
-    """Per lineage key, the version written by the latest batch (attempts sort by batch id)."""
-    w = Window.partitionBy(*LINEAGE_KEY).orderBy(F.desc(ATTEMPT))
-    return versions.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
+def newest(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Of ``rows``, those that belong to the latest of all ``versions`` of their report line.
 
+    Attempts sort by batch. Only the keys of the versions are gathered.
+    """
+    renamed = [F.col(k).alias(f"latest_{k}") for k in LINEAGE_KEY]
+    latest = versions.groupBy(*renamed).agg(F.max(ATTEMPT).alias("latest_attempt"))
+    same_line = [F.col(k).eqNullSafe(F.col(f"latest_{k}")) for k in LINEAGE_KEY]
+    return rows.join(latest, [*same_line, F.col(ATTEMPT) == F.col("latest_attempt")], "left_semi")

@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from salvo.operators.silver import SILVER_COLUMNS, build_silver_attacks
+from salvo.operators.silver import SILVER_COLUMNS, build_silver_attack_regions, build_silver_attacks
 from salvo.plans import marts
 from salvo.sources.bronze import REPORT_COLUMNS, land_reports
 from salvo.streaming import daily as stream_daily
@@ -135,16 +135,15 @@ def test_incremental_upsert_and_resume(spark, landing, dims, batch_silver):
     aliases, catalog = dims
     loader = IncrementalLoader(spark, landing, folder("inc"), catalog, aliases)
     assert loader.run(files_per_batch=1, stop_after=1) == 1
-    next_id, _, _ = loader.committed_state()
-    loader.apply(loader.pending()[:1], next_id, commit=False)  # stopped mid-batch: written, not committed
+    loader.apply(loader.pending()[:1], commit=False)  # stopped mid-batch: written, not committed
     assert loader.silver().count() == 3
     assert loader.run(files_per_batch=1) == 3
     assert loader.pending() == []
-    assert same_rows(loader.silver(), batch_silver)
+    regions = build_silver_attack_regions(batch_silver)
+    assert same_rows(loader.silver(), batch_silver) and same_rows(loader.silver_regions(), regions)
     loader.compact()
-    _, _, visible = loader.committed_state()
-    assert len(visible) == 1
-    assert same_rows(loader.silver(), batch_silver)
+    assert loader.visible_attempts().count() == 1
+    assert same_rows(loader.silver(), batch_silver) and same_rows(loader.silver_regions(), regions)
 
 
 def test_a_file_with_an_old_landing_time_still_counts(spark, dims):
@@ -155,7 +154,7 @@ def test_a_file_with_an_old_landing_time_still_counts(spark, dims):
     assert out.count() == 3
 
 
-def test_a_line_that_lands_again_under_another_date_leaves_the_old_one(spark, dims):
+def test_a_batch_replaces_only_the_dates_it_touches(spark, dims):
     aliases, catalog = dims
     lookup = spark.createDataFrame(
         [("Sevran", "Sevran", "south", 1.0, 2.0, 1.0, 2.0, "city", "city")],
@@ -164,10 +163,22 @@ def test_a_line_that_lands_again_under_another_date_leaves_the_old_one(spark, di
     )
     centroids = spark.createDataFrame([("south", 1.0, 2.0)], "area_macro string, lat double, lon double")
     at = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
-    days = ("2025-01-09", "2025-03-02")
+    days = ("2025-01-09", "2025-01-20", "2025-03-02")
     files = [[line("a.csv", 1, at, day, "Bolt-3", "Sevran", "1", "0")] for day in days]
+    files[0].append(line("a.csv", 2, at, "2025-01-05", "Bolt-3", "Sevran", "1", "0"))
     loader = IncrementalLoader(spark, land(files), folder("inc"), catalog, aliases, lookup, centroids)
-    for day in days:
+
+    def dates(name):
+        return sorted(str(r["event_date"]) for r in loader.daily_mart(name).collect())
+
+    for step, day in enumerate(days):
+        if step == 1:
+            loader.apply(loader.pending(1), commit=False)  # stopped before its commit: nothing of it shows
+            assert dates("region_daily") == ["2025-01-05", days[0]]
         assert loader.run(files_per_batch=1, stop_after=1) == 1
-        for name in ("weapon_model_daily", "region_daily"):
-            assert [str(r["event_date"]) for r in loader.daily_mart(name).collect()] == [day]
+        # The line leaves its old date; the other line's date stays.
+        assert dates("weapon_model_daily") == dates("region_daily") == ["2025-01-05", day]
+    rebuilt = spark.read.parquet(loader.path("touched_dates")).where("event_date = '2025-01-05'")
+    assert rebuilt.count() == 1
+    loader.compact()
+    assert dates("region_daily") == ["2025-01-05", days[-1]]
