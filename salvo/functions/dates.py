@@ -28,6 +28,12 @@ def event_date_text(col: Column | str) -> Column:
     )
 
 
+def report_time(col: Column | str) -> Column:
+    """The wall-clock time of a report time text (a date alone is midnight), null when unreadable."""
+    text = clean(col)
+    return F.when(text.rlike(EVENT_TIME_SHAPE), text.try_cast("timestamp_ntz"))
+
+
 def to_event_date(col: Column | str) -> Column:
     """Silver event_date text ('' = undated) to a DATE, null when blank."""
     c = F.col(col) if isinstance(col, str) else col

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salvo.operators import quality
 from salvo.operators.silver import REGION_COLUMNS, SILVER_COLUMNS
-from salvo.plans import analysis, approx, classify, daily, explore, marts, pipeline, places, ranges, stored
+from salvo.plans import analysis, approx, classify, daily, events, explore, marts, pipeline, places, ranges, stored
 from salvo.plans.analysis import DailyMarts, periods
 from salvo.plans.layers import Silver, folder_identity, silver_from_folder
 from salvo.session import run_folder
@@ -583,6 +583,11 @@ def launch_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.launch_corridors(s.attacks, s.lookup)
 
 
+def strike_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strikes with all their reports merged, so that none is counted once per report."""
+    return events.strike_events(silver_from_folder(spark, data_dir).attacks)
+
+
 def region_mapping_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contradictions and gaps of the place dictionaries with the reports they affect."""
     s = silver_from_folder(spark, data_dir)
