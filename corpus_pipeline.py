@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salvo.llm import decontaminate, language_mix, mixing, sharding, simhash
-from salvo.llm.common import documents, stored
+from salvo.llm.common import documents
+from salvo.session import stored
 from salvo.sources.tables import read_table
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from salvo.session import run_folder
 from salvo.sources.tables import read_table
 
 WORD_SPACE = b" \t\n\x0b\x0c\r"
@@ -28,17 +27,6 @@ def text_udf(function: Callable, returns: DataType | str) -> Callable[..., Colum
     return F.udf(function, returns).asNondeterministic()
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    Later steps then start from files that survive lost executors, and what
-    ``df`` was computed from is not computed again.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def words_of(text: str | None) -> list[bytes]:
     """Words between ASCII white space, as UTF-8."""
     return text.encode().split() if text else []

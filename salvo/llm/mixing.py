@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salvo.llm.common import documents, stored, text_udf, words_of
+from salvo.llm.common import documents, text_udf, words_of
+from salvo.session import stored
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5

@@ -8,7 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salvo.llm.common import documents, stored
+from salvo.llm.common import documents
+from salvo.session import stored
 
 SHARDS = 40
 ROW_OVERHEAD = 16

@@ -10,8 +10,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salvo.llm.common import documents, stored, text_udf, words_of
-from salvo.llm.components import component_labels
+from salvo.llm.common import documents, text_udf, words_of
+from salvo.operators.components import component_labels
+from salvo.session import stored
 
 FINGERPRINT_BYTES = 8
 SHINGLE_WORDS = 3
