@@ -1,4 +1,4 @@
-"""Secrets in documents, and which of them belong to one owner only."""
+"""Secrets in documents, and which of them are credentials of their owner rather than widely copied examples."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ MATCHES = "array<struct<start:bigint,order:int,end:bigint,kind:string,value:stri
 LIVE = "live"
 STEP = 1000
 WIDELY_COPIED_OWNERS = 3
+WIDELY_COPIED_REPOSITORIES = 10
 LEAST_DISTINCT_CHARACTERS = 6
 PLACEHOLDER = "(?i)example|sample|dummy|placeholder|changeme|change_me|your|test|xxxx|1234567|abcdef|fake"
 
@@ -78,14 +79,24 @@ def value_ownership(found: DataFrame) -> DataFrame:
     return by_owner.groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
 
 
+def widely_copied() -> Column:
+    """Whether a value is common property, such as an example from a manual.
+
+    Three owners do not share a credential. One owner, or two of which one copied
+    the other's files, may keep it in a few repositories, but not in ten.
+    """
+    return (F.col("owners") >= WIDELY_COPIED_OWNERS) | (F.col("repositories") >= WIDELY_COPIED_REPOSITORIES)
+
+
 def scan_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
     """Secrets of every document, with a corpus-wide verdict on each.
 
     Returns ``doc_id``, ``found`` (all matches in order of position), ``live``
-    (spans of values that look real and that only one owner has) and ``n_copied``
-    (matches whose value at least three owners have, such as examples from
-    manuals). A null text has no matches, a null owner is one more owner, and
-    repeated rows each get the same result. Values are kept only as hashes.
+    (spans of values that look real and are not widely copied) and ``n_copied``
+    (matches whose value is widely copied: at least three owners or ten
+    repositories have it). A null text has no matches, a null owner is one more
+    owner, and repeated rows each get the same result. Values are kept only as
+    hashes.
     """
     text = F.coalesce("text", F.lit(""))
     spans = F.array_sort(F.concat(*(matches(text, k) for k in range(len(KINDS)))))
@@ -115,12 +126,11 @@ def scan_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFram
         "row_key", "owner", "repository", "m.*"
     )
     owners = value_ownership(one_each.select("value_hash", "owner", "repository"))
-    telling = owners.where((F.col("owners") == 1) | (F.col("owners") >= WIDELY_COPIED_OWNERS))
-    judged = one_each.join(telling, "value_hash").where("looks_live or owners > 1")
-    live = F.when(F.col("owners") == 1, F.struct("value_start", "end"))
+    judged = one_each.join(owners.select("value_hash", widely_copied().alias("copied")), "value_hash").where("looks_live or copied")
+    live = F.when(~F.col("copied"), F.struct("value_start", "end"))
     per_row = judged.groupBy("row_key").agg(
         F.array_sort(F.collect_set(live)).alias("live"),
-        F.size(F.collect_set(F.when(F.col("owners") > 1, F.struct("start", "order")))).alias("n_copied"),
+        F.size(F.collect_set(F.when(F.col("copied"), F.struct("start", "order")))).alias("n_copied"),
     )
     nothing = F.array().cast("array<struct<value_start:bigint,end:bigint>>")
     return scanned.join(per_row, "row_key", "left").select(
@@ -136,7 +146,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document; each source counts as an owner and each document as a repository of it.
 
     ``spans`` lists the matches and, as kind ``live``, the values that look real
-    and belong to one source only.
+    and are not widely copied.
     """
     found = scan_secrets(documents(spark, folder), F.col("source"), F.col("doc_id"))
 

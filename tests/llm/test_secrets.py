@@ -68,6 +68,15 @@ def test_only_values_of_one_owner_are_live(found):
     assert found[10]["n_live"] == 2500
 
 
+def test_every_value_is_judged_by_owners_and_repositories(spark):
+    shared, example, few = OWN, COPIED, "h3Jm6qRt8vWz"
+    rows = [(1, f"token:{shared}", "a"), (2, f"token:{shared}", "b")]
+    rows += [(10 + i, f"token:{example}", "a") for i in range(10)] + [(30 + i, f"token:{few}", "a") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r["doc_id"]: (len(r["live"]), r["n_copied"]) for r in secrets.scan_secrets(docs, F.col("source"), F.col("doc_id")).collect()}
+    assert got == {i: (0, 1) if 10 <= i < 20 else (1, 0) for i, _, _ in rows}
+
+
 def test_empty_table_and_repeated_rows(corpus, no_documents):
     assert secrets.scan_secrets(no_documents, F.col("source"), F.col("doc_id")).count() == 0
     assert secrets.scan_secrets(corpus.unionByName(corpus), F.col("source"), F.col("doc_id")).count() == 2 * corpus.count()
