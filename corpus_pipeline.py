@@ -11,7 +11,7 @@ from salvo.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable main language."""
+    """Drop documents that are not in known languages, one or several."""
     return language_mix.in_a_known_language(docs)
 
 

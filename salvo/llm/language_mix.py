@@ -61,6 +61,19 @@ class LanguageModel:
             likelihood = more
         return best
 
+    def recognises(self, text: str | None, least_share: float) -> bool:
+        """Whether the known languages make up at least ``least_share`` of the text.
+
+        One language with that share is enough. A text in several languages counts
+        if at least that part of its trigrams is more frequent in one of them than in
+        random text: shares always add up to one, also where most of a text is unknown.
+        """
+        shares = self.infer(text)
+        if not shares or max(shares.values()) >= least_share:
+            return bool(shares)
+        found = self.chances[[self.languages.index(k) for k in shares]]
+        return bool((found.max(axis=0)[ngram_buckets(text)] > 1 / BUCKETS).mean() >= least_share)
+
 
 def _expectation_maximisation(chances: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
     """Mixture weights of the distributions, and the log-likelihood they reach."""
@@ -114,9 +127,10 @@ def main_language() -> tuple[Column, Column]:
 
 
 def in_a_known_language(docs: DataFrame, least_share: float = 0.5) -> DataFrame:
-    """The documents of which one known language makes up at least ``least_share``; the others have no usable language."""
-    model = learn_languages(docs.where(~held_out()))
-    return with_languages(docs, model).where(main_language()[1] >= least_share).select("row.*")
+    """The documents of which known languages, one or several, make up at least ``least_share``; the others have no usable language."""
+    model = docs.sparkSession.sparkContext.broadcast(learn_languages(docs.where(~held_out())))
+    recognised = text_udf(lambda text: model.value.recognises(text, least_share), "boolean")
+    return docs.where(recognised("text"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

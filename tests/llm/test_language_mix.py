@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from salvo.llm import language_mix
 def speak():
     """Two invented languages with syllables of their own."""
     rng = random.Random(6)
-    syllables = {"aa": ["lo", "mi", "ra", "te"], "bb": ["kru", "gz", "ört", "pf"]}
+    syllables = {"aa": ["lo", "mi", "ra", "te"], "bb": ["kru", "gz", "ört", "pf"], "cc": ["shu", "ynn", "ve", "dox"]}
     return lambda lang, n: " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(n))
 
 
@@ -44,6 +45,28 @@ def test_texts_without_letters(model, corpus, no_documents):
     assert language_mix.in_a_known_language(no_documents).count() == 0
 
 
+def test_clean_texts_in_three_languages_stay(spark, speak):
+    rows = [(i, speak(lang, 50), lang) for i in range(60) for lang in ("aa", "bb", "cc")]
+    notice = f"{speak('aa', 40)}. {speak('bb', 30)}. {speak('cc', 30)}."
+    rows += [(1000, notice, None), (1001, "12 34", None), (1002, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    shares = language_mix.learn_languages(docs).infer(notice)
+    assert len(shares) == 3 and max(shares.values()) < 0.5
+    kept = language_mix.in_a_known_language(docs)
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.where("doc_id >= 1000").collect()} == {1000}
+
+
+def test_a_mostly_unknown_text_is_not_recognised_by_bits_of_three_languages(speak):
+    counts = {lang: np.bincount(language_mix.ngram_buckets(speak(lang, 3000)), minlength=language_mix.BUCKETS) for lang in ("aa", "bb", "cc")}
+    model = language_mix.LanguageModel({lang: n * 50_000 / n.sum() for lang, n in counts.items()})
+    known = " ".join(speak(lang, 15) for lang in counts)
+    rng = random.Random(8)
+    unknown = " ".join("".join(rng.choices("αβγδεζηθικλμνξο", k=6)) for _ in range(100))
+    assert max(model.infer(f"{known} {unknown}").values()) < 0.5
+    assert model.recognises(known, 0.5) and not model.recognises(f"{known} {unknown}", 0.5)
+
+
 def test_held_out_accuracy(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     found = language_mix.document_languages(spark, folder).where("held_out")
