@@ -67,18 +67,19 @@ def shard_documents(docs: DataFrame, size: Column, group: Column, shards: int =
     between buckets into ``shards`` runs whose largest is as small as possible.
     Rows of one group stay together, unless the group alone outweighs an average
     shard: such a group is dealt into 1,023 parts by doc_id, so a text that makes
-    up a third of the corpus is spread evenly. The driver sees only the bucket
+    up a third of the corpus is spread evenly. A group of many small rows stays in
+    its shard, but its slots are counted in pieces by doc_id, so no task has to
+    sort them all. The driver sees only the bucket
     sizes, whose number does not depend on the corpus.
 
-    Null texts form a group of their own, ties go by doc_id, repeated rows get a
-    slot each, and columns named ``shard`` or ``slot`` are replaced. With fewer
+    Null texts form a group of their own, repeated rows get a slot each, and columns named ``shard`` or ``slot`` are replaced. With fewer
     groups than shards some shards stay empty.
     """
     columns = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     keyed = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), size.cast("long").alias("size"), F.xxhash64(group).alias("group")
     ).withColumn("bucket", F.pmod("group", F.lit(BUCKETS)))
-    sizes = keyed.groupBy("bucket").agg(F.sum("size").alias("size")).collect()
+    sizes = keyed.groupBy("bucket").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
     average = sum(r["size"] for r in sizes) / shards
     heavy = [r["bucket"] for r in sizes if r["size"] > average]
     split = []
@@ -86,19 +87,22 @@ def shard_documents(docs: DataFrame, size: Column, group: Column, shards: int =
         groups = keyed.where(F.col("bucket").isin(heavy)).groupBy("group").agg(F.sum("size").alias("size"))
         split = [r["group"] for r in groups.where(F.col("size") > average).collect()]
     part = F.when(F.col("group").isin(split), 1 + F.pmod(F.xxhash64("row.doc_id"), F.lit(PARTS - 1))).otherwise(F.lit(0))
-    keyed = keyed.withColumn("unit", F.col("bucket") * PARTS + part)
+    average_rows = sum(r["rows"] for r in sizes) / shards
+    crowded = [r["bucket"] for r in sizes if r["rows"] > average_rows]
+    piece = F.when(F.col("bucket").isin(crowded) & (part == 0), F.pmod(F.xxhash64("row.doc_id"), F.lit(PARTS))).otherwise(F.lit(0))
+    keyed = keyed.withColumn("unit", F.col("bucket") * PARTS + part).withColumn("piece", piece)
 
-    units = stored(keyed.groupBy("unit").agg(F.sum("size").alias("size"), F.count("*").alias("rows")), "shard-units")
-    ordered = sorted(units.select("unit", "size").collect())
+    pieces = stored(keyed.groupBy("unit", "piece").agg(F.sum("size").alias("size"), F.count("*").alias("rows")), "shard-pieces")
+    ordered = sorted(pieces.groupBy("unit").agg(F.sum("size").alias("size")).collect())
     starts = [ordered[i]["unit"] if i < len(ordered) else BUCKETS * PARTS for i in minimax_cuts([r["size"] for r in ordered], shards)]
     started = F.filter(F.array(*map(F.lit, starts)).cast("array<bigint>"), lambda start: start <= F.col("unit"))
-    earlier = Window.partitionBy("shard").orderBy("unit").rowsBetween(Window.unboundedPreceding, -1)
-    places = units.withColumn("shard", F.size(started)).select(
-        "unit", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("first_slot")
+    earlier = Window.partitionBy("shard").orderBy("unit", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    places = pieces.withColumn("shard", F.size(started)).select(
+        "unit", "piece", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("first_slot")
     )
-    within = Window.partitionBy("unit").orderBy("row.doc_id", "group")
+    within = Window.partitionBy("unit", "piece").orderBy("row.doc_id", "group")
     return (
-        keyed.join(F.broadcast(places), "unit")
+        keyed.join(F.broadcast(places), ["unit", "piece"])
         .withColumn("slot", F.col("first_slot") + F.row_number().over(within) - 1)
         .select("row.*", "shard", "slot")
     )

@@ -49,5 +49,22 @@ def test_a_text_that_makes_up_most_rows_is_spread(spark):
     assert len(sizes) == 10 and max(sizes.values()) < 1.05 * min(sizes.values())
 
 
+def test_many_small_rows_of_one_text_are_numbered_in_several_tasks(spark):
+    text = F.when(F.col("id") % 3 > 0, F.rpad(F.col("id").cast("string"), 2000, "x"))
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        rows = sharding.shard_documents(docs, sharding.text_size(), F.col("text"), 10).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert max(Counter(r["task"] for r in rows).values()) < len(rows) / 4
+    assert len({r["shard"] for r in rows if r["text"] is None}) == 1
+    slots = defaultdict(list)
+    for r in rows:
+        slots[r["shard"]].append(r["slot"])
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_empty_table(no_documents):
     assert placed(no_documents) == []
