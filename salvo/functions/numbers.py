@@ -39,7 +39,7 @@ def to_count(text: Column | str) -> Column:
 def has_tiny_fraction(text: Column | str) -> Column:
     """Whether a number has a fraction that its exact decimal value may have rounded away."""
     approximate = _c(text).try_cast("double")
-    return _c(text).rlike(r"^[+-]?[0-9]*[.][0-9]*[1-9]0*$") | (approximate != F.floor(approximate))
+    return _c(text).rlike(r"^[+-]?[0-9]*[.][0-9]*[1-9]0*$") | (approximate % 1 != 0)
 
 
 def count_reject_reason(text: Column | str, parsed: Column | str) -> Column:
@@ -51,6 +51,6 @@ def count_reject_reason(text: Column | str, parsed: Column | str) -> Column:
     value = number_value(t)
     return (
         F.when((t == "") | p.isNotNull(), F.lit(None).cast("string"))
-        .when(value.isNotNull() & ((value != F.floor(value)) | has_tiny_fraction(t)), F.lit("fraction"))
+        .when(value.isNotNull() & ((value % 1 != 0) | has_tiny_fraction(t)), F.lit("fraction"))
         .otherwise(F.lit("not_a_number"))
     )

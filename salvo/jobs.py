@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salvo.operators import quality
 from salvo.operators.silver import REGION_COLUMNS, SILVER_COLUMNS
-from salvo.plans import analysis, approx, classify, daily, events, explore, marts, pipeline, places, ranges, stored
+from salvo.plans import analysis, approx, classify, daily, events, explore, marts, pipeline, places, ranges, releases, stored
 from salvo.plans.analysis import DailyMarts, periods
 from salvo.plans.layers import Silver, folder_identity, silver_from_folder
 from salvo.session import run_folder
@@ -30,6 +30,10 @@ from salvo.sources.tables import Inputs
 REPORT_START = dt.date(2025, 7, 1)
 REPORT_END = dt.date(2025, 9, 30)
 
+# Default range and past moment of the report that shows what was known then.
+HISTORY_START, HISTORY_END = dt.date(2023, 1, 1), dt.date(2024, 12, 31)
+KNOWN_AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
 # Columns shown first when a job returns a wide table: the exploded fact's key facts,
 # and what a map needs of a region row.
 REGION_SUMMARY_COLUMNS = (
@@ -118,6 +122,9 @@ _STORED: dict[tuple, StoredMarts] = {}
 
 
 def _marts(spark: SparkSession, data_dir: str) -> DailyMarts:
+    """Daily marts of a folder: those of its latest release if it has any, else built from its raw tables."""
+    if release := releases.Releases(spark, data_dir).latest():
+        return release.daily_marts()
     key = (spark.sparkContext.applicationId, id(spark), data_dir, folder_identity(spark, data_dir))
     if key not in _STORED:
         _STORED[key] = StoredMarts(silver_from_folder(spark, data_dir))
@@ -594,10 +601,27 @@ def region_mapping_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.region_mapping_check(s.regions, s.inputs.aliases, s.lookup, s.centroids)
 
 
+def publish_release(spark: SparkSession, data_dir: str, warehouse: str) -> releases.Release:
+    """Refresh everything from the raw tables into a new release below ``warehouse``.
+
+    Range and comparison jobs take that folder in place of the raw tables, in any later application.
+    """
+    return releases.build_release(releases.Releases(spark, warehouse), Inputs(spark, data_dir))
+
+
 def stored_range_report(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """A date range answered in a new session, from what a refresh stored."""
-    _refresh(spark, data_dir)
-    return stored.range_report(spark.newSession(), start, end)
+    warehouse = run_folder(spark, "warehouse")
+    publish_release(spark, data_dir, warehouse)
+    release = releases.Releases(spark.newSession(), warehouse).latest()
+    release.open_views()
+    return stored.range_report(release.table, start, end)
+
+
+def report_as_of(spark: SparkSession, data_dir: str, start=HISTORY_START, end=HISTORY_END, moment=KNOWN_AT) -> DataFrame:
+    """A date range as it was reported at a past moment, next to today's figures."""
+    release = publish_release(spark, data_dir, run_folder(spark, "warehouse"))
+    return releases.report_as_of(release, start, end, moment)
 
 
 def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:

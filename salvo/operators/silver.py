@@ -97,18 +97,18 @@ _PLAIN_TEXT = (
 )
 
 
-def clean_reports(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
+def clean_reports(bronze: DataFrame, aliases: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Row-wise part of the silver build: cleaning, parsing and target resolution.
 
     Everything happens inside the row: no join, no shuffle, and streams can
     use it as well. Keeps the area list as an array column for the exploded
-    fact.
+    fact, and the bronze columns named in ``keep`` as they are.
     """
     missing = [c for c in (*LINEAGE_KEY, *REPORT_COLUMNS) if c not in bronze.columns]
     if missing:
         raise ValueError(f"report rows lack columns: {missing}")
     first, second, third, fourth = _cleaning_expressions(bronze.sparkSession, alias_maps(aliases))
-    return bronze.select(*first).select(*second).select(*third).select(*fourth)
+    return bronze.select(*first, *keep).select(*second, *keep).select(*third, *keep).select(*fourth, *keep)
 
 
 _KEPT = ("source_file", "source_row_number", "event_date", "weapon_model", "weapon_model_key", *_PLAIN_TEXT, *COUNT_COLUMNS)

@@ -247,14 +247,15 @@ DRIVERS_CTE = f"""
 {macros_cte('ap', CMP).strip()},
 cat_c AS (SELECT weapon_category AS name, sum(launched_total) AS v FROM mc GROUP BY 1),
 cat_p AS (SELECT weapon_category AS name, sum(launched_total) AS v FROM mp GROUP BY 1),
+macro_c AS (SELECT area_macro AS name, sum(launched_total) AS v FROM ac GROUP BY 1),
+macro_p AS (SELECT area_macro AS name, sum(launched_total) AS v FROM ap GROUP BY 1),
 drivers AS (
     SELECT 'Weapon category' AS driver_group, coalesce(c.name, p.name, 'Unknown') AS driver_name,
         CAST(coalesce(c.v, 0) AS DOUBLE) AS current_total, CAST(coalesce(p.v, 0) AS DOUBLE) AS comparison_total
     FROM cat_c c FULL OUTER JOIN cat_p p ON c.name = p.name
     UNION ALL
-    SELECT 'Area macro', coalesce(c.area_macro, p.area_macro, 'Unknown'),
-        CAST(coalesce(c.launched_total, 0) AS DOUBLE), CAST(coalesce(p.launched_total, 0) AS DOUBLE)
-    FROM ac c FULL OUTER JOIN ap p ON c.area_macro = p.area_macro
+    SELECT 'Area macro', coalesce(c.name, p.name, 'Unknown'), CAST(coalesce(c.v, 0) AS DOUBLE), CAST(coalesce(p.v, 0) AS DOUBLE)
+    FROM macro_c c FULL OUTER JOIN macro_p p ON c.name = p.name
 ),
 drivers2 AS (SELECT *, round_even(current_total - comparison_total, 2) AS delta FROM drivers)
 """

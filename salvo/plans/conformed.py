@@ -142,24 +142,25 @@ def area_rows(df: DataFrame, lookup: DataFrame) -> DataFrame:
     return df if "first_v" in df.columns else region_cube(df, lookup)
 
 
-def fact_cube(silver: DataFrame) -> DataFrame:
+def fact_cube(silver: DataFrame, *more: str) -> DataFrame:
     """Silver pre-aggregated to the grain every fact mart needs (sums per dimension combination).
 
     One pass over silver with map-side combine; the cube is bounded by the
     product of the dimension cardinalities (dates x models x macros), not by
-    the number of reports, and every fact mart is an aggregate of it.
+    the number of reports, and every fact mart is an aggregate of it. ``more`` names
+    further columns to keep apart.
     """
     return (
         conformed(silver)
-        .groupBy(*FACT_CUBE_DIMENSIONS)
+        .groupBy(*FACT_CUBE_DIMENSIONS, *more)
         .agg(*[F.sum(m).alias(m) for m in FACT_MEASURES])
     )
 
 
-def region_cube(silver: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Exploded region rows pre-aggregated per (date, reporting region, listed area)."""
+def region_cube(silver: DataFrame, lookup: DataFrame, *more: str) -> DataFrame:
+    """Exploded region rows pre-aggregated per (date, reporting region, listed area) and the columns in ``more``."""
     return (
         region_rows(silver, lookup)
-        .groupBy(*REGION_CUBE_DIMENSIONS)
+        .groupBy(*REGION_CUBE_DIMENSIONS, *more)
         .agg(*[F.sum(m).alias(m) for m in REGION_MEASURES])
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +17,16 @@ OVERVIEW_TOTALS = ("total_attack_rows", "total_launched", "total_destroyed")
 REGION_TOTALS = ("exploded_region_rows", "launched_total_exploded", "destroyed_total_exploded")
 
 
-def range_report(spark: SparkSession, start: ranges.DateLike, end: ranges.DateLike) -> DataFrame:
+def range_report(table: Callable[[str], DataFrame], start: ranges.DateLike, end: ranges.DateLike) -> DataFrame:
     """Headline, models, types, areas, directions and regions of a date range in one listing.
 
-    Reads only tables of the catalog, so it works in any session after a
-    refresh and shows the latest one. Regions have their allocated totals.
+    ``table`` gives a stored mart by name: ``spark.table`` for those in the catalog of a
+    session, or the tables of a release. Regions have their allocated totals.
     """
-    days, models = spark.table("mart_daily_activity"), spark.table("daily.mart_weapon_model_daily")
-    regions, lookup = spark.table("daily.mart_region_daily"), spark.table(STORED_LOOKUP)
-    macros, types = spark.table("daily.mart_area_macro_daily"), spark.table("daily.mart_weapon_type_daily")
-    directions = ranges.range_directional(regions, lookup, spark.table(STORED_CENTROIDS), start, end)
+    days, models = table("mart_daily_activity"), table("daily.mart_weapon_model_daily")
+    regions, lookup = table("daily.mart_region_daily"), table(STORED_LOOKUP)
+    macros, types = table("daily.mart_area_macro_daily"), table("daily.mart_weapon_type_daily")
+    directions = ranges.range_directional(regions, lookup, table(STORED_CENTROIDS), start, end)
 
     def section(name: str, rows: DataFrame, label: Column, detail: Column, totals: tuple = MART_TOTALS, share: str = "launched_share_pct"):
         return rows.select(

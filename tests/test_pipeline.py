@@ -103,13 +103,13 @@ def test_other_sessions_answer_ranges_from_stored_tables(spark, refreshed, sf001
 
     other = spark.newSession()
     assert other.table("vw_dashboard_overview").count() == 1
-    rows = {s: [r for r in range_report(other, "2025-07-01", "2025-09-30").collect() if r["section"] == s] for s in ("overview", "direction", "region")}
+    rows = {s: [r for r in range_report(other.table, "2025-07-01", "2025-09-30").collect() if r["section"] == s] for s in ("overview", "direction", "region")}
     overview = jobs.range_overview(spark, sf001).first()
     assert [(r["attack_rows"], r["launched_total"]) for r in rows["overview"]] == [(overview["total_attack_rows"], overview["total_launched"])]
     regions = {r["reporting_region"]: r["launched_total_allocated"] for r in jobs.range_region_map(spark, sf001).collect()}
     assert {r["name"]: r["launched_total"] for r in rows["region"]} == regions
     assert {r["name"] for r in rows["direction"]} == {r["area_macro"] for r in jobs.range_directional(spark, sf001).collect()}
-    empty = range_report(other, "1990-01-01", "1990-01-02").collect()
+    empty = range_report(other.table, "1990-01-01", "1990-01-02").collect()
     assert [tuple(r) for r in empty] == [("overview", "all", "", 0, 0.0, 0.0, None)]
 
 
