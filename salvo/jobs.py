@@ -18,10 +18,29 @@ from pyspark.sql import functions as F
 
 from salvo.operators import quality
 from salvo.operators.silver import REGION_COLUMNS, SILVER_COLUMNS
-from salvo.plans import analysis, approx, classify, daily, events, explore, marts, pipeline, places, ranges, releases, stored
+from salvo.plans import (
+    analysis,
+    approx,
+    classify,
+    costs,
+    daily,
+    events,
+    explore,
+    marts,
+    phases,
+    pipeline,
+    pivots,
+    places,
+    profiles,
+    ranges,
+    releases,
+    repairs,
+    stored,
+)
 from salvo.plans.analysis import DailyMarts, periods
 from salvo.plans.layers import Silver, folder_identity, silver_from_folder
 from salvo.session import run_folder
+from salvo.session import stored as stored_copy
 from salvo.sources.bronze import land_reports
 from salvo.sources.tables import Inputs
 
@@ -32,6 +51,7 @@ REPORT_END = dt.date(2025, 9, 30)
 
 # Default range and past moment of the report that shows what was known then.
 HISTORY_START, HISTORY_END = dt.date(2023, 1, 1), dt.date(2024, 12, 31)
+PHASES_END = dt.date(2025, 12, 31)
 KNOWN_AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 # Columns shown first when a job returns a wide table: the exploded fact's key facts,
@@ -628,3 +648,36 @@ def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every mart that a refresh stored adds up to the stored silver rows."""
     silver = _refresh(spark, data_dir).silver
     return stored.warehouse_audit(spark, silver.attacks, silver.regions)
+
+
+def place_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known places that unresolved target texts may mean, with the reports affected."""
+    s = silver_from_folder(spark, data_dir)
+    return repairs.place_repairs(s.regions, s.inputs.aliases, s.lookup)
+
+
+def activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every subtotal of strike activity by period, macro area and weapon category."""
+    return pivots.activity_cube(silver_from_folder(spark, data_dir).attacks)
+
+
+def region_phases(spark: SparkSession, data_dir: str, start=HISTORY_START, end=PHASES_END) -> DataFrame:
+    """When attacks on each region surged, eased or stopped."""
+    return phases.region_phases(_marts(spark, data_dir).region_daily, start, end)
+
+
+def range_size_profile(spark: SparkSession, data_dir: str, asked=None) -> DataFrame:
+    """Typical strike size and variety of models of each range: by default all runs of quarters from 2023 to 2025."""
+    summaries = stored_copy(profiles.size_summaries(silver_from_folder(spark, data_dir).attacks), "size-summaries")
+    return profiles.range_size_profile(summaries, asked or profiles.quarter_runs(2023, 2025))
+
+
+def recent_days_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected final launches of the latest four weeks."""
+    return quality.recent_days_estimate(land_reports(Inputs(spark, data_dir).reports))
+
+
+def launch_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of launched and destroyed weapons per month and category."""
+    s = silver_from_folder(spark, data_dir)
+    return costs.launch_cost(s.attacks, s.reference)

@@ -235,3 +235,34 @@ def restated_days(landed: DataFrame) -> DataFrame:
         "settled_at",
         F.date_diff(utc_date("settled_at"), "event_date").cast("bigint").alias("settled_after_days"),
     )
+
+
+def recent_days_estimate(landed: DataFrame, days: int = 28) -> DataFrame:
+    """Expected final launches of the latest days, whose reports are still coming in.
+
+    ``landed`` holds one row per report line; its latest landing is today. Days that old or
+    older have settled: of their launches, the share that was known at a given age tells
+    how much of a recent day of that age is still missing.
+    """
+    rows = landed.select(
+        to_event_date(event_date_text("time_start")).alias("event_date"),
+        utc_date("loaded_at").alias("landed"),
+        F.coalesce(to_count(clean("launched")), F.lit(0)).alias("launched"),
+    )
+    by_day = rows.groupBy("event_date", "landed").agg(F.sum("launched").alias("launched"))
+    today = F.broadcast(landed.agg(utc_date(F.max("loaded_at")).alias("today")))
+    aged = by_day.where("event_date is not null").crossJoin(today).withColumn("age", F.date_diff("today", "event_date"))
+    ages = today.select("today", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("age_days"))
+    delays = aged.where(F.col("age") >= days).groupBy(F.date_diff("landed", "event_date").alias("delay")).agg(F.sum("launched").alias("settled"))
+    known = ages.join(delays, F.col("delay").isNotNull(), "left").groupBy("age_days").agg(
+        (F.sum(F.when(F.col("delay") <= F.col("age_days"), F.col("settled")).otherwise(0)) / F.nullif(F.sum("settled"), F.lit(0))).alias("share")
+    )
+    recent = aged.groupBy(F.col("age").alias("age_days")).agg(F.sum("launched").alias("reported"))
+    reported = F.coalesce("reported", F.lit(0)).cast("bigint")
+    return ages.join(known, "age_days").join(recent, "age_days", "left").select(
+        F.date_sub("today", F.col("age_days")).alias("event_date"),
+        "age_days",
+        reported.alias("reported_launched"),
+        F.col("share").alias("reported_share"),
+        (reported / F.nullif("share", F.lit(0.0))).alias("estimated_launched"),
+    )
