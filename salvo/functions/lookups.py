@@ -1,34 +1,19 @@
-"""Small curated dimensions used inside row expressions or broadcast joins.
+"""Joins with curated dimensions: place aliases, region roll-up, direction centroids, weapon catalog.
 
-A curated dictionary (place aliases, region roll-up, direction centroids)
-does not grow with the fact. It is embedded in the plan and looked up inside
-the row, in batch and in streams alike, whatever its size; one that is no
-dictionary any more is refused with a clear error. The weapon catalog is
-joined, and broadcast only after its row count is checked.
+They are broadcast only after their row count is checked. Beyond the bound the
+same join runs as a shuffle join, with the same rows.
 """
 
 from __future__ import annotations
 
-import json
-import zlib
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Most rows a dictionary may have. At a hundred bytes a row it then takes 20 MB of every task.
-DICTIONARY_MAX_ROWS = 200_000
 
 # Most rows a dimension may have to be broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-class DictionaryTooLarge(ValueError):
-    """A lookup that must be small turned out not to be."""
-
-
-# Collected dimension rows and row-bound checks, keyed by the plan and the identity
+# Row-bound checks, keyed by the plan and the identity
 # (path, size, modification time) of every file it reads; a changed file is a new key.
 _SMALL_RESULTS: dict = {}
 
@@ -59,51 +44,15 @@ def _remembered(kind: str, df: DataFrame, compute):
     return _SMALL_RESULTS[key]
 
 
-def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small dimension, failing loudly when it exceeds ``max_rows``.
-
-    A dimension read from unchanged files is collected once per application.
-    """
-    rows = _remembered(f"rows:{max_rows}", df, lambda: df.limit(max_rows + 1).collect())
-    if len(rows) > max_rows:
-        raise DictionaryTooLarge(f"{what} has more than {max_rows} rows; it cannot be embedded in a row expression")
-    return rows
-
-
-def dictionary(df: DataFrame, key: str, value: str, what: str) -> Callable[[Column], Column]:
-    """A lookup inside the row, from the text column ``key`` to ``value``, built from a bounded dimension.
-
-    Returns a function of the key column; an unknown or null key gives null.
-    Keys must be unique; rows with a null key are left out.
-    """
-    rows = bounded_rows(df.select(key, value).where(F.col(key).isNotNull()), DICTIONARY_MAX_ROWS, what)
-    return dictionary_from_rows(rows, df.schema[value].dataType, what)
-
-
-def dictionary_from_rows(rows: list, value_type: T.DataType, what: str) -> Callable[[Column], Column]:
-    """The lookup of :func:`dictionary` from collected (key, value) rows.
-
-    Spark searches a map entry by entry, so the entries are dealt into small
-    maps by the checksum of their key, and a lookup searches one of them.
-    """
-    buckets: list[dict] = [{} for _ in range(len(rows) // 4 + 1)]
-    for key, value in rows:
-        bucket = buckets[zlib.crc32(key.encode()) % len(buckets)]
-        if key in bucket:
-            raise ValueError(f"{what}: key {key!r} occurs twice")
-        bucket[key] = value.asDict() if isinstance(value, T.Row) else value
-    maps = F.from_json(F.lit(json.dumps(buckets)), T.ArrayType(T.MapType(T.StringType(), value_type)))
-    return lambda key: F.try_element_at(F.get(maps, (F.crc32(key) % len(buckets)).cast("int")), key)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, source: DataFrame | None = None) -> DataFrame:
     """Broadcast hint only when the dimension is proven to have at most ``max_rows`` rows.
 
     The count runs on the dimension alone. A larger dimension is returned
     unhinted, so Spark plans a shuffle join (and adaptive execution may still
-    pick a broadcast from runtime sizes).
+    pick a broadcast from runtime sizes). ``source`` is counted in its place if
+    it is known to have at least as many rows.
     """
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
+    return F.broadcast(df) if is_bounded(df if source is None else source, max_rows) else df
 
 
 def is_bounded(df: DataFrame, max_rows: int) -> bool:

@@ -1,8 +1,8 @@
 """Silver fact: every report line cleaned, parsed, split into areas and enriched.
 
 ``build_silver_attacks`` is one narrow pass over the bronze rows (text
-cleaning, date and count parsing, target resolution)
-followed by one broadcast join with the first catalog row of each key.
+cleaning, date and count parsing) joined with the resolved target cells
+and with the first catalog row of each key.
 ``build_silver_attack_regions`` explodes the area list in place, so the
 exploded fact needs no shuffle either.
 """
@@ -17,14 +17,8 @@ from salvo.functions.lookups import BROADCAST_MAX_ROWS, is_bounded
 from salvo.functions.numbers import to_count
 from salvo.functions.text import clean
 from salvo.operators.reference import reference_winners
-from salvo.operators.targets import (
-    AliasMaps,
-    alias_maps,
-    area_macro,
-    area_regions,
-    json_text,
-    resolve_parts,
-)
+from salvo.operators.targets import REGIONS_ARRAY, resolve_targets
+from salvo.session import stored
 from salvo.sources.bronze import LINEAGE_KEY, REPORT_COLUMNS
 
 # The ten count columns, parsed to nullable bigint.
@@ -79,9 +73,6 @@ SILVER_COLUMNS = (
 
 REGION_COLUMNS = SILVER_COLUMNS + ("area_region", "has_specific_area_region")
 
-# Working column holding the resolved area list as an array (dropped by ``silver_projection``).
-REGIONS_ARRAY = "_area_regions_list"
-
 _PLAIN_TEXT = (
     "time_start",
     "time_end",
@@ -97,18 +88,23 @@ _PLAIN_TEXT = (
 )
 
 
-def clean_reports(bronze: DataFrame, aliases: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Row-wise part of the silver build: cleaning, parsing and target resolution.
+def clean_reports(bronze: DataFrame, targets: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaning and parsing of each report line, joined with its resolved target cell.
 
-    Everything happens inside the row: no join, no shuffle, and streams can
-    use it as well. Keeps the area list as an array column for the exploded
-    fact, and the bronze columns named in ``keep`` as they are.
+    ``targets`` comes from :func:`salvo.operators.targets.resolve_targets`. Keeps the area
+    list as an array column for the exploded fact, and the bronze columns named in ``keep``.
     """
     missing = [c for c in (*LINEAGE_KEY, *REPORT_COLUMNS) if c not in bronze.columns]
     if missing:
         raise ValueError(f"report rows lack columns: {missing}")
-    first, second, third, fourth = _cleaning_expressions(bronze.sparkSession, alias_maps(aliases))
-    return bronze.select(*first, *keep).select(*second, *keep).select(*third, *keep).select(*fourth, *keep)
+    first, second, third = _cleaning_expressions(bronze.sparkSession)
+    parsed = bronze.select(*first, *keep).select(*second, *keep)
+    return parsed.join(targets, "target", "left").select(*third, *keep)
+
+
+def stored_targets(reports: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Resolved target cells of the reports, written once, so that Spark knows their size when it plans the join."""
+    return stored(resolve_targets(reports, aliases), "resolved-targets")
 
 
 _KEPT = ("source_file", "source_row_number", "event_date", "weapon_model", "weapon_model_key", *_PLAIN_TEXT, *COUNT_COLUMNS)
@@ -137,34 +133,17 @@ def _parsing_columns() -> list:
     ]
 
 
-# Built expression lists per (application, alias dictionary): building them costs many
-# calls into the JVM, and the same lists serve every silver plan of a session.
+# Built expression lists per application: building them costs many calls into the
+# JVM, and the same lists serve every silver plan of a session.
 _EXPRESSIONS: dict = {}
 
 
-def _cleaning_expressions(spark, maps: AliasMaps) -> tuple[list, list, list, list]:
-    key = (spark.sparkContext.applicationId, maps.key)
-    if key in _EXPRESSIONS and maps.key:
-        return _EXPRESSIONS[key]
-    first = _cleaning_columns()
-    second = [*_parsing_columns(), resolve_parts(F.col("target"), maps).alias("_parts")]
-    kept = [F.col(c) for c in _KEPT]
-    regions = F.col(REGIONS_ARRAY)
-    third = [
-        *kept,
-        area_regions(F.col("_parts")).alias(REGIONS_ARRAY),
-        area_macro(F.col("_parts")).alias("area_macro"),
-    ]
-    fourth = [
-        *kept,
-        regions,
-        F.col("area_macro"),
-        F.size(regions).cast("bigint").alias("area_count"),
-        json_text(regions).alias("area_regions"),
-    ]
-    result = (first, second, third, fourth)
-    _EXPRESSIONS[key] = result
-    return result
+def _cleaning_expressions(spark) -> tuple[list, list, list]:
+    key = spark.sparkContext.applicationId
+    if key not in _EXPRESSIONS:
+        resolved = (REGIONS_ARRAY, "area_macro", "area_count", "area_regions")
+        _EXPRESSIONS[key] = (_cleaning_columns(), _parsing_columns(), [F.col(c) for c in (*_KEPT, *resolved)])
+    return _EXPRESSIONS[key]
 
 
 def enrich(cleaned: DataFrame, reference: DataFrame | None) -> DataFrame:
@@ -200,15 +179,17 @@ def build_silver_attacks(
     reference: DataFrame | None,
     aliases: DataFrame,
     keep_regions_array: bool = False,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
     """The 33-column silver fact, one row per lineage pair of the bronze rows.
 
     ``bronze`` must already hold one row per lineage pair (see
     :func:`salvo.sources.bronze.land_reports`). With ``keep_regions_array``
     the resolved area list is kept as an extra array column, which the
-    region marts explode without re-parsing JSON text.
+    region marts explode without re-parsing JSON text. ``targets`` are the
+    resolved target cells, if the caller has them already.
     """
-    cleaned = clean_reports(bronze, aliases)
+    cleaned = clean_reports(bronze, stored_targets(bronze, aliases) if targets is None else targets)
     return silver_projection(enrich(cleaned, reference), keep_regions_array)
 
 

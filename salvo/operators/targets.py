@@ -3,20 +3,16 @@
 A report's target cell names one or several places joined by the word
 "and". Each part is resolved through the place-alias dictionary; the
 result is an ordered, de-duplicated list of areas plus one macro area
-for the whole cell. Everything is a native array expression evaluated
-inside the row, so the fact is never exploded and regrouped (no shuffle).
+for the whole cell. Cells repeat a lot, so each distinct one is resolved
+once and the fact is then joined with the results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from salvo.functions.lookups import DICTIONARY_MAX_ROWS, bounded_rows, dictionary_from_rows
+from salvo.functions.lookups import bounded_broadcast
 from salvo.functions.text import clean, title_case
 
 # Separator between places in one target cell: the word "and" between white space, any case.
@@ -25,63 +21,18 @@ AREA_SEPARATOR = r"(?i)\s+and\s+"
 # A district and the oblast it lies in: "<oblast> oblast, <district> raion".
 DISTRICT = "_% oblast, _% raion"
 
+# Column holding the resolved area list as an array.
+REGIONS_ARRAY = "_area_regions_list"
+
 MACRO_UNKNOWN = "unknown"
 MACRO_MULTI = "multi"
 
 
-@dataclass(frozen=True)
-class AliasMaps:
-    """Place aliases as two lookups by lower-case alias text.
-
-    ``region`` maps every alias to its canonical area ('' when the alias
-    names no specific area); ``macro`` maps aliases that carry a macro area.
-    """
-
-    region: Callable[[Column], Column]
-    macro: Callable[[Column], Column]
-    key: tuple = ()  # the dictionary rows, identifying the maps for reuse of built expressions
-
-
-def alias_maps(aliases: DataFrame) -> AliasMaps:
-    """Build the alias lookups from an ``area_aliases`` table (alias, area_region, area_macro)."""
-    keyed = aliases.select(
-        F.col("alias").alias("k"),
-        F.coalesce(F.col("area_region"), F.lit("")).alias("region"),
-        F.col("area_macro").alias("macro"),
-    ).where(F.col("k").isNotNull())
-    rows = bounded_rows(keyed, DICTIONARY_MAX_ROWS, "area_aliases")
-    text = T.StringType()
-    region = dictionary_from_rows([(r["k"], r["region"]) for r in rows], text, "area_aliases")
-    macro = dictionary_from_rows([(r["k"], r["macro"]) for r in rows if r["macro"] is not None], text, "area_aliases")
-    return AliasMaps(region=region, macro=macro, key=tuple(tuple(r) for r in rows))
-
-
 def oblast_of_district(key: Column) -> Column:
     """The oblast of a cleaned lower-case district name, '' for any other name."""
     return F.when(key.like(DISTRICT), F.concat(F.substring_index(key, " oblast, ", 1), F.lit(" oblast"))).otherwise(F.lit(""))
 
 
-def _resolve_part(part: Column, maps: AliasMaps) -> Column:
-    """Canonical area of one cleaned part ('' when the part names no specific area)."""
-    key = F.lower(part)
-    oblast = oblast_of_district(key)
-    return F.when(part == "", F.lit("")).otherwise(
-        F.coalesce(
-            maps.region(key),
-            F.when(oblast != "", F.coalesce(maps.region(oblast), title_case(oblast))),
-            title_case(part),
-        )
-    )
-
-
-def _part_macro(part: Column, region: Column, maps: AliasMaps) -> Column:
-    """Macro of a part: its own alias macro, else the macro of its resolved area."""
-    return F.coalesce(
-        maps.macro(F.lower(part)),
-        F.when(region != "", maps.macro(F.lower(region))),
-    )
-
-
 def target_parts(target: Column) -> Column:
     """Cleaned parts of a target cell (empty array for a blank cell)."""
     text = clean(target)
@@ -90,15 +41,39 @@ def target_parts(target: Column) -> Column:
     )
 
 
-def resolve_parts(target: Column, maps: AliasMaps) -> Column:
-    """Per part of a raw target cell: ``struct(region, macro)`` (region '' and macro null when unknown)."""
-    with_region = F.transform(
-        target_parts(target),
-        lambda p: F.struct(p.alias("part"), _resolve_part(p, maps).alias("region")),
+def resolve_targets(targets: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``target``, its resolved areas (as array, count and JSON text) and macro area, one row per distinct cleaned target cell.
+
+    Each part of a cell is looked up in ``aliases`` (alias, area_region, area_macro) with
+    ordinary joins, which broadcast the dictionary if it is proven small. A part has the macro
+    area of its own alias, else that of the area it resolves to. Of rows repeated under
+    one alias the smallest counts.
+    """
+    entry = F.struct(F.coalesce("area_region", F.lit("")).alias("region"), F.col("area_macro").alias("macro"))
+    names = aliases.where("alias is not null").groupBy("alias").agg(F.min(entry).alias("entry"))
+
+    def looked_up(rows: DataFrame, key: str, found: str) -> DataFrame:
+        entries = bounded_broadcast(names.select(F.col("alias").alias(key), F.col("entry").alias(found)), source=aliases)
+        return rows.join(entries, key, "left")
+
+    distinct = targets.select(clean("target").alias("target")).distinct()
+    parts = distinct.select("target", F.posexplode_outer(target_parts(F.col("target"))).alias("at", "part"))
+    keyed = parts.withColumn("key", F.lower("part")).withColumn("oblast", oblast_of_district(F.col("key")))
+    direct = looked_up(looked_up(keyed, "key", "own"), "oblast", "upper")
+    region = F.when(F.col("part") == "", F.lit("")).otherwise(
+        F.coalesce(
+            F.col("own.region"),
+            F.when(F.col("oblast") != "", F.coalesce(F.col("upper.region"), title_case("oblast"))),
+            title_case("part"),
+        )
     )
-    return F.transform(
-        with_region,
-        lambda s: F.struct(s["region"].alias("region"), _part_macro(s["part"], s["region"], maps).alias("macro")),
+    named = direct.withColumn("region", region).withColumn("area", F.when(F.col("region") != "", F.lower("region")))
+    placed = looked_up(named, "area", "wider")
+    resolved = F.struct("at", "region", F.coalesce("own.macro", "wider.macro").alias("macro"))
+    listed = placed.groupBy("target").agg(F.array_sort(F.collect_list(F.when(F.col("at").isNotNull(), resolved))).alias("parts"))
+    regions = F.col(REGIONS_ARRAY)
+    return listed.select("target", area_regions(F.col("parts")).alias(REGIONS_ARRAY), area_macro(F.col("parts")).alias("area_macro")).select(
+        "*", F.size(regions).cast("bigint").alias("area_count"), json_text(regions).alias("area_regions")
     )
 
 

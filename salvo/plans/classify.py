@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salvo.functions.lookups import DICTIONARY_MAX_ROWS, bounded_broadcast, bounded_rows
+from salvo.functions.lookups import bounded_broadcast
 from salvo.functions.text import clean
 
 SMOOTHING = 0.1
@@ -69,13 +69,7 @@ def train(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
 def predict(texts: DataFrame, text_col: str, catalog: DataFrame) -> DataFrame:
     """Add ``predicted_category`` and ``confidence`` (posterior of the chosen class) to each text row."""
     weights, base = train(catalog)
-    classes = bounded_rows(base, DICTIONARY_MAX_ROWS, "weapon categories")
-    class_list = F.array(
-        *[
-            F.struct(F.lit(r["category"]).alias("c"), F.lit(r["log_prior"]).alias("p"), F.lit(r["per_token"]).alias("t"))
-            for r in classes
-        ]
-    )
+    classes = base.agg(F.collect_list(F.struct(F.col("category").alias("c"), F.col("log_prior").alias("p"), F.col("per_token").alias("t"))).alias("_classes"))
     docs = texts.select(F.col(text_col).alias("_text"), tokens(F.col(text_col)).alias("_tokens")).distinct()
     matched = (
         docs.select("_text", F.explode("_tokens").alias("token"))
@@ -85,10 +79,10 @@ def predict(texts: DataFrame, text_col: str, catalog: DataFrame) -> DataFrame:
         .groupBy("_text")
         .agg(F.map_from_entries(F.collect_list(F.struct("category", "w"))).alias("_w"))
     )
-    scored = docs.join(matched, on="_text", how="left").select(
+    scored = docs.join(matched, on="_text", how="left").crossJoin(F.broadcast(classes)).select(
         "_text",
         F.transform(
-            class_list,
+            "_classes",
             lambda k: F.struct(
                 (
                     k["p"]

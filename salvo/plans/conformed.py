@@ -7,8 +7,6 @@ Catalyst before the scan.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from salvo.functions.conform import (
     zero_if_null,
 )
 from salvo.functions.dates import to_event_date
-from salvo.functions.lookups import dictionary
+from salvo.functions.lookups import bounded_broadcast
 from salvo.operators.silver import REGIONS_ARRAY, with_regions_array
 
 UNMAPPED_KIND = "unmapped"
@@ -61,50 +59,49 @@ def count_rows(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("rows_v")).otherwise(0)), F.lit(0)).cast("bigint")
 
 
-def region_lookup(lookup: DataFrame) -> Callable[[Column], Column]:
-    """area_region -> struct(reporting_region, macro, lat, lon, kind) as a lookup inside the row."""
-    value = F.struct(
-        F.col("reporting_region").alias("reporting_region"),
-        F.col("reporting_area_macro").alias("macro"),
+def listed_areas(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One row per area that a record lists, with its reporting region, map point and kind.
+
+    Areas are looked up with ordinary joins, also in streams. ``first_v`` is 1 on the
+    first listed area of a record that rolls up to its reporting region, else 0:
+    summing it counts distinct records per reporting region without a distinct aggregate.
+    An area that ``lookup`` misses stands for itself.
+    """
+    places = lookup.where("area_region is not null").select(
+        "area_region",
+        "reporting_region",
+        F.col("reporting_area_macro").alias("reporting_macro"),
         F.coalesce("reporting_lat", "lat").alias("lat"),
         F.coalesce("reporting_lon", "lon").alias("lon"),
-        F.coalesce("reporting_area_kind", "area_kind").alias("kind"),
+        F.coalesce("reporting_area_kind", "area_kind").alias("area_kind"),
+    )
+    rolled = places.select(F.coalesce("reporting_region", "area_region").alias("reporting_region"), "area_region")
+    unlisted = rolled.select("reporting_region").subtract(places.select("area_region"))
+    areas = rolled.union(unlisted.select("reporting_region", "reporting_region"))
+    same_region = areas.groupBy("reporting_region").agg(F.collect_set("area_region").alias("_same"))
+    exploded = rows.select("*", F.posexplode(REGIONS_ARRAY).alias("_pos", "area_region"))
+    placed = exploded.join(bounded_broadcast(places, source=lookup), "area_region", "left").withColumns(
+        {
+            "reporting_region": F.coalesce("reporting_region", "area_region"),
+            "reporting_macro": F.coalesce("reporting_macro", F.lit("unknown")),
+            "area_kind": F.coalesce("area_kind", F.lit(UNMAPPED_KIND)),
+        }
     )
-    return dictionary(lookup.select("area_region", value.alias("v")), "area_region", "v", "area_lookup")
+    grouped = placed.join(bounded_broadcast(same_region, source=lookup), "reporting_region", "left")
+    before = F.slice(REGIONS_ARRAY, F.lit(1), F.col("_pos"))
+    seen = F.arrays_overlap(before, F.coalesce("_same", F.array("area_region")))
+    return grouped.withColumn("first_v", (~seen).cast("bigint")).drop("_pos", "_same")
 
 
 def region_rows(silver: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Exploded specific-area rows rolled up to reporting regions.
-
-    Adds per row: area_region, reporting_region, reporting_macro, lat, lon,
-    area_kind, launched_alloc, destroyed_alloc and ``first_v`` — 1 on the
-    first listed area of a record that rolls up to this reporting region,
-    else 0. Summing it counts distinct records per reporting region without
-    a distinct aggregate. All of this happens inside the row (no join, no shuffle).
-    """
-    place = region_lookup(lookup)
-    base = conformed(with_regions_array(silver))
-    regions = F.col(REGIONS_ARRAY)
-    reporting = F.transform(
-        regions, lambda r: F.coalesce(place(r)["reporting_region"], r)
-    )
-    exploded = base.withColumn("_reporting", reporting).select(
-        "*", F.posexplode(regions).alias("_pos", "area_region")
-    )
-    hit = place(F.col("area_region"))
-    rr = F.element_at(F.col("_reporting"), F.col("_pos") + 1)
+    """Conformed rows of each listed area rolled up to reporting regions (see :func:`listed_areas`), with the record's
+    launches and losses shared equally among its areas in ``launched_alloc`` and ``destroyed_alloc``."""
     n = F.col("area_count").cast("double")
-    return exploded.select(
+    return listed_areas(conformed(with_regions_array(silver)), lookup).select(
         "*",
-        rr.alias("reporting_region"),
-        F.coalesce(hit["macro"], F.lit("unknown")).alias("reporting_macro"),
-        hit["lat"].alias("lat"),
-        hit["lon"].alias("lon"),
-        F.coalesce(hit["kind"], F.lit(UNMAPPED_KIND)).alias("area_kind"),
         (F.col("launched_v").cast("double") / n).alias("launched_alloc"),
         (F.col("destroyed_v").cast("double") / n).alias("destroyed_alloc"),
-        (~F.array_contains(F.slice(F.col("_reporting"), 1, F.col("_pos")), rr)).cast("bigint").alias("first_v"),
-    ).drop("_reporting", "_pos")
+    )
 
 
 # Dimensions of the fact cube: everything a fact mart groups, filters or counts distinct on.

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from salvo.operators.reference import build_weapon_reference
-from salvo.operators.silver import build_silver_attack_regions, build_silver_attacks
+from salvo.operators.silver import build_silver_attack_regions, build_silver_attacks, stored_targets
 from salvo.sources.bronze import land_reports
 from salvo.sources.tables import ALIASES, CATALOG, CENTROIDS, LOOKUP, REPORTS, Inputs, table_path
 
@@ -37,7 +37,8 @@ class Silver:
 
 def silver_from_inputs(inputs: Inputs) -> Silver:
     reference = build_weapon_reference(inputs.catalog)
-    attacks = build_silver_attacks(land_reports(inputs.reports), reference, inputs.aliases, keep_regions_array=True)
+    targets = stored_targets(inputs.reports, inputs.aliases)
+    attacks = build_silver_attacks(land_reports(inputs.reports), reference, inputs.aliases, keep_regions_array=True, targets=targets)
     return Silver(inputs=inputs, reference=reference, attacks=attacks)
 
 

@@ -5,35 +5,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salvo.functions.lookups import dictionary
+from salvo.functions.lookups import bounded_broadcast
 from salvo.operators.silver import REGIONS_ARRAY, with_regions_array
-from salvo.plans.conformed import region_lookup
+from salvo.plans.conformed import listed_areas
 
 
 def launch_corridors(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     """Volume and air-defence success per launch place and destination.
 
     Listed areas are rolled up to their reporting regions and share a report's
-    counts equally; a report without listed areas goes to its macro area. Each
-    report is split over its different destinations within its row, so that
-    counting reports needs no distinct aggregate.
+    counts equally; a report without listed areas goes to its macro area.
     """
-    regions, place = F.col(REGIONS_ARRAY), region_lookup(lookup)
-    specific = F.size(regions) > 0
-    reporting = F.transform(regions, lambda r: F.coalesce(place(r)["reporting_region"], r))
     reports = with_regions_array(silver).select(
         F.when(F.trim("launch_place") == "", "Unknown").otherwise(F.col("launch_place")).alias("launch_place"),
-        F.when(specific, "region").otherwise("macro").alias("destination_kind"),
-        F.when(specific, reporting).otherwise(F.array("area_macro")).alias("ends"),
+        "area_macro",
+        REGIONS_ARRAY,
         F.coalesce("launched", F.lit(0)).alias("launched"),
         F.coalesce("destroyed", F.lit(0)).alias("destroyed"),
     )
-    split = reports.select("*", F.explode(F.array_distinct("ends")).alias("destination"))
-    part = F.size(F.filter("ends", lambda end: end == F.col("destination"))) / F.size("ends")
-    corridors = split.groupBy("launch_place", "destination_kind", "destination").agg(
-        F.count("*").alias("attack_rows"),
-        F.sum(F.col("launched") * part).alias("launched_total"),
-        F.sum(F.col("destroyed") * part).alias("destroyed_total"),
+    n = F.size(REGIONS_ARRAY)
+    shared = listed_areas(reports, lookup).select(
+        "launch_place",
+        F.lit("region").alias("destination_kind"),
+        F.col("reporting_region").alias("destination"),
+        F.col("first_v").alias("reports"),
+        (F.col("launched") / n).alias("launched"),
+        (F.col("destroyed") / n).alias("destroyed"),
+    )
+    others = reports.where(n == 0).select("launch_place", F.lit("macro"), "area_macro", F.lit(1), "launched", "destroyed")
+    corridors = shared.union(others).groupBy("launch_place", "destination_kind", "destination").agg(
+        F.sum("reports").alias("attack_rows"),
+        F.sum("launched").alias("launched_total"),
+        F.sum("destroyed").alias("destroyed_total"),
     )
     per_place = corridors.groupBy("launch_place").agg(F.sum("launched_total").alias("place_total"))
     return corridors.join(per_place, "launch_place").select(
@@ -71,10 +74,10 @@ def region_mapping_check(regions: DataFrame, aliases: DataFrame, lookup: DataFra
     )
     same_point = F.col("found") & F.col("own_lat").eqNullSafe(F.col("reporting_lat")) & F.col("own_lon").eqNullSafe(F.col("reporting_lon"))
     points = centroids.select("area_macro", F.struct("lat", "lon").alias("point"))
-    centre = dictionary(points, "area_macro", "point", "direction_centroids")
+    centred = lookup.join(bounded_broadcast(points.withColumnRenamed("area_macro", "reporting_area_macro")), "reporting_area_macro", "left")
     centres = F.broadcast(points.agg(F.collect_list("point").alias("centres")))
     lat, lon = F.col("lat"), F.col("lon")
-    to_own = _closeness(lat, lon, centre(F.col("reporting_area_macro")))
+    to_own = _closeness(lat, lon, F.col("point"))
     findings = [
         finding("no_point", named.join(lookup, "area_region", "left_anti")),
         finding("no_alias", lookup.join(named, "area_region", "left_anti")),
@@ -84,7 +87,7 @@ def region_mapping_check(regions: DataFrame, aliases: DataFrame, lookup: DataFra
             "alias",
         ),
         finding("broken_rollup", lookup.join(own, "reporting_region", "left").where(~F.coalesce(same_point, F.lit(False)))),
-        finding("nearer_macro", lookup.crossJoin(centres).where(F.exists("centres", lambda point: _closeness(lat, lon, point) < to_own))),
+        finding("nearer_macro", centred.crossJoin(centres).where(F.exists("centres", lambda other: _closeness(lat, lon, other) < to_own))),
     ]
     every = findings[0]
     for more in findings[1:]:

@@ -26,7 +26,7 @@ def size_summaries(silver: DataFrame) -> DataFrame:
     return rows.groupBy("event_date", category_label("weapon_category").alias("weapon_category")).agg(
         F.count("*").alias("report_rows"),
         F.kll_sketch_agg_bigint("launched", QUANTILE_SKETCH).alias("launched"),
-        F.hll_sketch_agg("weapon_model_key", DISTINCT_SKETCH).alias("models"),
+        F.hll_sketch_agg(F.xxhash64("weapon_model_key"), DISTINCT_SKETCH).alias("models"),
     )
 
 

@@ -22,7 +22,14 @@ from pyspark.sql import types as T
 
 from salvo.functions.lookups import bounded_broadcast
 from salvo.operators.reference import build_weapon_reference, reference_winners
-from salvo.operators.silver import REGION_COLUMNS, SILVER_COLUMNS, build_silver_attack_regions, clean_reports, enrich
+from salvo.operators.silver import (
+    REGION_COLUMNS,
+    SILVER_COLUMNS,
+    build_silver_attack_regions,
+    clean_reports,
+    enrich,
+    stored_targets,
+)
 from salvo.plans.analysis import DailyMarts
 from salvo.plans.conformed import (
     FACT_CUBE_DIMENSIONS,
@@ -195,7 +202,7 @@ class Releases:
 def build_release(store: Releases, inputs: Inputs) -> Release:
     """Full refresh into a new release: silver tables, cubes by landing time, the twelve marts and the place dictionaries."""
     reference = build_weapon_reference(inputs.catalog)
-    cleaned = clean_reports(land_reports(inputs.reports), inputs.aliases, keep=(LANDED,))
+    cleaned = clean_reports(land_reports(inputs.reports), stored_targets(inputs.reports, inputs.aliases), keep=(LANDED,))
     tables = {
         REFERENCE: store.write(reference, REFERENCE),
         FACTS: store.write(enrich(cleaned, reference).select(*SILVER_COLUMNS, LANDED), FACTS, "event_date"),

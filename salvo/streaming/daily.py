@@ -70,7 +70,7 @@ def stream_daily_activity(
     files_per_trigger: int = 1,
 ) -> DataFrame:
     """Per-date activity totals maintained from the report stream; returns the table."""
-    rows = dated(conformed(silver_stream(spark, landing_dir, catalog, aliases, files_per_trigger)))
+    rows = dated(conformed(silver_stream(spark, landing_dir, catalog, aliases, checkpoint_dir, files_per_trigger)))
     totals = rows.groupBy(F.col("day").alias("event_date")).agg(
         F.count(F.lit(1)).alias("attack_rows"),
         F.sum("launched_v").alias("launched_total"),
@@ -80,7 +80,7 @@ def stream_daily_activity(
     )
     run_to_end(
         totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
+        .option("checkpointLocation", f"{checkpoint_dir}/totals")
         .foreachBatch(_replace_groups(output_dir, DAILY_ACTIVITY_COLUMNS, ("event_date",)))
     )
     return _read_groups(spark, output_dir, totals.schema, DAILY_ACTIVITY_COLUMNS)
@@ -102,7 +102,7 @@ def stream_region_daily(
     state per (date, region) is a handful of sums instead of a set of
     record keys.
     """
-    silver = silver_stream(spark, landing_dir, catalog, aliases, files_per_trigger, keep_regions_array=True)
+    silver = silver_stream(spark, landing_dir, catalog, aliases, checkpoint_dir, files_per_trigger)
     rows = dated(region_rows(silver, lookup))
     state = rows.groupBy(F.col("day").alias("event_date"), "reporting_region").agg(
         F.min("reporting_macro").alias("macro_lo"),
@@ -125,7 +125,7 @@ def stream_region_daily(
     )
     run_to_end(
         finished.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
+        .option("checkpointLocation", f"{checkpoint_dir}/totals")
         .foreachBatch(_replace_groups(output_dir, REGION_DAILY_COLUMNS, ("event_date", "reporting_region")))
     )
     return _read_groups(spark, output_dir, finished.schema, REGION_DAILY_COLUMNS)

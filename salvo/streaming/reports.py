@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salvo.operators.reference import build_weapon_reference
-from salvo.operators.silver import SILVER_COLUMNS, clean_reports, enrich, silver_projection
+from salvo.operators.silver import COUNT_COLUMNS, SILVER_COLUMNS, build_silver_attacks
+from salvo.session import stored
 from salvo.sources.bronze import LINEAGE_KEY, REPORT_COLUMNS
 
 LANDED_SCHEMA = T.StructType(
@@ -28,6 +29,9 @@ LANDED_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in REPORT_COLUMNS]
 )
 
+_TYPES = dict.fromkeys((*COUNT_COLUMNS, "source_row_number", "area_count"), T.LongType()) | {"weapon_reference_match": T.BooleanType()}
+SILVER_SCHEMA = T.StructType([T.StructField(c, _TYPES.get(c, T.StringType())) for c in SILVER_COLUMNS])
+
 
 def landed_reports(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Streaming DataFrame of landed report rows, oldest files first."""
@@ -50,20 +54,6 @@ def unique_lines(stream: DataFrame) -> DataFrame:
     return projected.dropDuplicates(list(LINEAGE_KEY))
 
 
-def silver_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    catalog: DataFrame,
-    aliases: DataFrame,
-    files_per_trigger: int = 1,
-    keep_regions_array: bool = False,
-) -> DataFrame:
-    """Streaming silver fact: landed rows de-duplicated, cleaned and enriched from the static catalog."""
-    lines = unique_lines(landed_reports(spark, landing_dir, files_per_trigger))
-    cleaned = clean_reports(lines, aliases)
-    return silver_projection(enrich(cleaned, build_weapon_reference(catalog)), keep_regions_array)
-
-
 def run_to_end(writer) -> None:
     """Start a stream writer with the available-now trigger and wait until it has drained the input."""
     query = writer.trigger(availableNow=True).start()
@@ -83,15 +73,34 @@ def stream_silver_attacks(
 ) -> DataFrame:
     """Append the silver fact of newly landed files to ``output_dir``; returns the table.
 
-    Progress and de-duplication state live in ``checkpoint_dir``; the file
-    sink commits each micro-batch exactly once, so a restart resumes
-    without duplicates.
+    Each batch of new lines goes through the same build as a full refresh. Progress
+    and de-duplication state live in ``checkpoint_dir``. A batch has its own folder, so a
+    batch repeated after a stop replaces its rows instead of adding them again.
     """
-    silver = silver_stream(spark, landing_dir, catalog, aliases, files_per_trigger).select(*SILVER_COLUMNS)
-    run_to_end(
-        silver.writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return spark.read.parquet(output_dir)
+    reference = build_weapon_reference(catalog)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        lines = stored(batch, "landed-lines")
+        build_silver_attacks(lines, reference, aliases).write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+
+    lines = unique_lines(landed_reports(spark, landing_dir, files_per_trigger))
+    run_to_end(lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(append))
+    return spark.read.schema(SILVER_SCHEMA).option("recursiveFileLookup", True).parquet(output_dir)
+
+
+def silver_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    catalog: DataFrame,
+    aliases: DataFrame,
+    checkpoint_dir: str,
+    files_per_trigger: int = 1,
+) -> DataFrame:
+    """Silver rows of the landed files as a stream, for marts that are kept up to date from it.
+
+    The silver table between the two streams is kept below ``checkpoint_dir``.
+    """
+    silver_dir = f"{checkpoint_dir}/silver"
+    stream_silver_attacks(spark, landing_dir, catalog, aliases, silver_dir, f"{checkpoint_dir}/landing", files_per_trigger)
+    source = spark.readStream.schema(SILVER_SCHEMA).option("recursiveFileLookup", True).option("maxFileAge", "36500d")
+    return source.parquet(silver_dir)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from salvo.functions.dates import event_date_text
 from salvo.functions.numbers import count_reject_reason, to_count
 from salvo.functions.text import clean, snake_case, title_case
-from salvo.operators.targets import alias_maps, area_macro, area_regions, json_text, resolve_parts
+from salvo.operators.targets import REGIONS_ARRAY, json_text, resolve_targets
 
 
 def one_column(spark, values, expr):
@@ -124,11 +126,10 @@ TARGET_CASES = [
 
 def test_target_resolution(spark):
     aliases = spark.createDataFrame(TEST_ALIASES, "alias string, area_region string, area_macro string")
-    maps = alias_maps(aliases)
     df = spark.createDataFrame([(t,) for t, _, _ in TARGET_CASES], "target string")
-    parts = resolve_parts(F.col("target"), maps)
-    out = df.select(area_regions(parts).alias("regions"), area_macro(parts).alias("macro")).collect()
-    assert [(list(r["regions"]), r["macro"]) for r in out] == [(regions, macro) for _, regions, macro in TARGET_CASES]
+    found = resolve_targets(df.union(df), aliases)
+    out = {r["target"]: (r[REGIONS_ARRAY], r["area_macro"]) for r in found.collect()}
+    assert out == {re.sub(r"\s+", " ", target).strip(): (regions, macro) for target, regions, macro in TARGET_CASES}
 
 
 def test_json_text_matches_python_layout(spark):

@@ -44,7 +44,7 @@ def test_a_large_alias_dictionary_gives_the_same_silver(spark, silver):
     from salvo.sources.bronze import land_reports
 
     inputs = silver.inputs
-    others = spark.range(50_000).selectExpr("concat('no such place ', id) alias", "concat('Area ', id) area_region", "'north' area_macro")
+    others = spark.range(300_000).selectExpr("concat('no such place ', id) alias", "concat('Area ', id) area_region", "'north' area_macro")
     aliases = inputs.aliases.select("alias", "area_region", "area_macro").unionByName(others)
     large = build_silver_attacks(land_reports(inputs.reports), silver.reference, aliases)
     a = large.select(*SILVER_COLUMNS)
