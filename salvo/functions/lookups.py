@@ -6,6 +6,8 @@ same join runs as a shuffle join, with the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-# Row-bound checks, keyed by the plan and the identity
+# Results about dimensions, keyed by the plan and the identity
 # (path, size, modification time) of every file it reads; a changed file is a new key.
 _SMALL_RESULTS: dict = {}
 
@@ -34,7 +36,8 @@ def _file_identity(df: DataFrame) -> tuple | None:
     return (spark.sparkContext.applicationId, df.semanticHash(), tuple(stamps))
 
 
-def _remembered(kind: str, df: DataFrame, compute):
+def remembered(kind: str, df: DataFrame, compute: Callable):
+    """``compute()``, run once per application for unchanged files of a dimension."""
     key = _file_identity(df)
     if key is None:
         return compute()
@@ -57,4 +60,4 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, source:
 
 def is_bounded(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1 rows)."""
-    return _remembered(f"bounded:{max_rows}", df, lambda: df.limit(max_rows + 1).count() <= max_rows)
+    return remembered(f"bounded:{max_rows}", df, lambda: df.limit(max_rows + 1).count() <= max_rows)

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salvo.functions.lookups import bounded_broadcast
+from salvo.functions.lookups import bounded_broadcast, remembered
 from salvo.functions.text import clean, title_case
+from salvo.session import stored
 
 # Separator between places in one target cell: the word "and" between white space, any case.
 AREA_SEPARATOR = r"(?i)\s+and\s+"
@@ -50,7 +51,8 @@ def resolve_targets(targets: DataFrame, aliases: DataFrame) -> DataFrame:
     one alias the smallest counts.
     """
     entry = F.struct(F.coalesce("area_region", F.lit("")).alias("region"), F.col("area_macro").alias("macro"))
-    names = aliases.where("alias is not null").groupBy("alias").agg(F.min(entry).alias("entry"))
+    unique = aliases.where("alias is not null").groupBy("alias").agg(F.min(entry).alias("entry"))
+    names = remembered("place-names", aliases, lambda: stored(unique, "place-names"))
 
     def looked_up(rows: DataFrame, key: str, found: str) -> DataFrame:
         entries = bounded_broadcast(names.select(F.col("alias").alias(key), F.col("entry").alias(found)), source=aliases)

@@ -7,7 +7,7 @@ Catalyst before the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salvo.functions.conform import (
@@ -20,8 +20,9 @@ from salvo.functions.conform import (
     zero_if_null,
 )
 from salvo.functions.dates import to_event_date
-from salvo.functions.lookups import bounded_broadcast
+from salvo.functions.lookups import bounded_broadcast, remembered
 from salvo.operators.silver import REGIONS_ARRAY, with_regions_array
+from salvo.session import stored
 
 UNMAPPED_KIND = "unmapped"
 
@@ -59,38 +60,46 @@ def count_rows(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("rows_v")).otherwise(0)), F.lit(0)).cast("bigint")
 
 
-def listed_areas(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """One row per area that a record lists, with its reporting region, map point and kind.
+def region_places(lookup: DataFrame) -> DataFrame:
+    """Reporting region, map point and kind of each listed area, and all areas of its region (``same_region``).
 
-    Areas are looked up with ordinary joins, also in streams. ``first_v`` is 1 on the
-    first listed area of a record that rolls up to its reporting region, else 0:
-    summing it counts distinct records per reporting region without a distinct aggregate.
-    An area that ``lookup`` misses stands for itself.
+    A reporting region without a row of its own gets one, so that it counts among its areas.
     """
     places = lookup.where("area_region is not null").select(
         "area_region",
-        "reporting_region",
+        F.coalesce("reporting_region", "area_region").alias("reporting_region"),
         F.col("reporting_area_macro").alias("reporting_macro"),
         F.coalesce("reporting_lat", "lat").alias("lat"),
         F.coalesce("reporting_lon", "lon").alias("lon"),
         F.coalesce("reporting_area_kind", "area_kind").alias("area_kind"),
     )
-    rolled = places.select(F.coalesce("reporting_region", "area_region").alias("reporting_region"), "area_region")
-    unlisted = rolled.select("reporting_region").subtract(places.select("area_region"))
-    areas = rolled.union(unlisted.select("reporting_region", "reporting_region"))
-    same_region = areas.groupBy("reporting_region").agg(F.collect_set("area_region").alias("_same"))
+    unlisted = places.select("reporting_region").subtract(places.select("area_region"))
+    every = places.unionByName(unlisted.select("reporting_region", F.col("reporting_region").alias("area_region")), allowMissingColumns=True)
+    region = Window.partitionBy("reporting_region")
+    return every.withColumn("same_region", F.collect_set("area_region").over(region))
+
+
+def listed_areas(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One row per area that a record lists, with its reporting region, map point and kind.
+
+    Areas are looked up with an ordinary join, also in streams. ``first_v`` is 1 on the
+    first listed area of a record that rolls up to its reporting region, else 0:
+    summing it counts distinct records per reporting region without a distinct aggregate.
+    An area that ``lookup`` misses stands for itself.
+    """
+    places = remembered("region-places", lookup, lambda: stored(region_places(lookup), "region-places"))
     exploded = rows.select("*", F.posexplode(REGIONS_ARRAY).alias("_pos", "area_region"))
+    before = F.slice(REGIONS_ARRAY, F.lit(1), F.col("_pos"))
+    seen = F.arrays_overlap(before, F.coalesce("same_region", F.array("area_region")))
     placed = exploded.join(bounded_broadcast(places, source=lookup), "area_region", "left").withColumns(
         {
             "reporting_region": F.coalesce("reporting_region", "area_region"),
             "reporting_macro": F.coalesce("reporting_macro", F.lit("unknown")),
             "area_kind": F.coalesce("area_kind", F.lit(UNMAPPED_KIND)),
+            "first_v": (~seen).cast("bigint"),
         }
     )
-    grouped = placed.join(bounded_broadcast(same_region, source=lookup), "reporting_region", "left")
-    before = F.slice(REGIONS_ARRAY, F.lit(1), F.col("_pos"))
-    seen = F.arrays_overlap(before, F.coalesce("_same", F.array("area_region")))
-    return grouped.withColumn("first_v", (~seen).cast("bigint")).drop("_pos", "_same")
+    return placed.drop("_pos", "same_region")
 
 
 def region_rows(silver: DataFrame, lookup: DataFrame) -> DataFrame:

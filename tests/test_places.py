@@ -83,3 +83,19 @@ def test_laws_on_whole_tables(spark, odd_dir):
     checked = jobs.region_mapping_check(spark, odd_dir)
     assert checked.count() == checked.select("finding", "subject").distinct().count()
     assert jobs.restated_days(spark, odd_dir).where("settled_at is null or settled_at < first_known_at").isEmpty()
+
+
+def test_records_count_once_for_each_reporting_region(spark, lookup):
+    """Made-up area lists: cities and their oblast, a region without a row of its own ("C"), and unknown areas."""
+    from salvo.operators.silver import REGIONS_ARRAY
+    from salvo.plans.conformed import listed_areas
+
+    lists = [["A city", "A", "B"], ["C", "C city"], ["C city", "X", "C"], ["X", "Y"], []]
+    rows = spark.createDataFrame([(i, areas) for i, areas in enumerate(lists)], f"id int, {REGIONS_ARRAY} array<string>")
+    found = sorted((r["id"], r["area_region"], r["reporting_region"], r["first_v"], r["area_kind"]) for r in listed_areas(rows, lookup).collect())
+    assert found == [
+        (0, "A", "A", 0, "oblast"), (0, "A city", "A", 1, "oblast"), (0, "B", "B", 1, "oblast"),
+        (1, "C", "C", 1, "unmapped"), (1, "C city", "C", 0, "oblast"),
+        (2, "C", "C", 0, "unmapped"), (2, "C city", "C", 1, "oblast"), (2, "X", "X", 1, "unmapped"),
+        (3, "X", "X", 1, "unmapped"), (3, "Y", "Y", 1, "unmapped"),
+    ]
