@@ -17,7 +17,16 @@ CHUNK_BYTES = 4096
 LEVEL = 3
 #: Up to so many bytes, compressed size over size must lie between these limits.
 #: Short texts give the compressor little to refer back to, so both limits fall with length.
-BANDS = ((512, 0.30, 0.95), (2048, 0.22, 0.85), (8192, 0.16, 0.75), (float("inf"), 0.10, 0.70))
+#: The lower ones lie just below what texts labelled good reach; boilerplate and filler compress better.
+BANDS = (
+    (512, 0.48, 0.95),
+    (1024, 0.48, 0.85),
+    (2048, 0.45, 0.85),
+    (4095, 0.435, 0.75),
+    (8192, 0.415, 0.75),
+    (16384, 0.40, 0.70),
+    (float("inf"), 0.38, 0.70),
+)
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "ratio double, least_chunk_ratio double, most_chunk_ratio double, in_bands boolean"

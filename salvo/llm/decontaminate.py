@@ -17,7 +17,7 @@ from salvo.session import stored
 from salvo.sources.tables import read_table
 
 WINDOW = 10
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 4 << 20
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 NORMALISED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 FACTORS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(WINDOW)], np.uint64)
@@ -64,7 +64,7 @@ class Windows:
                         hit[start : start + width] = True
                         found |= items
         edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]])))
-        return len(words), [(a, b - 1) for a, b in edges.reshape(-1, 2).tolist()], sorted(found)
+        return len(words), [(a, b - 1) for a, b in edges.reshape(-1, 2).tolist()], sorted(found, key=lambda item: (item is None, item))
 
 
 def _mixed(windows: np.ndarray, width: int) -> np.ndarray:
@@ -84,11 +84,11 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
 def scan_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every row of ``docs`` as struct ``row``, with ``n_words``, ``spans`` of hit words and ``items`` found.
 
-    The windows are broadcast. A benchmark of more than 32 MB of text is looked
+    The windows are broadcast. A benchmark of more than 4 MB of text is looked
     up in blocks of about that size, one after the other over all documents, so
-    what is broadcast at a time stays bounded and no item is left out. Null texts
-    have no words; items with a null text have no windows; repeated items and
-    overlapping hits count once.
+    that the windows take some 250 MB of a worker at a time and no item is left out.
+    Null texts have no words; items with a null text have no windows; items without an
+    id count as one, listed last; repeated items and overlapping hits count once.
     """
     sc = docs.sparkSession.sparkContext
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -131,7 +131,8 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, remove: str = "documen
     if remove == "documents":
         return scanned.where(F.size("spans") == 0).select("row.*")
     cut = text_udf(lambda text, spans: without_spans(text, spans) if spans else text, "string")
-    return scanned.select("row.*", cut("row.text", "spans").alias("_cut")).withColumn("text", F.col("_cut")).select(docs.columns)
+    texts = scanned.select("row", cut("row.text", "spans").alias("text"))
+    return texts.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

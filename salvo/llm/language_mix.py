@@ -27,6 +27,10 @@ def ngram_buckets(text: str) -> np.ndarray:
         return np.zeros(0, np.uint32)
     return ((codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]) * np.uint32(2654435761)) >> np.uint32(18)
 
+# Least part of a text whose trigrams must be usual in its languages. Unknown languages reach a fifth,
+# very short texts in known ones a half.
+LEAST_SHARE = 0.4
+
 
 class LanguageModel:
     """Trigram distributions of the known languages."""
@@ -64,13 +68,13 @@ class LanguageModel:
     def recognises(self, text: str | None, least_share: float) -> bool:
         """Whether the known languages make up at least ``least_share`` of the text.
 
-        One language with that share is enough. A text in several languages counts
-        if at least that part of its trigrams is more frequent in one of them than in
-        random text: shares always add up to one, also where most of a text is unknown.
+        Inferred shares always add up to one, also where a text is in no known language.
+        So the text counts by its trigrams: those that are more frequent in one of the
+        inferred languages than in random text.
         """
         shares = self.infer(text)
-        if not shares or max(shares.values()) >= least_share:
-            return bool(shares)
+        if not shares:
+            return False
         found = self.chances[[self.languages.index(k) for k in shares]]
         return bool((found.max(axis=0)[ngram_buckets(text)] > 1 / BUCKETS).mean() >= least_share)
 
@@ -126,7 +130,7 @@ def main_language() -> tuple[Column, Column]:
     return F.coalesce(first["lang"], F.lit(UNKNOWN)), F.least(F.coalesce(-first["share"], F.lit(0.0)), F.lit(1.0))
 
 
-def in_a_known_language(docs: DataFrame, least_share: float = 0.5) -> DataFrame:
+def in_a_known_language(docs: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """The documents of which known languages, one or several, make up at least ``least_share``; the others have no usable language."""
     model = docs.sparkSession.sparkContext.broadcast(learn_languages(docs.where(~held_out())))
     recognised = text_udf(lambda text: model.value.recognises(text, least_share), "boolean")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import string
 
+from pyspark.sql import functions as F
+
 from salvo.llm import compression_rules
 from salvo.llm.compression_rules import measure
 
@@ -42,3 +45,11 @@ def test_random_and_repetitive_stretches_fail():
     assert not measure(prose + " again and again" * 400)[-1]
     assert not measure(prose + " " + noise)[-1]
     assert not measure(noise)[-1]
+
+
+def test_limits_tell_bad_texts_from_good_ones(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    ruled = compression_rules.document_quality_rules(spark, folder).where("not base_failed")
+    known = ruled.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("quality is not null")
+    rejected = {r["quality"]: r["share"] for r in known.groupBy("quality").agg(F.avg((~F.col("kept")).cast("int")).alias("share")).collect()}
+    assert rejected[1] < 0.005 and rejected[0] > 0.4

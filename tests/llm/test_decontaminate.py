@@ -61,3 +61,14 @@ def test_documents_or_spans_are_removed(corpus, leaky, no_documents):
     assert decontaminate.without_spans("One, two; THREE. four", [(1, 2)]) == "One, . four"
     assert decontaminate.decontaminated(no_documents, benchmark).count() == 0
     assert decontaminate.decontaminated(corpus, benchmark.limit(0)).count() == corpus.count()
+
+
+def test_items_without_id_and_clashing_columns(spark):
+    """Made-up items and documents."""
+    passage = "one two three four five six seven eight nine ten"
+    items = spark.createDataFrame([(None, passage), ("b", passage), (None, "other words")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, f"start {passage} end", "kept"), (2, "clean", "kept")], "doc_id long, text string, _cut string")
+    found = {r["row"]["doc_id"]: r["items"] for r in decontaminate.scan_documents(docs, items).collect()}
+    assert found == {1: ["b", None], 2: []}
+    cut = decontaminate.decontaminated(docs, items, remove="spans").collect()
+    assert [(r["text"].split(), r["_cut"]) for r in cut] == [(["start", "end"], "kept"), (["clean"], "kept")]

@@ -65,6 +65,7 @@ def test_a_mostly_unknown_text_is_not_recognised_by_bits_of_three_languages(spea
     unknown = " ".join("".join(rng.choices("αβγδεζηθικλμνξο", k=6)) for _ in range(100))
     assert max(model.infer(f"{known} {unknown}").values()) < 0.5
     assert model.recognises(known, 0.5) and not model.recognises(f"{known} {unknown}", 0.5)
+    assert model.infer(unknown) and not model.recognises(unknown, language_mix.LEAST_SHARE)
 
 
 def test_held_out_accuracy(spark):
