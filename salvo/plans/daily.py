@@ -2,8 +2,8 @@
 
 Only dated silver rows enter. Every mart carries ``active_days = 1`` so
 that summing it over a range counts distinct dates at the mart's grain.
-Stored daily marts are partitioned by ``event_date``, which lets a refresh
-replace only the dates it touched.
+Stored daily marts are partitioned by month, which lets a refresh replace
+only the months it touched.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 The daily marts are additive by date, so a range query filters them by
 ``event_date`` (pushed down to the Parquet scan; partition pruning when the
-marts are stored partitioned by date) and re-aggregates a few thousand rows
+marts are stored partitioned by month) and re-aggregates a few thousand rows
 instead of rescanning the fact. Range bounds are inclusive dates given as
 ``date`` objects or ``'yyyy-MM-dd'`` text.
 """
