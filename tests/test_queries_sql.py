@@ -78,4 +78,4 @@ def con(sf001):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(name, spark, sf001, con):
     job, sql = CASES[name]
-    assert assert_same(job(spark, sf001), con, sql) >= 0
+    assert assert_same(job(spark, sf001), con, sql) > 0
