@@ -23,6 +23,7 @@ from salvo.plans import (
     approx,
     classify,
     costs,
+    deliveries,
     daily,
     events,
     explore,
@@ -644,6 +645,11 @@ def report_as_of(spark: SparkSession, data_dir: str, start=HISTORY_START, end=HI
     return releases.report_as_of(release, start, end, moment)
 
 
+def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the landed report files that pass the quality gate; per file its check and what was stored after it."""
+    return deliveries.publish_deliveries(releases.Releases(spark, run_folder(spark, "warehouse")), Inputs(spark, data_dir))
+
+
 def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every mart that a refresh stored adds up to the stored silver rows."""
     silver = _refresh(spark, data_dir).silver

@@ -214,11 +214,12 @@ def build_release(store: Releases, inputs: Inputs) -> Release:
     tables[REGIONS] = store.write(build_silver_attack_regions(facts).select(*REGION_COLUMNS), REGIONS, "event_date")
     tables[FACT_HISTORY] = store.write(fact_cube(facts, LANDED), FACT_HISTORY, "day")
     tables[REGION_HISTORY] = store.write(region_cube(facts, inputs.lookup, LANDED), REGION_HISTORY, "day")
-    tables |= store.write_marts(_marts_of(written))
+    tables |= store.write_marts(marts_of(written))
     return store.publish(tables)
 
 
-def _marts_of(release: Release) -> dict[str, Callable[[], DataFrame]]:
+def marts_of(release: Release) -> dict[str, Callable[[], DataFrame]]:
+    """The twelve marts, summed from the stored cubes of a release."""
     facts = _landed(release.table(FACT_HISTORY), None, FACT_CUBE_DIMENSIONS, FACT_MEASURES)
     regions = _landed(release.table(REGION_HISTORY), None, REGION_CUBE_DIMENSIONS, REGION_MEASURES)
     return gold_builders(facts, regions, release.table(STORED_LOOKUP), release.table(STORED_CENTROIDS))
@@ -282,7 +283,7 @@ def _with_catalog(store: Releases, release: Release, reference: DataFrame, month
     tables = {name: release.tables[name].with_months(part) for name, part in parts.items()}
     current = Release(store.spark, tables=release.tables | tables)
     recent = Release(store.spark, tables=release.tables | {FACT_HISTORY: parts[FACT_HISTORY]})
-    whole, partial = _marts_of(current), _marts_of(recent)
+    whole, partial = marts_of(current), marts_of(recent)
     daily = {name: partial[name] for name in CATALOG_MARTS if name.startswith(f"{DAILY_NAMESPACE}.")}
     written = store.write_marts({name: whole[name] for name in CATALOG_MARTS if name not in daily} | daily)
     return tables | {name: release.tables[name].with_months(t) if name in daily else t for name, t in written.items()}
