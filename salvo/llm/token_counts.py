@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import cache
+from functools import cache, reduce
+from typing import NamedTuple
 
 import regex
 from pyspark import SparkFiles
@@ -20,6 +21,8 @@ OTHER_SPACE = re.compile(r"[^\S \n]")
 BYTES = [bytes([b]) for b in range(256)]
 MOST_TRANSITIONS = 1_000_000
 MOST_CHUNKS = 400_000
+BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])")
+PART_CHARS = 1 << 16
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 
@@ -34,6 +37,20 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class StateMap(NamedTuple):
+    """What a part of a text, cut anywhere, does to the transducer in whatever state it is entered.
+
+    Only the text up to the first boundary, ``head``, is read differently in different
+    states. A boundary leads all of them back to the first state; from there to the last
+    boundary the part has ``count`` tokens, and ``tail`` leads to the state that the part ends in.
+    Without a boundary, ``count`` is None and ``head`` is the whole part.
+    """
+
+    head: str
+    count: int | None = None
+    tail: str = ""
+
+
 class TokenTransducer:
     """Reads the bytes of a piece of text; each transition carries the change of the token count.
 
@@ -52,6 +69,7 @@ class TokenTransducer:
             return bytes(letters[c] for c in token)
 
         self.special = [t["content"] for t in tokenizer["added_tokens"]]
+        self.has_boundaries = not any(re.search(r"\s", mark) for mark in self.special)
         pairs = (m.split(" ") if isinstance(m, str) else m for m in tokenizer["model"]["merges"])
         self.ranks = {(to_bytes(a), to_bytes(b)): rank for rank, (a, b) in enumerate(pairs)}
         self.halves = {a + b: (a, b) for a, b in self.ranks}
@@ -148,23 +166,70 @@ class TokenTransducer:
         return total
 
 
+    def state_map(self, part: str) -> StateMap:
+        """The map of one part of a text."""
+        cuts = [m.start() for m in BOUNDARY.finditer(part)] if self.has_boundaries else []
+        if not cuts:
+            return StateMap(part)
+        return StateMap(part[: cuts[0]], self.count(part[cuts[0] : cuts[-1]]), part[cuts[-1] :])
+
+    def compose(self, one: StateMap, two: StateMap) -> StateMap:
+        """The map of two neighbouring parts together; the order of composing makes no difference."""
+        if one.count is None:
+            return StateMap(one.head + two.head, two.count, two.tail)
+        if two.count is None:
+            return StateMap(one.head, one.count, one.tail + two.head)
+        return StateMap(one.head, one.count + self.count(one.tail + two.head) + two.count, two.tail)
+
+    def tokens_from_start(self, whole: StateMap) -> int:
+        """Tokens of a whole text, entered in the first state."""
+        return self.count(whole.head) + (whole.count or 0) + self.count(whole.tail)
+
+
 @cache
 def _transducer(name: str) -> TokenTransducer:
     with open(SparkFiles.get(name), encoding="utf-8") as file:
         return TokenTransducer(json.load(file))
 
 
-def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def with_token_counts(docs: DataFrame, tokenizer_path: str, part_chars: int = PART_CHARS) -> DataFrame:
     """``docs`` with ``n_tokens``, exactly as the tokenizer's own library counts them without added tokens.
 
     ``tokenizer_path`` is the JSON file of a byte-level BPE tokenizer; Spark ships
-    it to the executors. Null and empty texts have no tokens; a column of the
-    result's name is replaced.
+    it to the executors. Texts of more than ``part_chars`` characters are cut at fixed
+    places, so that many tasks share one long text. Null and empty texts have no tokens, repeated rows
+    stay, an empty table stays empty; a column of the result's name is replaced.
     """
     docs.sparkSession.sparkContext.addFile(tokenizer_path)
     name = os.path.basename(tokenizer_path)
     count = text_udf(lambda text: _transducer(name).count(text), "long")
-    return docs.withColumn("n_tokens", count("text"))
+    docs = docs.drop("n_tokens")
+    is_long = F.coalesce(F.length("text") > part_chars, F.lit(False))
+    keyed = docs.where(is_long).select(F.struct("*").alias("row"), F.sha2("text", 256).alias("key"))
+    counted = keyed.join(long_text_counts(docs.where(is_long), name, part_chars), "key").select("row.*", "n_tokens")
+    return docs.where(~is_long).withColumn("n_tokens", count("text")).unionByName(counted)
+
+
+def long_text_counts(docs: DataFrame, name: str, part_chars: int) -> DataFrame:
+    """``key`` (SHA-256) and ``n_tokens`` of each different text, from the state maps of its parts.
+
+    Runs of parts are composed first and their maps then once more, so no task reads a whole text again.
+    """
+    fields = "head string, count long, tail string"
+    read = text_udf(lambda part: _transducer(name).state_map(part), f"struct<{fields}>")
+
+    def composed(maps: list) -> StateMap:
+        return reduce(_transducer(name).compose, (StateMap(*m[1]) for m in sorted(maps, key=lambda m: m[0])))
+
+    join_run = text_udf(composed, f"struct<{fields}>")
+    total = text_udf(lambda maps: _transducer(name).tokens_from_start(composed(maps)), "long")
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{part_chars}}}"), F.lit(0))
+    parts = docs.select(F.sha2("text", 256).alias("key"), F.posexplode(cut).alias("at", "part"))
+    once = parts.groupBy("key", "at").agg(F.first("part").alias("part"))
+    maps = once.select("key", "at", read("part").alias("map"))
+    runs = maps.groupBy("key", F.expr("at div 256").alias("run")).agg(F.collect_list(F.struct("at", "map")).alias("maps"))
+    joined = runs.select("key", F.struct("run", join_run("maps").alias("map")).alias("run"))
+    return joined.groupBy("key").agg(F.collect_list("run").alias("maps")).select("key", total("maps").alias("n_tokens"))
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
