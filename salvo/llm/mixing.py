@@ -130,14 +130,13 @@ def sized_documents(docs: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """The mixed corpus: documents of over-weighted sources up to twice, of others in part, all columns kept.
 
-    Rows come shuffled: each output shard gathers its blocks and orders them by
-    a hash. Sources weigh 5, 2, 1, repeating in name order with null last. A null
+    Rows come shuffled: sorted by output shard and, within it, by a hash. Spark cuts the
+    sorted rows into ranges of equal size, so large shards are written by many tasks. Sources weigh 5, 2, 1, repeating in name order with null last. A null
     or empty text has size 0 and follows its block. Repeated rows share a block.
     An empty table stays empty.
     """
     dealt = planned(docs, mix_plan(sized_documents(docs), shards=shards)).select("row", F.explode("shards").alias("to"))
-    shuffled = dealt.repartition(shards, "to").sortWithinPartitions("to", F.xxhash64("row.doc_id", "to"))
-    return shuffled.select("row.*")
+    return dealt.orderBy("to", F.xxhash64("row.doc_id", "to")).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,6 +40,10 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * set_bits > len(hashes), bitorder="little").view("<i8")[0])
 
 
+def hex_digits(value: Column) -> Column:
+    return F.lower(F.lpad(F.hex(value), 16, "0"))
+
+
 def differing_bytes(a: Column, b: Column) -> Column:
     """Number of byte positions at which two fingerprints differ."""
     xor = a.bitwiseXOR(b)
@@ -94,18 +98,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     members = placed.join(smallest, "root").select("fp", "component_id")
     return prints.join(members, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", hex_digits(F.col("fp")).alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_per_component(docs: DataFrame) -> DataFrame:
     """The documents that are the smallest doc_id of their near-duplicate component, all columns kept.
 
-    Rows repeated under one id collapse to one; rows with a null id stay.
+    Rows repeated under one id stay once for each fingerprint, so two different texts
+    under one id are both kept. Rows with a null id stay. Which rows go is decided on ids and
+    fingerprints alone; only texts under a repeated id are looked at again.
     """
-    dropped = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    identified = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").select(docs.columns)
-    return identified.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    found = near_duplicates(docs)
+    first = F.col("doc_id") == F.col("component_id")
+    ids = found.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("times"), F.bool_or(first).alias("first"))
+    ids = stored(ids.where("times > 1 or not first"), "near-duplicate-ids")
+    single = docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+
+    measure = text_udf(fingerprint, "long")
+    repeated = docs.join(ids.where("first"), "doc_id", "left_semi").select(
+        F.struct(*docs.columns).alias("row"), "doc_id", hex_digits(measure("text")).alias("fingerprint")
+    )
+    kept = repeated.join(found.where(first).select("doc_id", "fingerprint"), ["doc_id", "fingerprint"], "left_semi")
+    return single.unionByName(kept.dropDuplicates(["doc_id", "fingerprint"]).select("row.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

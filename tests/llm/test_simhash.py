@@ -79,3 +79,10 @@ def test_null_ids_and_empty_tables(corpus, no_documents):
     assert simhash.keep_one_per_component(no_documents).count() == 0
     anonymous = corpus.limit(4).withColumn("doc_id", F.lit(None).cast("long"))
     assert simhash.keep_one_per_component(anonymous).count() == 4
+
+
+def test_different_texts_under_one_id_both_stay(spark):
+    rows = [(1, "one two three four"), (1, "quite another text here"), (1, "one two three four"), (2, "one two three four"), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {tuple(r) for r in simhash.keep_one_per_component(docs).collect()}
+    assert kept == {rows[0], rows[1], rows[4]}
