@@ -61,6 +61,9 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     reaches the minimum, and at most ``256 ** max_bits`` of them however large the
     corpus is. Pairs met in a list are verified by their bit distance. Pairs that
     share more bytes meet in several lists and are reported once.
+
+    The lists meet in a sort-merge join. Spark judges their size by the stored
+    fingerprints, of which each has 28 postings, and would else broadcast them.
     """
     keep = FINGERPRINT_BYTES - max_bits
     masks = [sum(255 << 8 * i for i in kept) for kept in combinations(range(FINGERPRINT_BYTES), keep)]
@@ -74,7 +77,7 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     a = postings.select("at", "bytes", F.col("fp").alias("a"))
     b = postings.select("at", "bytes", F.col("fp").alias("b"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    pairs = a.join(b, (a["at"] == b["at"]) & (a["bytes"] == b["bytes"]) & near).select("a", "b")
+    pairs = a.join(b.hint("merge"), (a["at"] == b["at"]) & (a["bytes"] == b["bytes"]) & near).select("a", "b")
     return pairs.where(differing_bytes(F.col("a"), F.col("b")) <= max_bits).distinct()
 
 

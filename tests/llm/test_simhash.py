@@ -55,6 +55,12 @@ def test_similar_fingerprints_finds_every_close_pair(spark):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_postings_are_not_broadcast(spark, capsys):
+    simhash.similar_fingerprints(spark.range(1000).select(F.xxhash64("id").alias("fp"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_component_labels_of_chains_stars_and_loops(spark):
     rng = random.Random(2)
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(3, 3), (9, 5), (5, 9)]
