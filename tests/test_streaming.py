@@ -104,28 +104,28 @@ def test_batch_silver_has_one_row_per_line(batch_silver):
 
 def test_stream_silver_equals_batch(spark, landing, dims, batch_silver):
     aliases, catalog = dims
-    out = stream_reports.stream_silver_attacks(spark, landing, catalog, aliases, folder("out"), folder("ckpt"))
+    out = stream_reports.stream_silver_attacks(spark, landing, catalog, aliases, folder("out"), folder("ckpt"), 1)
     assert same_rows(out.select(*SILVER_COLUMNS), batch_silver)
 
 
 def test_stream_takes_a_large_alias_dictionary(spark, landing, dims, batch_silver):
     aliases, catalog = dims
     many = aliases.unionByName(spark.range(50_000).selectExpr("concat('place ', id) alias", "'Area' area_region", "'north' area_macro"))
-    out = stream_reports.stream_silver_attacks(spark, landing, catalog, many, folder("out"), folder("ckpt"))
+    out = stream_reports.stream_silver_attacks(spark, landing, catalog, many, folder("out"), folder("ckpt"), 1)
     assert same_rows(out.select(*SILVER_COLUMNS), batch_silver)
 
 
 def test_stream_restart_adds_nothing(spark, landing, dims):
     aliases, catalog = dims
     out, ckpt = folder("out"), folder("ckpt")
-    first = stream_reports.stream_silver_attacks(spark, landing, catalog, aliases, out, ckpt).count()
-    again = stream_reports.stream_silver_attacks(spark, landing, catalog, aliases, out, ckpt).count()
+    first = stream_reports.stream_silver_attacks(spark, landing, catalog, aliases, out, ckpt, 1).count()
+    again = stream_reports.stream_silver_attacks(spark, landing, catalog, aliases, out, ckpt, 1).count()
     assert first == again == 6
 
 
 def test_stream_daily_activity_keeps_late_reports(spark, landing, dims, batch_silver):
     aliases, catalog = dims
-    got = stream_daily.stream_daily_activity(spark, landing, catalog, aliases, folder("daily"), folder("ckpt"))
+    got = stream_daily.stream_daily_activity(spark, landing, catalog, aliases, folder("daily"), folder("ckpt"), 1)
     want = marts.daily_activity(batch_silver).select(*got.columns)
     assert same_rows(got, want)
     assert got.where(F.col("event_date") == dt.date(2024, 11, 2)).count() == 1
@@ -150,7 +150,7 @@ def test_a_file_with_an_old_landing_time_still_counts(spark, dims):
     aliases, catalog = dims
     now, long_ago = (dt.datetime(year, 6, 1, tzinfo=dt.timezone.utc) for year in (2025, 2023))
     files = [[line(f"{i}.csv", 1, at, "2025-01-09", "Bolt-3", "Sevran", "1", "0")] for i, at in enumerate((now, now, long_ago))]
-    out = stream_reports.stream_silver_attacks(spark, land(files), catalog, aliases, folder("out"), folder("ckpt"))
+    out = stream_reports.stream_silver_attacks(spark, land(files), catalog, aliases, folder("out"), folder("ckpt"), 1)
     assert out.count() == 3
 
 
@@ -182,3 +182,10 @@ def test_a_batch_replaces_only_the_dates_it_touches(spark, dims):
     assert rebuilt.count() == 1
     loader.compact()
     assert dates("region_daily") == ["2025-01-05", days[-1]]
+
+
+def test_small_files_share_a_batch(spark, landing, dims):
+    aliases, catalog = dims
+    out = folder("out")
+    assert stream_reports.stream_silver_attacks(spark, landing, catalog, aliases, out, folder("ckpt")).count() == 6
+    assert [name for name in os.listdir(out) if name.startswith("batch=")] == ["batch=0"]
