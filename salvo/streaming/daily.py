@@ -2,10 +2,10 @@
 
 Running totals per date (and per date and reporting region) are kept in
 checkpointed streaming state. Every micro-batch emits the groups it changed
-(update mode) and replaces exactly those groups in the output table, which
-is partitioned by its group keys, with a dynamic partition overwrite; so
-replaying a batch after a restart writes the same rows again instead of
-adding to them.
+(update mode) and writes them to a folder of its own, so replaying a batch
+after a restart writes the same rows again instead of adding to them. Readers
+take each group as the latest batch left it. So a batch writes a few files,
+however many dates and regions it touches.
 """
 
 from __future__ import annotations
@@ -18,46 +18,21 @@ from salvo.functions.conform import MIXED_MACRO, round_half_up, single_or_value
 from salvo.plans.conformed import conformed, dated, region_rows
 from salvo.streaming.reports import run_to_end, silver_stream
 
-DAILY_ACTIVITY_COLUMNS = (
-    "event_date",
-    "attack_rows",
-    "launched_total",
-    "destroyed_total",
-    "not_reach_goal_total",
-    "still_attacking_total",
-)
 
-REGION_DAILY_COLUMNS = (
-    "event_date",
-    "reporting_region",
-    "area_macro",
-    "attack_rows",
-    "exploded_region_rows",
-    "launched_total_exploded",
-    "launched_total_allocated",
-    "destroyed_total_allocated",
-)
-
-
-def _replace_groups(output_dir: str, columns: tuple[str, ...], keys: tuple[str, ...]):
-    """foreachBatch writer: overwrite the output partitions of the groups this batch changed."""
+def _update_groups(output_dir: str):
+    """foreachBatch writer: store the groups that this batch changed."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.select(*columns)
-            .repartition(*keys)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*keys)
-            .parquet(output_dir)
-        )
+        batch.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
 
     return write
 
 
-def _read_groups(spark: SparkSession, output_dir: str, schema: T.StructType, columns: tuple[str, ...]) -> DataFrame:
-    """Read the maintained table with declared types (partition values are not type-guessed)."""
-    return spark.read.schema(schema).parquet(output_dir).select(*columns)
+def _current_groups(spark: SparkSession, output_dir: str, schema: T.StructType, keys: tuple[str, ...]) -> DataFrame:
+    """The maintained table: each group as the latest batch that changed it left it."""
+    versions = spark.read.schema(T.StructType([*schema, T.StructField("batch", T.LongType())])).parquet(output_dir)
+    latest = F.max_by(F.struct(*schema.names), "batch").alias("latest")
+    return versions.groupBy(*(F.col(k).alias(f"of_{k}") for k in keys)).agg(latest).select("latest.*")
 
 
 def stream_daily_activity(
@@ -67,7 +42,7 @@ def stream_daily_activity(
     aliases: DataFrame,
     output_dir: str,
     checkpoint_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per-date activity totals maintained from the report stream; returns the table."""
     rows = dated(conformed(silver_stream(spark, landing_dir, catalog, aliases, checkpoint_dir, files_per_trigger)))
@@ -81,9 +56,9 @@ def stream_daily_activity(
     run_to_end(
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir}/totals")
-        .foreachBatch(_replace_groups(output_dir, DAILY_ACTIVITY_COLUMNS, ("event_date",)))
+        .foreachBatch(_update_groups(output_dir))
     )
-    return _read_groups(spark, output_dir, totals.schema, DAILY_ACTIVITY_COLUMNS)
+    return _current_groups(spark, output_dir, totals.schema, ("event_date",))
 
 
 def stream_region_daily(
@@ -94,7 +69,7 @@ def stream_region_daily(
     lookup: DataFrame,
     output_dir: str,
     checkpoint_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per-date reporting-region mart maintained from the report stream; returns the table.
 
@@ -126,6 +101,6 @@ def stream_region_daily(
     run_to_end(
         finished.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir}/totals")
-        .foreachBatch(_replace_groups(output_dir, REGION_DAILY_COLUMNS, ("event_date", "reporting_region")))
+        .foreachBatch(_update_groups(output_dir))
     )
-    return _read_groups(spark, output_dir, finished.schema, REGION_DAILY_COLUMNS)
+    return _current_groups(spark, output_dir, finished.schema, ("event_date", "reporting_region"))

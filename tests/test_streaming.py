@@ -189,3 +189,14 @@ def test_small_files_share_a_batch(spark, landing, dims):
     out = folder("out")
     assert stream_reports.stream_silver_attacks(spark, landing, catalog, aliases, out, folder("ckpt")).count() == 6
     assert [name for name in os.listdir(out) if name.startswith("batch=")] == ["batch=0"]
+
+
+def test_a_batch_stores_the_days_it_changed_in_few_files(spark, dims):
+    aliases, catalog = dims
+    at = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    days = [str(dt.date(2025, 1, 1) + dt.timedelta(days=k)) for k in range(60)]
+    files = [[line(f"{i}.csv", k, at, day, "Bolt-3", "Sevran", "1", "0") for k, day in enumerate(days)] for i in range(2)]
+    out = folder("daily")
+    got = stream_daily.stream_daily_activity(spark, land(files), catalog, aliases, out, folder("ckpt"))
+    assert {str(r["event_date"]): r["launched_total"] for r in got.collect()} == dict.fromkeys(days, 2)
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(out) for name in names) < 60
