@@ -101,7 +101,7 @@ def stream_unknown_names(
     lookup: DataFrame,
     output_dir: str,
     checkpoint_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     counters: int = COUNTERS,
 ) -> DataFrame:
     """Frequent model and place names of the report stream that no dictionary knows, with their estimated counts.
@@ -133,19 +133,26 @@ def surges(before: DataFrame, new: DataFrame, factor: float = SURGE) -> DataFram
 
     ``before`` has the launches known until then by ``event_date`` and ``reporting_region``,
     ``new`` those of later landings. The usual level is the daily mean of the 28 days before,
-    as known at that landing. Each day in question is joined with the days it needs by equal keys.
+    as known at that landing. Launches count for their own day and for the 28 days after it, so
+    running totals in the order of landings give both figures at every landing.
     """
     known = before.withColumn(LANDED, F.lit(None).cast("timestamp")).unionByName(new)
-    days = F.explode(F.sequence(F.lit(0), F.lit(USUAL_DAYS))).alias("back")
-    asked = new.select("event_date", "reporting_region", F.col(LANDED).alias("alerted_at"), days)
-    asked = asked.withColumn("day", F.date_sub("event_date", F.col("back")))
-    there = known.select(F.col("event_date").alias("day"), "reporting_region", LANDED, "launched")
-    in_time = F.col(LANDED).isNull() | (F.col(LANDED) <= F.col("alerted_at"))
-    found = asked.join(there, ["day", "reporting_region"]).where(in_time)
-    levels = found.groupBy("event_date", "reporting_region", "alerted_at").agg(
-        F.sum(F.when(F.col("back") == 0, F.col("launched")).otherwise(0)).alias("day_total"),
-        (F.sum(F.when(F.col("back") > 0, F.col("launched")).otherwise(0)) / USUAL_DAYS).alias("usual_daily"),
+    reached = known.select("*", F.explode(F.sequence(F.lit(0), F.lit(USUAL_DAYS))).alias("back"))
+    own = F.col("back") == 0
+    changes = reached.groupBy(F.date_add("event_date", F.col("back")).alias("event_date"), "reporting_region", LANDED).agg(
+        F.bool_or(own).alias("brings_rows"),
+        F.sum(F.when(own, F.col("launched")).otherwise(0)).alias("own"),
+        F.sum(F.when(own, 0).otherwise(F.col("launched"))).alias("earlier"),
     )
+    until_then = Window.partitionBy("event_date", "reporting_region").orderBy(LANDED).rowsBetween(Window.unboundedPreceding, 0)
+    levels = changes.select(
+        "event_date",
+        "reporting_region",
+        F.col(LANDED).alias("alerted_at"),
+        "brings_rows",
+        F.sum("own").over(until_then).alias("day_total"),
+        (F.sum("earlier").over(until_then) / USUAL_DAYS).alias("usual_daily"),
+    ).where("brings_rows and alerted_at is not null")
     high = levels.where((F.col("usual_daily") > 0) & (F.col("day_total") >= factor * F.col("usual_daily")))
     first = F.min(F.struct("alerted_at", "day_total", "usual_daily")).alias("first")
     return high.groupBy("event_date", "reporting_region").agg(first).select("event_date", "reporting_region", "first.*")
@@ -158,7 +165,7 @@ def stream_surge_alerts(
     lookup: DataFrame,
     output_dir: str,
     checkpoint_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     factor: float = SURGE,
 ) -> DataFrame:
     """Append one alert for each region and day as soon as landing reports lift it far above its usual level.
