@@ -48,6 +48,16 @@ def test_backfilled_tables_equal_a_full_refresh(late_catalog, full):
     assert different == []
 
 
+def test_exploded_facts_stay_in_the_tasks_that_read_them(spark, sf0001, monkeypatch):
+    moved, kind = [], type(spark.range(0))
+    hint = kind.hint
+    monkeypatch.setattr(kind, "hint", lambda df, name, *more: moved.append((name, df.columns)) or hint(df, name, *more))
+    release = releases.build_release(releases.Releases(spark, run_folder(spark, "still")), Inputs(spark, sf0001))
+    assert release.table("silver_attack_regions").count() > 0
+    rebalanced = [columns for name, columns in moved if name == "rebalance"]
+    assert rebalanced and not any("area_region" in columns and "source_file" in columns for columns in rebalanced)
+
+
 def test_changes_are_reported_once(late_catalog, full):
     store, first, catalog, changes = late_catalog
     matched = full.table("silver_attacks").where("weapon_reference_match")
