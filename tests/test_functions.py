@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salvo.functions.dates import event_date_text
 from salvo.functions.numbers import count_reject_reason, to_count
-from salvo.functions.text import clean, snake_case, title_case
+from salvo.functions.text import WHITESPACE_RUN, clean, snake_case, title_case
 from salvo.operators.targets import REGIONS_ARRAY, json_text, resolve_targets
 
 
@@ -136,3 +136,10 @@ def test_json_text_matches_python_layout(spark):
     df = spark.createDataFrame([(["a", 'b"c', "Київ"],), ([],)], "v array<string>")
     got = [r[0] for r in df.select(json_text(F.col("v"))).collect()]
     assert got == ['["a", "b\\"c", "Київ"]', "[]"]
+
+
+def test_single_spaces_are_no_match_for_the_white_space_pattern(spark):
+    texts = [("a b c",), (" a \t b\n\nc ",), ("a\tb  c",), (" a\rb",), (" ",), ("",), (None,)]
+    df = spark.createDataFrame(texts, "t string")
+    assert [r[0] for r in df.select(clean("t")).collect()] == ["a b c", "a b c", "a b c", " a b", "", "", ""]
+    assert not df.limit(1).where(F.col("t").rlike(WHITESPACE_RUN)).count()
