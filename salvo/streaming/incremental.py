@@ -107,7 +107,8 @@ class IncrementalLoader:
     def _write(self, name: str, rows: DataFrame, attempt: str) -> None:
         day = F.to_date(F.nullif(F.col("event_date").cast("string"), F.lit("")))
         tagged = rows.withColumn(MONTH_PARTITION, F.trunc(day, "month")).withColumn(ATTEMPT, F.lit(attempt))
-        tagged.write.mode("append").partitionBy(MONTH_PARTITION, ATTEMPT).parquet(self.path(name))
+        # Rows of a month come together first, or else every task would write a file for each month.
+        tagged.hint("rebalance", MONTH_PARTITION).write.mode("append").partitionBy(MONTH_PARTITION, ATTEMPT).parquet(self.path(name))
 
     def _versions(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name)).join(self.visible_attempts(), ATTEMPT, "left_semi")

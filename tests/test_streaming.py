@@ -200,3 +200,13 @@ def test_a_batch_stores_the_days_it_changed_in_few_files(spark, dims):
     got = stream_daily.stream_daily_activity(spark, land(files), catalog, aliases, out, folder("ckpt"))
     assert {str(r["event_date"]): r["launched_total"] for r in got.collect()} == dict.fromkeys(days, 2)
     assert sum(name.endswith(".parquet") for _, _, names in os.walk(out) for name in names) < 60
+
+
+def test_a_load_writes_the_rows_of_a_month_together(spark, dims):
+    aliases, catalog = dims
+    loader = IncrementalLoader(spark, folder("landing"), folder("inc"), catalog, aliases)
+    rows = spark.range(0, 400, 1, 8).select("id", F.expr("if(id % 2 = 0, '2025-01-09', '2025-02-10')").alias("event_date"))
+    loader._write("rows", rows, "0")
+    written = [name for _, _, names in os.walk(loader.path("rows")) for name in names if name.endswith(".parquet")]
+    assert spark.read.parquet(loader.path("rows")).count() == 400
+    assert len(written) == 2
