@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,8 +169,13 @@ class IncrementalLoader:
         touched = versions.join(dates, ["event_date", MONTH_PARTITION], "left_semi")
         current = newest(touched, versions).select(*SILVER_COLUMNS).checkpoint()
         self._write(TOUCHED_DATES, dates.select(F.to_date("event_date").alias("event_date")), attempt)
-        for name, build in DAILY_MART_BUILDERS.items():
-            self._write(f"daily/{name}", build(current, self.lookup, self.centroids), attempt)
+
+        def write(name: str) -> None:
+            self._write(f"daily/{name}", DAILY_MART_BUILDERS[name](current, self.lookup, self.centroids), attempt)
+
+        # The marts are small jobs over the same rows; together they keep the cluster busy.
+        with ThreadPoolExecutor(max_workers=len(DAILY_MART_BUILDERS)) as pool:
+            list(pool.map(write, DAILY_MART_BUILDERS))
 
     def compact(self) -> None:
         """Rewrite the current state as one new attempt, so that readers need not choose between versions.
