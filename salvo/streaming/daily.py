@@ -54,9 +54,11 @@ def stream_daily_activity(
         F.sum("still_attacking_v").alias("still_attacking_total"),
     )
     run_to_end(
+        spark,
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir}/totals")
-        .foreachBatch(_update_groups(output_dir))
+        .foreachBatch(_update_groups(output_dir)),
+        landing_dir,
     )
     return _current_groups(spark, output_dir, totals.schema, ("event_date",))
 
@@ -99,8 +101,10 @@ def stream_region_daily(
         round_half_up(F.col("destroyed_alloc")).alias("destroyed_total_allocated"),
     )
     run_to_end(
+        spark,
         finished.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir}/totals")
-        .foreachBatch(_update_groups(output_dir))
+        .foreachBatch(_update_groups(output_dir)),
+        landing_dir,
     )
     return _current_groups(spark, output_dir, finished.schema, ("event_date", "reporting_region"))

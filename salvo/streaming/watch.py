@@ -111,13 +111,13 @@ def stream_unknown_names(
     """
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        names = unknown_names(stored(batch.select("model", "target"), "landed-names"), catalog, aliases, lookup)
+        names = unknown_names(stored(batch.select("model", "target"), "landed-names", spark), catalog, aliases, lookup)
         new = names.rollup("kind", "name").agg(F.sum("occurrences").alias("occurrences")).where("kind is not null")
         before = _summary_before(spark, output_dir, batch_id, NAME_COUNTS)
         merged_counts(before, new, counters).coalesce(1).write.mode("overwrite").parquet(_batch_folder(output_dir, batch_id))
 
     lines = landed_reports(spark, landing_dir, files_per_trigger)
-    run_to_end(lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(count))
+    run_to_end(spark, lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(count), landing_dir)
     return frequent_names(_last_summary(spark, output_dir, NAME_COUNTS), counters=counters)
 
 
@@ -177,7 +177,7 @@ def stream_surge_alerts(
     totals_dir, alerts_dir = f"{output_dir}/totals", f"{output_dir}/alerts"
 
     def watch(batch: DataFrame, batch_id: int) -> None:
-        new = stored(landed_launches(stored(batch, "landed-lines"), aliases, lookup), "landed-launches")
+        new = stored(landed_launches(stored(batch, "landed-lines", spark), aliases, lookup), "landed-launches")
         before = _summary_before(spark, totals_dir, batch_id, REGION_TOTALS)
         alerts = surges(before, new, factor)
         if batch_id:
@@ -188,5 +188,5 @@ def stream_surge_alerts(
         summed.write.mode("overwrite").parquet(_batch_folder(totals_dir, batch_id))
 
     lines = unique_lines(landed_reports(spark, landing_dir, files_per_trigger))
-    run_to_end(lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(watch))
+    run_to_end(spark, lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(watch), landing_dir)
     return spark.read.schema(f"{ALERTS}, batch long").parquet(alerts_dir).drop("batch")

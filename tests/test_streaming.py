@@ -202,6 +202,19 @@ def test_a_batch_stores_the_days_it_changed_in_few_files(spark, dims):
     assert sum(name.endswith(".parquet") for _, _, names in os.walk(out) for name in names) < 60
 
 
+def test_state_of_a_small_stream_has_few_partitions(spark, landing, dims):
+    aliases, catalog = dims
+    usual, ckpt = spark.conf.get(stream_reports.SHUFFLE_PARTITIONS), folder("ckpt")
+    spark.conf.set(stream_reports.SHUFFLE_PARTITIONS, 40)
+    try:
+        out = stream_reports.stream_silver_attacks(spark, landing, catalog, aliases, folder("out"), ckpt)
+        assert spark.conf.get(stream_reports.SHUFFLE_PARTITIONS) == "40"
+    finally:
+        spark.conf.set(stream_reports.SHUFFLE_PARTITIONS, usual)
+    assert out.count() == 6
+    assert len([name for name in os.listdir(f"{ckpt}/state/0") if name.isdigit()]) == stream_reports.LEAST_STATE_PARTITIONS
+
+
 def test_a_load_writes_the_rows_of_a_month_together(spark, dims):
     aliases, catalog = dims
     loader = IncrementalLoader(spark, folder("landing"), folder("inc"), catalog, aliases)
