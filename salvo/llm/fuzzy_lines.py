@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -17,8 +19,10 @@ SIMILARITY = 0.8
 BANDS = 12
 ROWS = 4
 BAND_COLUMNS = [f"band_{k}" for k in range(BANDS)]
-PARITY_WORDS = 8
+PARITY_WORDS = 16
 PARITY_COLUMNS = [f"parity_{k}" for k in range(PARITY_WORDS)]
+# Lines of a band with which those outside its leading component are compared before the exact search for links.
+REPRESENTATIVES = 4
 BLOCK = 1 << 16
 BLANKS = " \t\r\x0b\x0c"
 _RNG = np.random.default_rng(11)
@@ -30,12 +34,21 @@ def shingles(line: str) -> set[str]:
     return {line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
 
 
+# Pairs come in the order of their first line, which many share.
+last_shingles = lru_cache(maxsize=1)(shingles)
+
+
 def jaccard(a: str, b: str) -> float:
-    one, other = shingles(a), shingles(b)
+    one, other = last_shingles(a), shingles(b)
     shared = len(one & other)
     return shared / (len(one) + len(other) - shared)
 
 
+def alike(a: str, b: str) -> Column:
+    """Whether the texts in two columns are similar."""
+    return text_udf(lambda one, other: jaccard(one, other) >= SIMILARITY, "boolean")(a, b)
+
+
 def shingle_hashes(codes: np.ndarray) -> np.ndarray:
     """A 32-bit hash of every run of eight code points."""
     hashes = sum(codes[k : len(codes) - SHINGLE + 1 + k] * FACTORS[k] for k in range(SHINGLE))
@@ -45,7 +58,7 @@ def shingle_hashes(codes: np.ndarray) -> np.ndarray:
 
 
 def profile(line: str) -> tuple[int, ...]:
-    """The number of different shingles, then 512 parity bits of their hashes as eight longs.
+    """The number of different shingles, then 1024 parity bits of their hashes as sixteen longs.
 
     A shingle turns one bit over, so two lines differ in at most as many bits as
     there are shingles that only one of them has.
@@ -97,54 +110,70 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Links ``a, b`` between different lines, enough to connect all that are similar.
+    """Links ``a, b`` between different lines that connect exactly those that similar lines connect.
 
     ``lines`` has one row per different line: its ``line_id`` and band keys. Lines
-    that share a band are candidates. In each band every line is first compared
-    with one leader, so thousands of near copies cost one comparison each. Lines
-    that this leaves outside the leader's component are then compared with the
-    lines of the band in other components, except those whose shingle counts and
-    parity bits prove that too many shingles differ. All comparisons are of the
-    exact Jaccard similarity of the texts.
+    that share a band are candidates. Near copies come by the thousand, so comparing
+    all of them with each other is left until few can still tell anything new. Every line is
+    first compared with one leader. If that doesn't connect all lines of a band, those outside its
+    leading component are compared with a few representatives of the band, and only those that
+    still stand apart with all its lines in other components. Shingle counts and parity bits rule out pairs
+    that differ in too many shingles; all others are compared by the exact Jaccard
+    similarity of their texts.
     """
     banded = lines.select("line_id", F.explode(F.array(*BAND_COLUMNS)).alias("band")).repartition("band")
     shared = banded.groupBy("band").agg(F.min("line_id").alias("leader"), F.max("line_id").alias("last")).where("leader <> last")
     members = stored(banded.join(shared.drop("last"), "band"), "line-bands")
     wanted = members.select("line_id").distinct()
     distinct = lines_of(docs).join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line"))
+    texts = stored(distinct, "line-texts")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        a, b = (texts.select(F.col("line_id").alias(c), F.col("line").alias(f"text_{c}")) for c in "ab")
+        both = pairs.join(b, "b").join(a, "a")
+        return stored(both.select("a", "b", alike("text_a", "text_b").alias("alike")), "line-links")
+
+    led = members.where("line_id <> leader").groupBy("line_id").agg(F.min("leader").alias("a")).select("a", F.col("line_id").alias("b"))
+    labels = component_labels(compared(led).where("alike").select("a", "b"))
+    placed = apart(members.select("band", "line_id"), labels)
     kept = StructType([StructField(name, LongType()) for name in ["n", *PARITY_COLUMNS]])
-    texts = stored(distinct.withColumn("profile", text_udf(profile, kept)("line")).select("line_id", "line", "profile.*"), "line-texts")
+    open_texts = texts.join(placed.select("line_id").distinct(), "line_id", "left_semi")
+    profiles = stored(open_texts.select("line_id", text_udf(profile, kept)("line").alias("p")).select("line_id", "p.*"), "line-profiles")
 
-    alike = text_udf(lambda a, b: jaccard(a, b) >= SIMILARITY, "boolean")
+    part = F.pmod("line_id", F.lit(REPRESENTATIVES))
+    chosen = placed.groupBy("band", part).agg(F.min(F.struct("line_id", "component", "leading")).alias("one")).select("band", "one.*")
+    tried = compared(comparable(chosen, placed.where("component <> leading"), profiles))
+    labels = component_labels(linked(labels, tried))
+    rest = apart(placed.select("band", "line_id"), labels)
+    strays = rest.where("component <> leading")
+    missed = comparable(strays, rest, profiles).join(tried, ["a", "b"], "left_anti")
+    return linked(labels, compared(missed))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        a, b = (texts.select(F.col("line_id").alias(c), F.col("line").alias(f"text_{c}")) for c in "ab")
-        both = pairs.distinct().join(a, "a").join(b, "b")
-        return stored(both.withColumn("alike", alike("text_a", "text_b")).where("alike").select("a", "b"), "line-links")
-
-    led = verified(members.where("line_id <> leader").select(F.col("leader").alias("a"), F.col("line_id").alias("b")))
-    labels = component_labels(led)
-    of = labels.select(F.col("node").alias("line_id"), "component")
-    lead = labels.select(F.col("node").alias("leader"), F.col("component").alias("leading"))
-    placed = members.join(of, "line_id", "left").join(lead, "leader", "left").select(
-        "band", "line_id", "leader", F.coalesce("component", "line_id").alias("component"), F.coalesce("leading", "leader").alias("leading")
-    )
-    placed = stored(placed, "line-places")
-    strays = placed.where("component <> leading")
-    profiles = texts.drop("line")
-    mixed = placed.where("line_id <> leader").join(strays.select("band").distinct(), "band", "left_semi").join(profiles, "line_id")
-    one, other = strays.join(profiles, "line_id").alias("one"), mixed.alias("other")
-    apart = F.expr("one.component <> other.component and (other.component = other.leading or one.line_id < other.line_id)")
+
+def linked(labels: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Links within the components of ``labels`` and between the ``pairs`` found alike."""
+    return labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(pairs.where("alike").select("a", "b"))
+
+
+def apart(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``band, line_id, component, leading`` of the bands whose lines are in several components; ``leading`` is the smallest."""
+    found = members.join(labels.withColumnRenamed("node", "line_id"), "line_id", "left")
+    placed = stored(found.select("band", "line_id", F.coalesce("component", "line_id").alias("component")), "line-places")
+    ends = placed.groupBy("band").agg(F.min("component").alias("leading"), F.max("component").alias("last"))
+    return stored(placed.join(ends.where("leading <> last").drop("last"), "band"), "line-places")
+
+
+def comparable(some: DataFrame, others: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of lines in one band, but in two components, that their profiles allow to be similar."""
+    one, other = some.join(profiles, "line_id").alias("one"), others.join(profiles, "line_id").alias("other")
     n_one, n_other = F.col("one.n"), F.col("other.n")
     turned = sum((F.bit_count(F.col(f"one.{c}").bitwiseXOR(F.col(f"other.{c}"))) for c in PARITY_COLUMNS), F.lit(0))
     # A similarity of s leaves (1 - s) / (1 + s) of both counts together unshared.
-    comparable = (F.least(n_one, n_other) >= SIMILARITY * F.greatest(n_one, n_other)) & (
+    near = (F.least(n_one, n_other) >= SIMILARITY * F.greatest(n_one, n_other)) & (
         turned * (1 + SIMILARITY) <= (n_one + n_other) * (1 - SIMILARITY) + 1e-6
     )
-    missed = one.join(other, (F.col("one.band") == F.col("other.band")) & apart & comparable).select(
-        F.least("one.line_id", "other.line_id").alias("a"), F.greatest("one.line_id", "other.line_id").alias("b")
-    )
-    return led.unionByName(verified(missed))
+    met = one.join(other, (F.col("one.band") == F.col("other.band")) & F.expr("one.component <> other.component") & near)
+    return met.select(F.least("one.line_id", "other.line_id").alias("a"), F.greatest("one.line_id", "other.line_id").alias("b")).distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -82,3 +82,14 @@ def test_parity_bits_never_rule_out_a_similar_pair():
             one, two = fuzzy_lines.shingles(line), fuzzy_lines.shingles(other)
             assert (n, m) == (len(one), len(two))
             assert sum(((a ^ b) & (1 << 64) - 1).bit_count() for a, b in zip(bits, turned, strict=True)) <= len(one ^ two)
+
+
+def test_parity_bits_rule_out_pairs_below_the_threshold():
+    rng = random.Random(15)
+    for _ in range(50):
+        line = "".join(rng.choices("abcdefghijklmnop ", k=600))
+        other = "".join("Z" if i % 57 == 20 else c for i, c in enumerate(line))
+        assert 0.72 < fuzzy_lines.jaccard(line, other) < 0.76
+        (n, *bits), (m, *turned) = fuzzy_lines.profile(line), fuzzy_lines.profile(other)
+        differ = sum(((a ^ b) & (1 << 64) - 1).bit_count() for a, b in zip(bits, turned, strict=True))
+        assert differ * 1.8 > (n + m) * 0.2
