@@ -50,28 +50,34 @@ def _last_summary(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return summaries.where(F.col("batch") == F.lit(last)).drop("batch")
 
 
-def unknown_names(lines: DataFrame, catalog: DataFrame, aliases: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Model keys that the catalog lacks and listed places that no dictionary names: ``kind, name, occurrences``."""
-    models = build_weapon_reference(catalog).select(F.col("weapon_model_key").alias("name"))
-    regions = [t.select(F.col("area_region").alias("name")).where("name is not null") for t in (aliases, lookup)]
-    places = regions[0].unionByName(regions[1]).distinct()
-    written = lines.groupBy(model_key("model").alias("name")).agg(F.count("*").alias("occurrences")).where("name <> ''")
-    cells = lines.groupBy(clean("target").alias("target")).agg(F.count("*").alias("times"))
-    listed = cells.join(resolve_targets(cells, aliases), "target").select(F.explode(REGIONS_ARRAY).alias("name"), "times")
-    named = listed.groupBy("name").agg(F.sum("times").alias("occurrences"))
-    parts = [
-        names.join(bounded_broadcast(known), "name", "left_anti").select(F.lit(kind).alias("kind"), "name", "occurrences")
-        for kind, names, known in zip(KINDS, (written, named), (models, places), strict=True)
-    ]
-    return parts[0].unionByName(parts[1])
+def known_names(catalog: DataFrame, aliases: DataFrame, lookup: DataFrame) -> DataFrame:
+    """All model keys of the catalog and places of both dictionaries: ``kind, name``."""
+    models = build_weapon_reference(catalog).select(F.lit("model").alias("kind"), F.col("weapon_model_key").alias("name"))
+    places = [t.select(F.lit("place").alias("kind"), F.col("area_region").alias("name")) for t in (aliases, lookup)]
+    return reduce(DataFrame.unionByName, places, models).where("name is not null").distinct()
+
+
+def written_cells(lines: DataFrame) -> DataFrame:
+    """Different model keys and target cells of report lines with their number: ``kind, cell, times``."""
+    cells = [F.struct(F.lit(kind).alias("kind"), cell.alias("cell")) for kind, cell in zip(KINDS, (model_key("model"), clean("target")), strict=True)]
+    return lines.select(F.inline(F.array(*cells))).where("cell <> ''").groupBy("kind", "cell").agg(F.count("*").alias("times"))
+
+
+def unknown_names(cells: DataFrame, known: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Model keys and listed places that are not among the known ones: ``kind, name, occurrences``, once per cell."""
+    models = cells.where("kind = 'model'").select("kind", F.col("cell").alias("name"), "times")
+    targets = cells.where("kind = 'place'").select("kind", F.col("cell").alias("target"), "times")
+    places = targets.join(resolve_targets(targets, aliases), "target").select("kind", F.explode(REGIONS_ARRAY).alias("name"), "times")
+    names = models.unionByName(places).withColumnRenamed("times", "occurrences")
+    return names.join(bounded_broadcast(known), ["kind", "name"], "left_anti")
 
 
 def merged_counts(before: DataFrame, new: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Two summaries of frequent names in one: at most ``counters`` names of each kind.
 
-    A row without a name holds the number of all occurrences of its kind. If more names than
-    counters have a count, the largest count left over is taken off all of them. Each time
-    that removes ``counters + 1`` times as much from the whole, so every count stays within
+    A name may have several rows in ``new``. Rows without a name hold the number of all
+    occurrences of their kind. If more names than counters have a count, the largest count left
+    over is taken off all of them. Each time that removes ``counters + 1`` times as much from the whole, so every count stays within
     ``total / (counters + 1)`` below the true one, in whatever order and parts the names come.
     """
     summed = before.unionByName(new).groupBy("kind", "name").agg(F.sum("occurrences").alias("occurrences"))
@@ -110,9 +116,11 @@ def stream_unknown_names(
     different ones the reports hold. Every line read counts, repeated lines too.
     """
 
+    known = stored(known_names(catalog, aliases, lookup), "known-names")
+
     def count(batch: DataFrame, batch_id: int) -> None:
-        names = unknown_names(stored(batch.select("model", "target"), "landed-names", spark), catalog, aliases, lookup)
-        new = names.rollup("kind", "name").agg(F.sum("occurrences").alias("occurrences")).where("kind is not null")
+        names = unknown_names(stored(written_cells(batch), "landed-names", spark), known, aliases)
+        new = names.select("kind", F.explode(F.array("name", F.lit(None))).alias("name"), "occurrences")
         before = _summary_before(spark, output_dir, batch_id, NAME_COUNTS)
         merged_counts(before, new, counters).coalesce(1).write.mode("overwrite").parquet(_batch_folder(output_dir, batch_id))
 
