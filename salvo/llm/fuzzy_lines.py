@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -23,10 +24,13 @@ PARITY_WORDS = 16
 PARITY_COLUMNS = [f"parity_{k}" for k in range(PARITY_WORDS)]
 # Lines of a band with which those outside its leading component are compared before the exact search for links.
 REPRESENTATIVES = 4
+# So near the threshold, similarities are counted from the shingles themselves.
+CLOSE = 0.002
 BLOCK = 1 << 16
 BLANKS = " \t\r\x0b\x0c"
 _RNG = np.random.default_rng(11)
 FACTORS = _RNG.integers(0, 1 << 32, SHINGLE + BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
+WIDE_FACTORS = _RNG.integers(0, 1 << 64, 3, dtype=np.uint64) | np.uint64(1)
 
 
 def shingles(line: str) -> set[str]:
@@ -34,19 +38,42 @@ def shingles(line: str) -> set[str]:
     return {line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
 
 
-# Pairs come in the order of their first line, which many share.
-last_shingles = lru_cache(maxsize=1)(shingles)
-
-
 def jaccard(a: str, b: str) -> float:
-    one, other = last_shingles(a), shingles(b)
+    one, other = shingles(a), shingles(b)
     shared = len(one & other)
     return shared / (len(one) + len(other) - shared)
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def wide_hashes(line: str) -> np.ndarray:
+    """The different 64-bit hashes of a line's shingles, in order."""
+    hashes = code_points(line.ljust(SHINGLE, "\0")).astype(np.uint64)
+    for factor, width in zip(WIDE_FACTORS, (1, 2, 4), strict=True):
+        hashes = hashes[:-width] * factor + hashes[width:]
+    hashes.sort()
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+
+
+# Pairs come in the order of their first line, which many share.
+last_hashes = lru_cache(maxsize=1)(wide_hashes)
+
+
+def similar(a: str, b: str) -> bool:
+    """Whether the Jaccard similarity reaches the threshold; hashes settle all but close cases."""
+    one, other = last_hashes(a), wide_hashes(b)
+    both = np.concatenate([one, other])
+    both.sort()
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    about = shared / (len(both) - shared)
+    return bool(about > SIMILARITY) if abs(about - SIMILARITY) > CLOSE else jaccard(a, b) >= SIMILARITY
+
+
 def alike(a: str, b: str) -> Column:
     """Whether the texts in two columns are similar."""
-    return text_udf(lambda one, other: jaccard(one, other) >= SIMILARITY, "boolean")(a, b)
+    return text_udf(similar, "boolean")(a, b)
 
 
 def shingle_hashes(codes: np.ndarray) -> np.ndarray:
@@ -63,19 +90,17 @@ def profile(line: str) -> tuple[int, ...]:
     A shingle turns one bit over, so two lines differ in at most as many bits as
     there are shingles that only one of them has.
     """
-    codes = np.frombuffer(line.ljust(SHINGLE, "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
     bits = 64 * PARITY_WORDS
-    turned = np.bincount(np.unique(shingle_hashes(codes)) % bits, minlength=bits) % 2
-    return len(shingles(line)), *np.packbits(turned.astype(bool)).view(np.int64).tolist()
+    turned = np.bincount(np.unique(shingle_hashes(code_points(line.ljust(SHINGLE, "\0")))) % bits, minlength=bits) % 2
+    return len(wide_hashes(line)), *np.packbits(turned.astype(bool)).view(np.int64).tolist()
 
 
 def band_keys(lines: list[str]) -> np.ndarray:
     """One 64-bit key per line and band, made of the least hashes of the line's shingles."""
     padded = [line.ljust(SHINGLE, "\0") for line in lines]
     ends = np.cumsum([len(line) for line in padded])
-    codes = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32)
-    hashes = shingle_hashes(codes)
-    inside = np.ones(len(codes), bool)
+    hashes = shingle_hashes(code_points("".join(padded)))
+    inside = np.ones(ends[-1], bool)
     for k in range(1, SHINGLE):
         inside[ends - k] = False
     hashes = hashes[inside[: len(hashes)]]
@@ -105,7 +130,10 @@ def line_bands(lines: pd.Series) -> pd.DataFrame:
 def lines_of(docs: DataFrame) -> DataFrame:
     """Non-blank lines without the white space around them: ``doc_id, line_no`` (from 0), ``line, line_id``."""
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    trimmed = split.withColumn("line", F.btrim("line", F.lit(BLANKS))).where("line <> ''")
+    begun = split.withColumn("line", F.ltrim("line", F.lit(BLANKS))).where("line <> ''")
+    # Trimming at the end walks through the whole line, and few lines need it.
+    blank_end = reduce(or_, (F.col("line").endswith(blank) for blank in BLANKS))
+    trimmed = begun.withColumn("line", F.when(blank_end, F.rtrim("line", F.lit(BLANKS))).otherwise(F.col("line")))
     return trimmed.withColumn("line_id", F.xxhash64("line"))
 
 
@@ -119,13 +147,13 @@ def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     leading component are compared with a few representatives of the band, and only those that
     still stand apart with all its lines in other components. Shingle counts and parity bits rule out pairs
     that differ in too many shingles; all others are compared by the exact Jaccard
-    similarity of their texts.
+    similarity of their shingles.
     """
     banded = lines.select("line_id", F.explode(F.array(*BAND_COLUMNS)).alias("band")).repartition("band")
     shared = banded.groupBy("band").agg(F.min("line_id").alias("leader"), F.max("line_id").alias("last")).where("leader <> last")
-    members = stored(banded.join(shared.drop("last"), "band"), "line-bands")
+    members = stored(banded.join(shared.drop("last").hint("shuffle_hash"), "band"), "line-bands")
     wanted = members.select("line_id").distinct()
-    distinct = lines_of(docs).join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line"))
+    distinct = lines_of(docs).join(wanted.hint("shuffle_hash"), "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line"))
     texts = stored(distinct, "line-texts")
 
     def compared(pairs: DataFrame) -> DataFrame:
@@ -138,15 +166,15 @@ def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     placed = apart(members.select("band", "line_id"), labels)
     kept = StructType([StructField(name, LongType()) for name in ["n", *PARITY_COLUMNS]])
     open_texts = texts.join(placed.select("line_id").distinct(), "line_id", "left_semi")
-    profiles = stored(open_texts.select("line_id", text_udf(profile, kept)("line").alias("p")).select("line_id", "p.*"), "line-profiles")
+    profiles = stored(open_texts.select("line_id", text_udf(profile, kept)("line").alias("profile")), "line-profiles")
 
     part = F.pmod("line_id", F.lit(REPRESENTATIVES))
     chosen = placed.groupBy("band", part).agg(F.min(F.struct("line_id", "component", "leading")).alias("one")).select("band", "one.*")
-    tried = compared(comparable(chosen, placed.where("component <> leading"), profiles))
+    tried = compared(comparable(chosen, placed.where("component <> leading"), profiles).distinct())
     labels = component_labels(linked(labels, tried))
     rest = apart(placed.select("band", "line_id"), labels)
     strays = rest.where("component <> leading")
-    missed = comparable(strays, rest, profiles).join(tried, ["a", "b"], "left_anti")
+    missed = comparable(strays, rest, profiles).distinct().join(tried, ["a", "b"], "left_anti")
     return linked(labels, compared(missed))
 
 
@@ -164,16 +192,26 @@ def apart(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def comparable(some: DataFrame, others: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of lines in one band, but in two components, that their profiles allow to be similar."""
-    one, other = some.join(profiles, "line_id").alias("one"), others.join(profiles, "line_id").alias("other")
-    n_one, n_other = F.col("one.n"), F.col("other.n")
-    turned = sum((F.bit_count(F.col(f"one.{c}").bitwiseXOR(F.col(f"other.{c}"))) for c in PARITY_COLUMNS), F.lit(0))
+    """Pairs ``a < b`` of lines in one band, but in two components, that their profiles allow to be similar.
+
+    Near copies share many bands; a pair is made only in the least band in which
+    both stand, once for each way round in which the tables hold it.
+    """
+
+    def standing(lines: DataFrame) -> DataFrame:
+        placed = lines.groupBy("line_id", "component").agg(F.collect_set("band").alias("bands"))
+        return placed.join(profiles, "line_id").withColumn("band", F.explode("bands"))
+
+    one, other = standing(some).alias("one"), standing(others).alias("other")
+    n_one, n_other = F.col("one.profile.n"), F.col("other.profile.n")
+    turned = sum((F.bit_count(F.col(f"one.profile.{c}").bitwiseXOR(F.col(f"other.profile.{c}"))) for c in PARITY_COLUMNS), F.lit(0))
     # A similarity of s leaves (1 - s) / (1 + s) of both counts together unshared.
     near = (F.least(n_one, n_other) >= SIMILARITY * F.greatest(n_one, n_other)) & (
         turned * (1 + SIMILARITY) <= (n_one + n_other) * (1 - SIMILARITY) + 1e-6
     )
-    met = one.join(other, (F.col("one.band") == F.col("other.band")) & F.expr("one.component <> other.component") & near)
-    return met.select(F.least("one.line_id", "other.line_id").alias("a"), F.greatest("one.line_id", "other.line_id").alias("b")).distinct()
+    first = F.array_min(F.array_intersect("one.bands", "other.bands")) == F.col("one.band")
+    met = one.join(other, (F.col("one.band") == F.col("other.band")) & F.expr("one.component <> other.component") & near & first)
+    return met.select(F.least("one.line_id", "other.line_id").alias("a"), F.greatest("one.line_id", "other.line_id").alias("b"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -190,16 +228,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         lines_of(docs).select("doc_id", "line_no", "line_id", line_bands("line").alias("b")).select("doc_id", "line_no", "line_id", "b.*"),
         "lines",
     )
-    lines = places.groupBy("line_id").agg(*(F.first(c).alias(c) for c in BAND_COLUMNS))
+    lines = places.groupBy("line_id").agg(*(F.min(c).alias(c) for c in BAND_COLUMNS))
     labels = component_labels(similar_lines(docs, lines))
-    first = F.min(F.struct("doc_id", "line_no")).alias("first")
-    counted = places.groupBy("line_id").agg(first, F.count("*").alias("n"))
-    grouped = counted.join(labels, counted["line_id"] == labels["node"], "left").select(
-        "line_id", "first", "n", F.coalesce("component", "line_id").alias("root")
-    )
-    kept = grouped.groupBy("root").agg(F.min("first").alias("kept"), F.sum("n").alias("times")).where("times > 1")
-    doomed = grouped.join(kept.drop("times"), "root").select("line_id", "kept")
-    repeats = places.join(doomed, "line_id").where(F.struct("doc_id", "line_no") != F.col("kept")).select("doc_id", "line_no")
+    found = places.join(labels.withColumnRenamed("node", "line_id"), "line_id", "left")
+    rooted = found.select("doc_id", "line_no", F.coalesce("component", "line_id").alias("root"))
+    several = rooted.groupBy("root").count().where("count > 1")
+    copies = stored(rooted.join(several, "root", "left_semi"), "line-copies")
+    place = F.struct("doc_id", "line_no")
+    repeats = copies.join(copies.groupBy("root").agg(F.min(place).alias("kept")), "root").where(place != F.col("kept"))
     per_document = repeats.groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("repeated"))
     totals = docs.select("doc_id").distinct().join(places.groupBy("doc_id").agg(F.count_distinct("line_no").alias("n_lines")), "doc_id", "left")
     return totals.join(per_document, "doc_id", "left").select(

@@ -93,3 +93,21 @@ def test_parity_bits_rule_out_pairs_below_the_threshold():
         (n, *bits), (m, *turned) = fuzzy_lines.profile(line), fuzzy_lines.profile(other)
         differ = sum(((a ^ b) & (1 << 64) - 1).bit_count() for a, b in zip(bits, turned, strict=True))
         assert differ * 1.8 > (n + m) * 0.2
+
+
+def test_a_pair_is_made_once_however_many_bands_it_shares(spark):
+    texts = {1: "some words that two lines have in common", 2: "some words that two lines have in common."}
+    words = ", ".join(f"{name}: long" for name in ["n", *fuzzy_lines.PARITY_COLUMNS])
+    profiles = spark.createDataFrame([(k, fuzzy_lines.profile(x)) for k, x in texts.items()], f"line_id long, profile struct<{words}>")
+    places = spark.createDataFrame([(band, k, k, 1) for band in range(5) for k in texts], "band long, line_id long, component long, leading long")
+    assert [tuple(r) for r in fuzzy_lines.comparable(places.where("line_id = 2"), places, profiles).collect()] == [(1, 2)]
+
+
+def test_hashes_settle_similarity_like_the_shingles():
+    rng = random.Random(16)
+    for size in [1, 8, 40, 400]:
+        line = other = "".join(rng.choices("abcdefgh é語", k=size))
+        for _ in range(12):
+            at = rng.randrange(size)
+            other = other[:at] + "Z" + other[at + 1 :]
+            assert fuzzy_lines.similar(line, other) == (fuzzy_lines.jaccard(line, other) >= 0.8)
